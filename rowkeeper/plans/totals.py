@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowkeeper.functions.sql_functions import register_order_total
 from rowkeeper.operators import totals as T
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
 from rowkeeper.session import run_dir
@@ -44,6 +45,14 @@ def refresh_order_totals(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     return written(spark, f"{out}/orders")
 
 
+def sql_order_total(spark: SparkSession, root: str) -> DataFrame:
+    """The order-total function registered for SQL, applied to every stored order."""
+    t = Tables(spark, root)
+    fn = register_order_total(spark, t.order_items)
+    t.order_headers.createOrReplaceTempView("order_headers_totals")
+    return spark.sql(f"SELECT order_id, {fn}(order_id) AS total FROM order_headers_totals")
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns, used by the tests.
 
 ORDER_TOTALS_SQL = """
@@ -87,3 +96,9 @@ SELECT order_id, customer_id, order_date,
             THEN TIMESTAMP '2025-03-01 00:00:00' ELSE updated_at END AS updated_at
 FROM j
 """
+
+SQL_ORDER_TOTAL_SQL = """
+WITH s AS (SELECT order_id, SUM(quantity * unit_price) AS total FROM order_items GROUP BY order_id)
+SELECT o.order_id, TRY_CAST(COALESCE(s.total, 0) AS DECIMAL(12,2)) AS total
+FROM order_headers o LEFT JOIN s USING (order_id)
+"""
