@@ -35,3 +35,9 @@ def of_op(feed: DataFrame, *ops: str) -> DataFrame:
 def images(feed: DataFrame, side: str, columns: list[str]) -> DataFrame:
     """The ``side`` ('before' or 'after') image flattened to ``columns``, with change_id."""
     return feed.select("change_id", *[F.col(f"{side}.{c}").alias(c) for c in columns])
+
+
+def well_formed(feed: DataFrame) -> DataFrame:
+    """Drop changes lacking the image their op needs: an insert or update
+    without an after image cannot set a row, so it has no effect."""
+    return feed.filter(~(F.col("op").isin("I", "U") & F.col("after").isNull()))
