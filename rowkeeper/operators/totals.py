@@ -111,3 +111,17 @@ def recompute_touched(lines: DataFrame, touched: DataFrame, orders: DataFrame,
             .select("order_id", F.col("total").alias("total_amount"),
                     ts_literal(now).alias("updated_at")))
 
+
+
+def needing_refresh(reconciled: DataFrame, pending_line_changes: DataFrame) -> DataFrame:
+    """``order_id, drifted, pending_changes`` for orders that drifted or that a
+    pending line change names (in its before or after image)."""
+    named = (pending_line_changes.select("change_id", F.col("before.order_id").alias("order_id"))
+             .unionByName(pending_line_changes.select("change_id", F.col("after.order_id").alias("order_id")))
+             .filter(F.col("order_id").isNotNull()).distinct()
+             .groupBy("order_id").agg(F.count(F.lit(1)).alias("pending_changes")))
+    return (reconciled.select("order_id", (F.col("difference") != 0).alias("drifted"))
+            .join(named, "order_id", "left")
+            .select("order_id", "drifted",
+                    F.coalesce("pending_changes", F.lit(0)).cast("bigint").alias("pending_changes"))
+            .filter(F.col("drifted") | (F.col("pending_changes") > 0)))

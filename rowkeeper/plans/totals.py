@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.sql_functions import register_order_total
 from rowkeeper.operators import totals as T
+from rowkeeper.operators.feeds import one_per_change
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
 from rowkeeper.session import run_dir
 
@@ -34,6 +35,14 @@ def drift_summary_by_status(spark: SparkSession, root: str) -> DataFrame:
     return T.drift_by_status(T.reconcile_totals(orders, t.order_items), orders)
 
 
+def orders_needing_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that drifted from their lines or that a not-yet-applied line change names."""
+    t = Tables(spark, root)
+    pending = one_per_change(t.item_changes).join(t.applied_changes.select("change_id"),
+                                                  "change_id", "left_anti")
+    return T.needing_refresh(T.reconcile_totals(t.order_headers, t.order_items), pending)
+
+
 def refresh_order_totals(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
                          out: str | None = None) -> DataFrame:
     """Refresh every stored total from its lines; write the orders and the overflow report."""
@@ -102,3 +111,16 @@ WITH s AS (SELECT order_id, SUM(quantity * unit_price) AS total FROM order_items
 SELECT o.order_id, TRY_CAST(COALESCE(s.total, 0) AS DECIMAL(12,2)) AS total
 FROM order_headers o LEFT JOIN s USING (order_id)
 """
+
+ORDERS_NEEDING_REFRESH_SQL = """
+WITH s AS (SELECT order_id, SUM(quantity * unit_price) AS total FROM order_items GROUP BY order_id),
+r AS (SELECT o.order_id, o.total_amount - COALESCE(s.total, 0) <> 0 AS drifted
+      FROM order_headers o LEFT JOIN s USING (order_id)),
+p AS (SELECT DISTINCT * FROM item_changes WHERE change_id NOT IN (SELECT change_id FROM applied_changes)),
+n AS (SELECT order_id, COUNT(DISTINCT change_id) AS c FROM (
+        SELECT change_id, before.order_id AS order_id FROM p
+        UNION ALL SELECT change_id, after.order_id FROM p)
+      WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT r.order_id, r.drifted, COALESCE(n.c, 0) AS pending_changes
+FROM r LEFT JOIN n USING (order_id) WHERE r.drifted OR n.c > 0
+"""

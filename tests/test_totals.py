@@ -8,6 +8,7 @@ CASES = [
     (totals.reconcile_order_totals, totals.RECONCILE_ORDER_TOTALS_SQL),
     (totals.drift_summary_by_status, totals.DRIFT_SUMMARY_BY_STATUS_SQL),
     (totals.refresh_order_totals, totals.REFRESH_ORDER_TOTALS_SQL),
+    (totals.orders_needing_refresh, totals.ORDERS_NEEDING_REFRESH_SQL),
 ]
 
 
