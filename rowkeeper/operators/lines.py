@@ -1,4 +1,4 @@
-"""Applying the order-line change feed, as the line triggers would.
+"""Applying a row-change feed by key; the order-line feed is the main user.
 
 Changes apply in ``change_id`` order.  A key is *present* if it has rows.
 An insert of an absent key adds its after image; an update of a present key
@@ -32,11 +32,12 @@ def image_key_column():
     return image_key(KEY)
 
 
-def effective_changes(items: DataFrame, changes: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:
+def effective_changes(items: DataFrame, changes: DataFrame, width: int = CHUNK_WIDTH,
+                      key: str = KEY) -> DataFrame:
     """Each change with ``_k`` (its key), ``_init`` (key present at the start)
     and ``_effective`` (whether it changes the table)."""
-    keyed = changes.withColumn("_k", image_key(KEY)).filter(F.col("_k").isNotNull())
-    initial = (items.select(F.col(KEY).alias("_k")).distinct()
+    keyed = changes.withColumn("_k", image_key(key)).filter(F.col("_k").isNotNull())
+    initial = (items.select(F.col(key).alias("_k")).distinct()
                .join(keyed.select("_k").distinct(), "_k", "left_semi")
                .withColumn("_init", F.lit(True)))
     toggle = F.when(F.col("op").isin("I", "D"), F.col("op"))
@@ -52,19 +53,28 @@ def effective_changes(items: DataFrame, changes: DataFrame, width: int = CHUNK_W
 
 
 def final_states(effective: DataFrame) -> DataFrame:
-    """Per key with an effective change: ``_k, _present, _image`` after all changes."""
+    """Per key with an effective change: ``_k, _init, _present, _image, _last_change``
+    after all changes (``_image`` is the last effective insert or update image)."""
     eff = effective.filter("_effective")
     toggle_order = F.when(F.col("op").isin("I", "D"), F.col("change_id"))
     image_order = F.when(F.col("op").isin("I", "U"), F.col("change_id"))
     return (eff.groupBy("_k")
             .agg(F.max_by("op", toggle_order).alias("_last_toggle"),
                  F.max_by("after", image_order).alias("_image"),
-                 F.first("_init").alias("_init"))
-            .select("_k",
+                 F.first("_init").alias("_init"),
+                 F.max("change_id").alias("_last_change"))
+            .select("_k", "_init",
                     F.when(F.col("_last_toggle") == "I", True)
                     .when(F.col("_last_toggle") == "D", False)
                     .otherwise(F.col("_init")).alias("_present"),
-                    "_image"))
+                    "_image", "_last_change"))
+
+
+def rows_after(current: DataFrame, finals: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``current`` with each key in ``finals`` replaced by its final image, or removed."""
+    kept = current.join(finals.select(F.col("_k").alias(key)), key, "left_anti")
+    replaced = finals.filter("_present").select([F.col(f"_image.{c}").alias(c) for c in columns])
+    return kept.unionByName(replaced)
 
 
 def apply_line_changes(items: DataFrame, changes: DataFrame, width: int = CHUNK_WIDTH
@@ -80,11 +90,7 @@ def apply_line_changes(items: DataFrame, changes: DataFrame, width: int = CHUNK_
 
 def lines_after(items: DataFrame, effective: DataFrame) -> DataFrame:
     """The lines once the ``effective`` changes are applied to ``items``."""
-    finals = final_states(effective)
-    touched = finals.select(F.col("_k").alias(KEY))
-    kept = items.join(touched, KEY, "left_anti")
-    replaced = finals.filter("_present").select([F.col(f"_image.{c}").alias(c) for c in LINE_COLUMNS])
-    return kept.unionByName(replaced)
+    return rows_after(items, final_states(effective), KEY, LINE_COLUMNS)
 
 
 def touched_orders(effective: DataFrame, sides: tuple[str, ...] = ("before", "after")) -> DataFrame:

@@ -42,9 +42,8 @@ def _parent_marker(parent: DataFrame, parent_col: str, child_col: str, flag: str
     return parent.select(F.col(parent_col).alias(child_col)).distinct().withColumn(flag, F.lit(True))
 
 
-def flag_rules(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """``df`` with a ``reasons`` array: the rules each row breaks (empty if none)."""
-    flagged = df.join(_repeated_keys(df, spec.key, "_dup"), spec.key, "left")
+def row_checks(spec: TableSpec) -> list[tuple[str, Column]]:
+    """The rules a single row can break on its own: not_null, length, range."""
     checks: list[tuple[str, Column]] = [
         ("not_null", _any([F.col(c).isNull() for c in spec.required])),
     ]
@@ -53,6 +52,17 @@ def flag_rules(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) ->
     money = [c for c in MONEY_RULES if c in spec.column_names]
     if money:
         checks.append(("range", _any([does_not_fit(c, *MONEY_RULES[c]) for c in money])))
+    return checks
+
+
+def reasons_of(checks: list[tuple[str, Column]]) -> Column:
+    return F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]))
+
+
+def flag_rules(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+    """``df`` with a ``reasons`` array: the rules each row breaks (empty if none)."""
+    flagged = df.join(_repeated_keys(df, spec.key, "_dup"), spec.key, "left")
+    checks = row_checks(spec)
     checks.append(("duplicate_key", F.col("_dup").isNotNull()))
     if spec is CUSTOMERS:
         shared = (df.filter(F.col("email").isNotNull())
@@ -68,8 +78,7 @@ def flag_rules(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) ->
         orphan_preds.append(F.col(fk.column).isNotNull() & F.col(flag).isNull())
     if orphan_preds:
         checks.append(("orphan", _any(orphan_preds)))
-    reasons = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]))
-    return flagged.select(*df.columns, reasons.alias("reasons"))
+    return flagged.select(*df.columns, reasons_of(checks).alias("reasons"))
 
 
 def validate_tables(customers: DataFrame, products: DataFrame, orders: DataFrame,
