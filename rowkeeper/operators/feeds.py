@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def one_per_change(feed: DataFrame) -> DataFrame:
-    """Drop redelivered copies.
+def one_per_change(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Drop redelivered copies, keeping ``columns`` (default: all).
 
-    Copies are identical rows, so a full-row ``distinct`` suffices: it is a
-    hash aggregate with map-side combine, so even a change delivered very
-    many times is collapsed before the shuffle.
+    Copies are identical rows, so a ``distinct`` over the kept columns
+    suffices: it is a hash aggregate with map-side combine, so even a change
+    delivered very many times is collapsed before the shuffle, and only the
+    kept columns are read.
     """
-    return feed.distinct()
+    return (feed.select(*columns) if columns else feed).distinct()
 
 
 def image_key(key: str) -> Column:

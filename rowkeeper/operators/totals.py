@@ -125,3 +125,23 @@ def needing_refresh(reconciled: DataFrame, pending_line_changes: DataFrame) -> D
             .select("order_id", "drifted",
                     F.coalesce("pending_changes", F.lit(0)).cast("bigint").alias("pending_changes"))
             .filter(F.col("drifted") | (F.col("pending_changes") > 0)))
+
+
+def customer_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per customer: orders, lines, the exact sum of computed order totals and
+    how many orders drifted from their lines.
+
+    Lines are aggregated per order first (one row per order reaches the
+    customer aggregation), so a customer holding a large share of all orders
+    still costs one partial row per task in each shuffle.
+    """
+    per_order = (items.groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("_lines"),
+                      F.coalesce(exact_sum(line_amount()), zero()).alias("_computed")))
+    return (orders.select("order_id", "customer_id", "total_amount")
+            .join(per_order, "order_id", "left")
+            .groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
+                 F.sum(F.coalesce("_computed", zero())).cast(WIDE).alias("computed_total"),
+                 F.count_if(F.col("total_amount") != F.coalesce("_computed", zero())).alias("drifted_orders")))

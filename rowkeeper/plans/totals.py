@@ -43,6 +43,12 @@ def orders_needing_refresh(spark: SparkSession, root: str) -> DataFrame:
     return T.needing_refresh(T.reconcile_totals(t.order_headers, t.order_items), pending)
 
 
+def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, lines, summed computed totals and drifted orders."""
+    t = Tables(spark, root)
+    return T.customer_summary(t.order_headers, t.order_items)
+
+
 def refresh_order_totals(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
                          out: str | None = None) -> DataFrame:
     """Refresh every stored total from its lines; write the orders and the overflow report."""
@@ -124,3 +130,12 @@ n AS (SELECT order_id, COUNT(DISTINCT change_id) AS c FROM (
 SELECT r.order_id, r.drifted, COALESCE(n.c, 0) AS pending_changes
 FROM r LEFT JOIN n USING (order_id) WHERE r.drifted OR n.c > 0
 """
+
+CUSTOMER_ORDER_SUMMARY_SQL = """
+WITH s AS (SELECT order_id, COUNT(*) AS n, SUM(quantity * unit_price) AS total
+           FROM order_items GROUP BY order_id)
+SELECT o.customer_id, COUNT(*) AS orders, CAST(COALESCE(SUM(s.n), 0) AS BIGINT) AS lines,
+       CAST(SUM(COALESCE(s.total, 0)) AS DECIMAL(38,2)) AS computed_total,
+       COUNT(*) FILTER (WHERE o.total_amount <> COALESCE(s.total, 0)) AS drifted_orders
+FROM order_headers o LEFT JOIN s USING (order_id) GROUP BY o.customer_id
+"""

@@ -9,6 +9,7 @@ CASES = [
     (totals.drift_summary_by_status, totals.DRIFT_SUMMARY_BY_STATUS_SQL),
     (totals.refresh_order_totals, totals.REFRESH_ORDER_TOTALS_SQL),
     (totals.orders_needing_refresh, totals.ORDERS_NEEDING_REFRESH_SQL),
+    (totals.customer_order_summary, totals.CUSTOMER_ORDER_SUMMARY_SQL),
 ]
 
 
