@@ -37,6 +37,7 @@ from rowkeeper.operators.mutations import differs, referencing_counts
 from rowkeeper.operators.numbering import number_rows
 from rowkeeper.operators.totals import recompute_touched
 from rowkeeper.operators.validation import reasons_of, row_checks
+from rowkeeper.session import cut
 from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 
 FEED_OF = {"customers": "customer_changes", "products": "product_changes",
@@ -89,7 +90,7 @@ def split_rekeys(feed: DataFrame, key: str, child: DataFrame, fk: str
 def _net(current: DataFrame, changes: DataFrame, spec: TableSpec, now: str) -> tuple[DataFrame, DataFrame]:
     """``(effective, finals)``; finals are flattened with the row-rule ``reasons``
     and updated rows stamped with ``now``."""
-    effective = effective_changes(current, changes, key=spec.key).filter("_effective").checkpoint()
+    effective = cut(effective_changes(current, changes, key=spec.key).filter("_effective"))
     finals = final_states(effective)
     image = F.col("_image")
     if "updated_at" in spec.column_names:
@@ -153,26 +154,26 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
     clash_stored = live.join(unchanged.select("email").distinct(), "email", "left_semi")
     first = live.groupBy("email").agg(F.min("_last_change").alias("_first"))
     clash_batch = live.join(first, "email").filter(F.col("_last_change") > F.col("_first"))
-    c_fin = _add_reason(c_fin, clash_stored.unionByName(clash_batch, allowMissingColumns=True),
-                        "duplicate_email").checkpoint()
+    c_fin = cut(_add_reason(c_fin, clash_stored.unionByName(clash_batch, allowMissingColumns=True),
+                            "duplicate_email"))
     c_ok = _accepted(c_fin)
     customers_new = rows_after(customers, c_ok, "customer_id", CUSTOMERS.column_names)
     deleted_customers = c_ok.filter(F.col("_init") & ~F.col("_present")).select(F.col("_k").alias("customer_id"))
 
     # Orders: must reference an accepted customer; cascade from deleted customers.
     _, o_fin = _net(orders, o_feed, ORDERS, now)
-    o_fin = _add_reason(o_fin, _missing_parent(o_fin, "customer_id", customers_new.select("customer_id")),
-                        "orphan").checkpoint()
+    o_fin = cut(_add_reason(o_fin, _missing_parent(o_fin, "customer_id", customers_new.select("customer_id")),
+                            "orphan"))
     o_ok = _accepted(o_fin)
     orders_tmp = rows_after(orders, o_ok, "order_id", ORDERS.column_names)
     cascaded_orders = orders_tmp.join(deleted_customers, "customer_id", "left_semi").select("order_id")
     orders_kept = orders_tmp.join(deleted_customers, "customer_id", "left_anti")
-    removed_orders = (o_ok.filter(F.col("_init") & ~F.col("_present")).select(F.col("_k").alias("order_id"))
-                      .unionByName(cascaded_orders).distinct().checkpoint())
+    removed_orders = cut(o_ok.filter(F.col("_init") & ~F.col("_present")).select(F.col("_k").alias("order_id"))
+                         .unionByName(cascaded_orders).distinct())
 
     # Products: row rules; deletes are decided after the lines.
     _, p_fin = _net(products, clean["product_changes"], PRODUCTS, now)
-    p_fin = p_fin.checkpoint()
+    p_fin = cut(p_fin)
 
     # Lines: row rules, cascade from removed orders, restrict product deletes, then orphans.
     i_eff, i_fin = _net(items, clean["item_changes"], ORDER_ITEMS, now)
@@ -181,11 +182,11 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
         .join(removed_orders, "order_id", "left_anti")
     deleting = _accepted(p_fin).filter(F.col("_init") & ~F.col("_present"))
     blocked = deleting.join(surviving.select(F.col("product_id").alias("_k")).distinct(), "_k", "left_semi")
-    p_fin = _add_reason(p_fin, blocked, "restrict_delete").checkpoint()
+    p_fin = cut(_add_reason(p_fin, blocked, "restrict_delete"))
     products_new = rows_after(products, _accepted(p_fin), "product_id", PRODUCTS.column_names)
     i_fin = _add_reason(i_fin, _missing_parent(i_fin, "order_id", orders_kept.select("order_id")), "orphan")
-    i_fin = _add_reason(i_fin, _missing_parent(i_fin, "product_id", products_new.select("product_id")),
-                        "orphan").checkpoint()
+    i_fin = cut(_add_reason(i_fin, _missing_parent(i_fin, "product_id", products_new.select("product_id")),
+                            "orphan"))
     i_ok = _accepted(i_fin)
     lines_tmp = rows_after(items, i_ok, "order_item_id", ORDER_ITEMS.column_names)
     cascaded_lines = lines_tmp.join(removed_orders, "order_id", "left_semi").select("order_item_id")
@@ -195,7 +196,7 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
     applied_lines = i_eff.join(i_ok.select("_k"), "_k", "left_semi")
     touched = (applied_lines.select(F.col("before.order_id").alias("order_id"))
                .unionByName(applied_lines.select(F.col("after.order_id").alias("order_id"))))
-    totals = recompute_touched(items_new, touched, orders_kept, now).checkpoint()
+    totals = cut(recompute_touched(items_new, touched, orders_kept, now))
     fresh = totals.select("order_id", F.col("total_amount").alias("_total"), F.lit(True).alias("_hit"))
     total_type = orders.schema["total_amount"].dataType
     orders_new = (orders_kept.join(fresh, "order_id", "left")

@@ -9,7 +9,7 @@ from rowkeeper.operators import changes as CH
 from rowkeeper.operators.feeds import of_op, one_per_change
 from rowkeeper.operators.mutations import referencing_counts
 from rowkeeper.plans.common import Tables
-from rowkeeper.session import run_dir
+from rowkeeper.session import cut, run_dir
 from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS
 
 ALL_FEEDS = ("item_changes", "order_changes", "customer_changes", "product_changes", "stock_deltas")
@@ -45,7 +45,7 @@ def insert_if_absent(spark: SparkSession, root: str, out: str | None = None) ->
     """Add only customers whose key is new; write the customers table with them."""
     t = Tables(spark, root)
     out = out or run_dir(spark, "insert_if_absent")
-    added = CH.insert_if_absent(t.customers, _keyed_customer_inserts(t), "customer_id").checkpoint()
+    added = cut(CH.insert_if_absent(t.customers, _keyed_customer_inserts(t), "customer_id"))
     (t.customers.unionByName(added.select(*CUSTOMERS.column_names))
      .write.parquet(f"{out}/customers"))
     return added.select("customer_id", "change_id", "email")

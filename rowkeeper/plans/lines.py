@@ -15,7 +15,7 @@ from rowkeeper.operators import lines as LN
 from rowkeeper.operators.feeds import image_key, of_op, one_per_change, well_formed
 from rowkeeper.operators.totals import recompute_touched
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
-from rowkeeper.session import run_dir
+from rowkeeper.session import cut, run_dir
 
 KEY = LN.KEY
 COLS = LN.LINE_COLUMNS
@@ -43,8 +43,8 @@ def apply_item_changes(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     t = Tables(spark, root)
     out = out or run_dir(spark, "apply_item_changes")
     items = t.order_items
-    effective = (LN.effective_changes(items, well_formed(one_per_change(t.item_changes)))
-                 .filter("_effective").checkpoint())
+    effective = cut(LN.effective_changes(items, well_formed(one_per_change(t.item_changes)))
+                    .filter("_effective"))
     LN.lines_after(items, effective).write.parquet(f"{out}/order_items")
     totals = recompute_touched(written(spark, f"{out}/order_items"), LN.touched_orders(effective),
                                t.order_headers, now)
@@ -120,7 +120,7 @@ def rollback_item_changes(spark: SparkSession, root: str, n: int = 3, now: str =
     rolled = (ledger.join(batches, "batch_id", "left_semi")
               .filter(F.col("feed") == "item_changes").select("change_id"))
     changes = one_per_change(t.item_changes).join(rolled, "change_id", "left_semi")
-    plan = LN.rollback_plan(changes).checkpoint()
+    plan = cut(LN.rollback_plan(changes))
     items = t.order_items
     LN.apply_rollback(items, plan).write.parquet(f"{out}/order_items")
     ledger.join(batches, "batch_id", "left_anti").write.parquet(f"{out}/applied_changes")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowkeeper.operators import mutations as M
 from rowkeeper.operators.feeds import of_op, one_per_change
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
-from rowkeeper.session import run_dir
+from rowkeeper.session import cut, run_dir
 
 ORDER_DATA = ["customer_id", "order_date", "total_amount", "status", "created_at"]
 CUSTOMER_DATA = ["first_name", "last_name", "email", "phone", "created_at"]
@@ -93,7 +93,7 @@ def restrict_delete_products(spark: SparkSession, root: str, out: str | None = N
     out = out or run_dir(spark, "restrict_delete_products")
     requested = of_op(t.product_changes, "D").select(F.col("before.product_id").alias("product_id"))
     decisions, _ = M.restrict_delete_products(t.products, t.order_items, requested)
-    decisions = decisions.checkpoint()
+    decisions = cut(decisions)
     decisions.filter(~F.col("accepted")).write.parquet(f"{out}/rejected_deletes")
     (t.products.join(decisions.filter("accepted").select("product_id"), "product_id", "left_anti")
      .write.parquet(f"{out}/products"))

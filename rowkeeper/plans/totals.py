@@ -9,7 +9,7 @@ from rowkeeper.functions.sql_functions import register_order_total
 from rowkeeper.operators import totals as T
 from rowkeeper.operators.feeds import one_per_change
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
-from rowkeeper.session import run_dir
+from rowkeeper.session import cut, run_dir
 
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +54,7 @@ def refresh_order_totals(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     """Refresh every stored total from its lines; write the orders and the overflow report."""
     t = Tables(spark, root)
     out = out or run_dir(spark, "refresh_order_totals")
-    refreshed = T.refresh_totals(t.order_headers, t.order_items, now).checkpoint()
+    refreshed = cut(T.refresh_totals(t.order_headers, t.order_items, now))
     refreshed.filter("_rejected").select("order_id").write.parquet(f"{out}/rejected_orders")
     refreshed.drop("_rejected").write.parquet(f"{out}/orders")
     return written(spark, f"{out}/orders")

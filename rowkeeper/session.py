@@ -64,3 +64,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty output folder for one run of ``job`` under :func:`shared_dir`."""
     return f"{shared_dir(spark)}/rowkeeper-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def cut(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared folder.
+
+    Cuts lineage, and fixes results that later steps read more than once, so
+    a retried task on a lost executor reads the same rows.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
