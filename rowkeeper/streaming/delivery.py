@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.money import does_not_fit
 from rowkeeper.spec import ORDER_ITEMS
 from rowkeeper.streaming.common import feed_stream, read_or_none, run_to_end
+from rowkeeper.streaming.ingest_state import EVENT_SCHEMA, STATE_SCHEMA, track_winners
 
 
 def stream_apply_once(spark: SparkSession, ledger: DataFrame, source: str, out: str,
@@ -29,9 +30,6 @@ def stream_apply_once(spark: SparkSession, ledger: DataFrame, source: str, out:
     return spark.read.parquet(f"{out}/delivered")
 
 
-RULE_ORDER = ("not_null", "range", "orphan_order", "orphan_product", "duplicate_key")
-
-
 def _keys(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).filter(F.col(col).isNotNull()).distinct().persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -89,43 +87,41 @@ def stream_validated_ingest(spark: SparkSession, items: DataFrame, orders: DataF
                             files_per_trigger: int | None = None) -> DataFrame:
     """Validate line inserts as they arrive; append accepted lines, quarantine the rest.
 
-    Per micro-batch: rule outcomes are recorded under ``outcomes/``; the
-    lines that become accepted (lowest change_id per new key, judged on all
-    outcomes so far) go to ``lines_added/``, and a line displaced by a late
-    insert with a lower change_id goes to ``lines_retracted/``.  Both are
-    written under the batch id, so a replayed batch rewrites, never adds.
+    Rule checks are stream-static joins with the parent and line keys.  A
+    keyed stateful operator (:mod:`rowkeeper.streaming.ingest_state`) keeps
+    the accepted insert of each line id, so a micro-batch costs only its own
+    keys.  Per micro-batch, under its batch id (a replay rewrites, never
+    adds): ``outcomes/`` holds every new insert with its rule reasons (the
+    quarantine record), ``lines_added/`` the lines that become accepted and
+    ``lines_retracted/`` lines displaced by a late insert with a lower
+    change_id.  Returns the final decision per insert.
     """
     order_keys, product_keys, item_keys = _keys(orders, "order_id"), _keys(products, "product_id"), \
         _keys(items, "order_item_id")
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        inserts = batch.filter(F.col("op") == "I").distinct()
-        previous = read_or_none(s, f"{out}/outcomes")
-        if previous is not None:
-            previous = previous.filter(F.col("batch_id") < batch_id)
-            inserts = inserts.join(previous.select("change_id"), "change_id", "left_anti")
-        outcome = _rule_reasons(inserts, order_keys, product_keys, item_keys)
-        outcome.write.mode("overwrite").parquet(f"{out}/outcomes/batch_id={batch_id}")
-        mine = s.read.parquet(f"{out}/outcomes/batch_id={batch_id}")
-        touched = mine.filter(F.size("reasons") == 0).select("order_item_id").distinct()
-        upto = s.read.parquet(f"{out}/outcomes").filter(F.col("batch_id") <= batch_id) \
-            .join(touched, "order_item_id", "left_semi")
-        now = _winners(upto)
-        before = _winners(upto.filter(F.col("batch_id") < batch_id))
-        now.join(before, ["order_item_id", "change_id"], "left_anti") \
-            .select("change_id", "line.*").write.mode("overwrite") \
+    inserts = feed_stream(spark, source, "item_changes", files_per_trigger).filter(F.col("op") == "I")
+    checked = _rule_reasons(inserts, order_keys, product_keys, item_keys).select(
+        "change_id", "order_item_id", "reasons", *[F.col(f"line.{c}").alias(c) for c in
+                                                   ("order_id", "product_id", "quantity", "unit_price",
+                                                    "created_at")])
+    events = checked.groupBy("order_item_id").applyInPandasWithState(
+        track_winners, EVENT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch.filter(F.col("kind") == "outcome").drop("kind").write.mode("overwrite") \
+            .parquet(f"{out}/outcomes/batch_id={batch_id}")
+        batch.filter(F.col("kind") == "add").drop("kind", "reasons").write.mode("overwrite") \
             .parquet(f"{out}/lines_added/batch_id={batch_id}")
-        before.join(now, ["order_item_id", "change_id"], "left_anti") \
-            .select("change_id", "line.*").write.mode("overwrite") \
-            .parquet(f"{out}/lines_retracted/batch_id={batch_id}")
+        batch.filter(F.col("kind") == "retract").select("change_id", "order_item_id").write \
+            .mode("overwrite").parquet(f"{out}/lines_retracted/batch_id={batch_id}")
+        batch.unpersist()
 
-    stream = feed_stream(spark, source, "item_changes", files_per_trigger).filter(F.col("op") == "I")
-    run_to_end(stream.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{out}/checkpoint"))
+    run_to_end(events.writeStream.foreachBatch(publish).option("checkpointLocation", f"{out}/checkpoint"))
     outcomes = read_or_none(spark, f"{out}/outcomes")
     if outcomes is None:
         return spark.createDataFrame([], "change_id bigint, order_item_id bigint, accepted boolean, "
                                          "reasons array<string>")
-    decisions = final_decisions(outcomes)
+    decisions = final_decisions(outcomes.withColumn("line", F.struct(*[F.col(c) for c in (
+        "order_id", "product_id", "quantity", "unit_price", "created_at")])))
     decisions.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/quarantine")
     return decisions

@@ -1,0 +1,48 @@
+"""Keyed state for validated ingest: the accepted insert of each line id.
+
+State per ``order_item_id``: the change_id of the currently accepted insert
+(the lowest change_id that broke no rule) and the change ids already seen
+for that key, so redelivered copies count once.  Each micro-batch touches
+only the state of the keys it carries.  For every new insert the function
+emits an ``outcome`` event; when a key gets a new winner it emits ``add``,
+and, if a late insert with a lower change_id displaces an earlier winner,
+``retract`` for the displaced one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+EVENT_SCHEMA = ("kind string, change_id bigint, order_item_id bigint, reasons array<string>, "
+                "order_id bigint, product_id bigint, quantity int, unit_price decimal(12,2), "
+                "created_at timestamp_ntz")
+STATE_SCHEMA = "winner bigint, seen array<bigint>"
+LINE_FIELDS = ["order_id", "product_id", "quantity", "unit_price", "created_at"]
+
+
+def track_winners(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    winner, seen = (None, set())
+    if state.exists:
+        stored_winner, stored_seen = state.get
+        winner = None if pd.isna(stored_winner) else int(stored_winner)
+        seen = {int(x) for x in stored_seen}
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows[~rows["change_id"].isin(seen)].drop_duplicates("change_id").sort_values("change_id")
+    if rows.empty:
+        return
+    events = rows.assign(kind="outcome")
+    candidates = rows[(rows["reasons"].map(len) == 0) & rows["order_item_id"].notna()]
+    if not candidates.empty:
+        best = candidates.iloc[0]
+        if winner is None or int(best["change_id"]) < winner:
+            extra = [best.to_frame().T.assign(kind="add")]
+            if winner is not None:
+                extra.append(pd.DataFrame([{"kind": "retract", "change_id": winner,
+                                            "order_item_id": best["order_item_id"], "reasons": []}]))
+            events = pd.concat([events, *extra], ignore_index=True)
+            winner = int(best["change_id"])
+    seen |= {int(c) for c in rows["change_id"]}
+    state.update((winner, sorted(seen)))
+    yield events[["kind", "change_id", "order_item_id", "reasons", *LINE_FIELDS]]

@@ -1,6 +1,7 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,3 +60,38 @@ def test_stream_restart_equals_batch_twin(spark, tmp_path, job, sql):
     if job is streams.stream_apply_once:
         ids = Counter(r.change_id for r in spark.read.parquet(f"{out}/delivered").select("change_id").collect())
         assert max(ids.values()) == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_added_lines_match_accepted_inserts(spark, tmp_path, scale):
+    root = data(scale)
+    out = str(tmp_path / "ingest")
+    decisions = streams.stream_validated_item_ingest(spark, root, out=out, files_per_trigger=1)
+    accepted = {r.change_id for r in decisions.filter("accepted").collect()}
+    added = {r.change_id for r in spark.read.parquet(f"{out}/lines_added").collect()}
+    retracted = {r.change_id for r in spark.read.parquet(f"{out}/lines_retracted").collect()}
+    assert added - retracted == accepted
+
+
+def test_late_lower_insert_displaces_the_accepted_one(spark, tmp_path):
+    root = data("sf0.001")
+    source = tmp_path / "source"
+    source.mkdir()
+    item = spark.read.parquet(f"{root}/order_items.parquet").first().asDict()
+    order_id = spark.read.parquet(f"{root}/order_headers.parquet").first().order_id
+    product_id = spark.read.parquet(f"{root}/products.parquet").first().product_id
+    # Made-up inserts of one new line id, arriving in the order 20 then 10.
+    line = dict(item, order_item_id=10 ** 15, order_id=order_id, product_id=product_id)
+    schema = pq.read_schema(os.path.join(root, "item_changes.parquet"))
+    ts = item["created_at"]
+    for i, cid in enumerate((20, 10)):
+        table = pa.Table.from_pylist([{"change_id": cid, "op": "I", "ts": ts, "before": None,
+                                       "after": line}], schema=schema)
+        pq.write_table(table, str(source / f"item_changes-{i}.parquet"))
+    out = str(tmp_path / "ingest")
+    got = {r.change_id: (r.accepted, list(r.reasons)) for r in
+           streams.stream_validated_item_ingest(spark, root, source=str(source), out=out,
+                                                files_per_trigger=1).collect()}
+    assert got == {10: (True, []), 20: (False, ["duplicate_key"])}
+    retracted = [r.change_id for r in spark.read.parquet(f"{out}/lines_retracted").collect()]
+    assert retracted == [20]
