@@ -3,8 +3,9 @@
 Both are streaming aggregations in update mode: a change is deduplicated by
 ``change_id`` (state kept without a watermark, because a late change must
 still count -- use a RocksDB state store when the id set is large), turned
-into signed amounts, and summed per key.  After each micro-batch the keys
-it changed are published, seed included, under a folder named by batch id.
+into signed amounts, and summed per key together with the seed, which enters
+as a stream of its own.  After each micro-batch the keys it changed are
+published under a folder named by batch id.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.money import WIDE, line_amount
 from rowkeeper.operators.totals import line_totals
 from rowkeeper.sources.sinks import write_if_absent
-from rowkeeper.streaming.common import feed_stream, read_or_none, run_to_end
+from rowkeeper.streaming.common import feed_stream, run_to_end
 
 
 def signed_line_amounts(changes: DataFrame) -> DataFrame:
@@ -32,56 +33,58 @@ def signed_line_amounts(changes: DataFrame) -> DataFrame:
 def _latest(published: DataFrame | None, key: str, value: str) -> DataFrame | None:
     if published is None:
         return None
-    return (published.groupBy(key).agg(F.max_by(value, "batch_id").alias(value)))
+    return published.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 
-def _publisher(out: str, seed_path: str, key: str, seed_col: str, value: str, cast: str):
+def _seed_stream(spark: SparkSession, seed: DataFrame, path: str) -> DataFrame:
+    """Write ``seed`` once and read it back as a stream, so that it enters the
+    same stateful aggregation as the changes (its first micro-batch)."""
+    write_if_absent(seed, path)
+    return spark.readStream.schema(seed.schema).parquet(path)
+
+
+def _publish_to(out: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        seed = batch.sparkSession.read.parquet(seed_path)
-        (batch.join(seed, key, "left")
-         .select(key, (F.coalesce(F.col(seed_col), F.lit(0)) + F.col("_delta")).cast(cast).alias(value))
-         .write.mode("overwrite").parquet(f"{out}/published/batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{out}/published/batch_id={batch_id}")
     return publish
 
 
 def stream_order_totals(spark: SparkSession, items: DataFrame, source: str, out: str,
                         files_per_trigger: int | None = None) -> DataFrame:
-    """Keep order totals current from the line feed under ``source``; returns the final totals."""
-    seed_path = f"{out}/seed"
-    write_if_absent(line_totals(items).select("order_id", F.col("computed_total").alias("seed")), seed_path)
+    """Keep order totals current from the line feed under ``source``; returns the final totals.
+
+    The seed (each order's line total) is a second stream unioned with the
+    signed change amounts, so the aggregation state always holds seed plus
+    changes and each micro-batch publishes the totals it changed, with no join.
+    """
+    seed = line_totals(items).select("order_id", F.col("computed_total").cast(WIDE).alias("amount"))
+    seeded = _seed_stream(spark, seed, f"{out}/seed")
     changes = feed_stream(spark, source, "item_changes", files_per_trigger).dropDuplicates(["change_id"])
-    sums = (signed_line_amounts(changes).groupBy("order_id")
-            .agg(F.sum("amount").cast(WIDE).alias("_delta")))
-    run_to_end(sums.writeStream.outputMode("update")
-               .foreachBatch(_publisher(out, seed_path, "order_id", "seed", "total", "decimal(38,2)"))
+    totals = (seeded.unionByName(signed_line_amounts(changes))
+              .groupBy("order_id").agg(F.sum("amount").cast(WIDE).alias("total")))
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(_publish_to(out))
                .option("checkpointLocation", f"{out}/checkpoint"))
-    seed = spark.read.parquet(seed_path)
-    latest = _latest(read_or_none(spark, f"{out}/published"), "order_id", "total")
-    if latest is None:
-        return seed.select("order_id", F.col("seed").cast(WIDE).alias("total"))
-    return (seed.join(latest, "order_id", "full")
-            .select("order_id", F.coalesce("total", "seed").cast(WIDE).alias("total")))
+    return _latest(spark.read.parquet(f"{out}/published"), "order_id", "total")
 
 
 def stream_stock_levels(spark: SparkSession, products: DataFrame, source: str, out: str,
                         files_per_trigger: int | None = None) -> DataFrame:
-    """Keep stock current from the delta feed under ``source``; returns the final stock."""
-    seed_path = f"{out}/opening"
-    write_if_absent(products.select("product_id", F.col("stock_quantity").cast("bigint").alias("opening")),
-                    seed_path)
-    known = spark.read.parquet(seed_path).select("product_id")
+    """Keep stock current from the delta feed under ``source``; returns the final stock.
+
+    Opening stock is a second stream marked ``known``; deltas of products
+    never seen in it are summed in state but never published.
+    """
+    opening = products.select("product_id", F.col("stock_quantity").cast("bigint").alias("amount"),
+                              F.lit(True).alias("known"))
+    seeded = _seed_stream(spark, opening, f"{out}/opening")
     deltas = (feed_stream(spark, source, "stock_deltas", files_per_trigger)
               .dropDuplicates(["change_id"])
               .filter(F.col("quantity_change").isNotNull())
-              .join(known, "product_id", "left_semi"))
-    sums = deltas.groupBy("product_id").agg(F.sum(F.col("quantity_change").cast("bigint")).alias("_delta"))
-    run_to_end(sums.writeStream.outputMode("update")
-               .foreachBatch(_publisher(out, seed_path, "product_id", "opening", "stock_quantity", "bigint"))
+              .select("product_id", F.col("quantity_change").cast("bigint").alias("amount"),
+                      F.lit(False).alias("known")))
+    stock = (seeded.unionByName(deltas).groupBy("product_id")
+             .agg(F.sum("amount").alias("stock_quantity"), F.max("known").alias("known"))
+             .filter(F.col("known")).drop("known"))
+    run_to_end(stock.writeStream.outputMode("update").foreachBatch(_publish_to(out))
                .option("checkpointLocation", f"{out}/checkpoint"))
-    opening = spark.read.parquet(seed_path)
-    latest = _latest(read_or_none(spark, f"{out}/published"), "product_id", "stock_quantity")
-    if latest is None:
-        return opening.select("product_id", F.col("opening").alias("stock_quantity"))
-    return (opening.join(latest, "product_id", "left")
-            .select("product_id", F.coalesce("stock_quantity", "opening").cast("bigint")
-                    .alias("stock_quantity")))
+    return _latest(spark.read.parquet(f"{out}/published"), "product_id", "stock_quantity")
