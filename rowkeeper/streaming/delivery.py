@@ -12,6 +12,13 @@ from rowkeeper.streaming.common import feed_stream, read_or_none, run_to_end
 from rowkeeper.streaming.ingest_state import EVENT_SCHEMA, STATE_SCHEMA, track_winners
 
 
+def _keys(df: DataFrame, col: str) -> DataFrame:
+    """Distinct keys of a static table, kept hash-partitioned on the key, so each
+    micro-batch's stream-static join shuffles only the batch's own rows."""
+    return (df.select(col).filter(F.col(col).isNotNull()).distinct()
+            .repartition(col).persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def stream_apply_once(spark: SparkSession, ledger: DataFrame, source: str, out: str,
                       feed: str = "item_changes", files_per_trigger: int | None = None) -> DataFrame:
     """Deliver each change not in ``ledger`` exactly once, however late it arrives.
@@ -20,7 +27,7 @@ def stream_apply_once(spark: SparkSession, ledger: DataFrame, source: str, out:
     change is lost); the file sink's commit log makes each micro-batch's
     output appear exactly once across restarts.
     """
-    applied = ledger.select("change_id").distinct()
+    applied = _keys(ledger, "change_id")
     delivered = (feed_stream(spark, source, feed, files_per_trigger)
                  .dropDuplicates(["change_id"])
                  .join(applied, "change_id", "left_anti"))
@@ -30,10 +37,6 @@ def stream_apply_once(spark: SparkSession, ledger: DataFrame, source: str, out:
     return spark.read.parquet(f"{out}/delivered")
 
 
-def _keys(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).filter(F.col(col).isNotNull()).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _rule_reasons(inserts: DataFrame, orders: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
     """``change_id, order_item_id, line, reasons`` with every rule except the in-feed duplicate."""
     line = F.col("after")
