@@ -164,6 +164,18 @@ SELECT email, COUNT(*) AS identities,
 FROM per GROUP BY email HAVING COUNT(*) > 1
 """
 
+# Lower-casing with accents stripped after rtrim stands in for the case- and accent-blind collation.
+EMAIL_COLLATED_VIOLATIONS_SQL = """
+WITH ins AS (SELECT DISTINCT change_id, after.customer_id AS customer_id, after.email AS email
+             FROM customer_changes WHERE op = 'I'),
+occ AS (SELECT email, 'k' AS kind, customer_id AS ident FROM customers
+        UNION ALL SELECT email, CASE WHEN customer_id IS NULL THEN 'n' ELSE 'k' END, COALESCE(customer_id, change_id) FROM ins),
+d AS (SELECT DISTINCT email, kind, ident FROM occ WHERE email IS NOT NULL)
+SELECT MIN(ident) FILTER (WHERE kind = 'k') AS min_customer_id, COUNT(DISTINCT (kind, ident)) AS identities,
+       COUNT(DISTINCT email) AS spellings
+FROM d GROUP BY lower(strip_accents(rtrim(email))) HAVING COUNT(DISTINCT (kind, ident)) > 1
+"""
+
 USER_UNIQUE_VIOLATIONS_SQL = """
 SELECT * FROM (
   SELECT 'username' AS column_name, username AS value, COUNT(*) AS rows, MIN(id) AS min_id

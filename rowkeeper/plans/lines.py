@@ -230,3 +230,29 @@ SELECT k AS order_item_id, CASE WHEN before IS NULL THEN 'remove' ELSE 'restore'
        before.order_id, before.product_id, before.quantity, before.unit_price, before.created_at
 FROM f
 """
+
+REPLAY_ITEM_BATCHES_SQL = """
+WITH c AS (SELECT *, COALESCE(after.order_item_id, before.order_item_id) AS k
+           FROM (SELECT DISTINCT * FROM item_changes)
+           WHERE NOT (op IN ('I', 'U') AND after IS NULL)
+             AND change_id IN (SELECT change_id FROM applied_changes WHERE feed = 'item_changes')),
+c2 AS (SELECT c.*, k IN (SELECT order_item_id FROM order_items) AS init,
+              last_value(CASE WHEN op IN ('I', 'D') THEN op END IGNORE NULLS) OVER (
+                PARTITION BY k ORDER BY change_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+       FROM c WHERE k IS NOT NULL),
+c3 AS (SELECT *, CASE WHEN prev = 'I' THEN TRUE WHEN prev = 'D' THEN FALSE ELSE init END AS present
+       FROM c2),
+e AS (SELECT * FROM c3 WHERE (op = 'I' AND NOT present) OR (op IN ('U', 'D') AND present)),
+f AS (SELECT k, arg_max(op, CASE WHEN op IN ('I', 'D') THEN change_id END) AS lt,
+             arg_max(after, CASE WHEN op IN ('I', 'U') THEN change_id END) AS img,
+             bool_or(init) AS init
+      FROM e GROUP BY k),
+fin AS (SELECT k, CASE WHEN lt = 'I' THEN TRUE WHEN lt = 'D' THEN FALSE ELSE init END AS present, img
+        FROM f)
+SELECT order_item_id, order_id, product_id, quantity, unit_price, created_at FROM order_items
+WHERE order_item_id NOT IN (SELECT k FROM fin)
+UNION ALL
+SELECT img.order_item_id, img.order_id, img.product_id, img.quantity, img.unit_price, img.created_at
+FROM fin WHERE present
+"""

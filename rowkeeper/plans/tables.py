@@ -152,3 +152,13 @@ SELECT session_id, user_id, expires_at, expires_at > TIMESTAMP '2025-02-15 00:00
          AS stale
 FROM user_sessions
 """
+
+JSON_PROFILE_SQL = """
+SELECT id,
+  CASE WHEN profile IS NULL THEN NULL ELSE json_valid(profile) END AS valid,
+  CASE WHEN json_valid(profile) AND json_type(profile) = 'OBJECT' AND json_type(profile, '$.lang') = 'VARCHAR'
+       THEN json_extract_string(profile, '$.lang') END AS lang,
+  CASE WHEN json_valid(profile) AND json_type(profile) = 'OBJECT' AND json_type(profile, '$.logins') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(profile, '$.logins') AS BIGINT) END AS logins
+FROM app_users
+"""

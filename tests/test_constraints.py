@@ -13,6 +13,7 @@ CASES = [
     (constraints.numeric_range_violations, constraints.NUMERIC_RANGE_VIOLATIONS_SQL),
     (constraints.pk_duplicates, constraints.PK_DUPLICATES_SQL),
     (constraints.email_unique_violations, constraints.EMAIL_UNIQUE_VIOLATIONS_SQL),
+    (constraints.email_collated_violations, constraints.EMAIL_COLLATED_VIOLATIONS_SQL),
     (constraints.user_unique_violations, constraints.USER_UNIQUE_VIOLATIONS_SQL),
     (constraints.upper_username_match, constraints.UPPER_USERNAME_MATCH_SQL),
     (constraints.fk_orphans, constraints.FK_ORPHANS_SQL),

@@ -15,6 +15,7 @@ CASES = [
     (lines.totals_after_delete, lines.TOTALS_AFTER_DELETE_SQL),
     (lines.apply_item_changes, lines.APPLY_ITEM_CHANGES_SQL),
     (lines.rollback_item_changes, lines.ROLLBACK_ITEM_CHANGES_SQL),
+    (lines.replay_item_batches, lines.REPLAY_ITEM_BATCHES_SQL),
 ]
 
 

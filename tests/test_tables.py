@@ -15,6 +15,7 @@ CASES = [
     (tables.clustered_order_layout, tables.CLUSTERED_ORDER_LAYOUT_SQL),
     (tables.active_session_subset, tables.ACTIVE_SESSION_SUBSET_SQL),
     (tables.session_active_flag, tables.SESSION_ACTIVE_FLAG_SQL),
+    (tables.json_profile, tables.JSON_PROFILE_SQL),
 ]
 
 
