@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -66,3 +68,16 @@ def jdbc_load_tables(tables: list[tuple[str, DataFrame]], url: str,
     """Load tables in the given (parent-first) order, so foreign keys always find parents."""
     for name, df in tables:
         jdbc_write(df, url, name, properties=properties)
+
+
+def write_batch_once(df: DataFrame, folder: str) -> bool:
+    """Write one micro-batch's output under ``folder`` unless a complete copy is there.
+
+    Each attempt goes to its own ``attempt=<id>`` subfolder, so a replayed
+    batch never overwrites or deletes anything; an attempt cut short leaves
+    only hidden temporary files, which readers ignore.  True if written.
+    """
+    if table_exists(df.sparkSession, folder):
+        return False
+    df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
+    return True

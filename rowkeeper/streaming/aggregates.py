@@ -5,7 +5,7 @@ Both are streaming aggregations in update mode: a change is deduplicated by
 still count -- use a RocksDB state store when the id set is large), turned
 into signed amounts, and summed per key together with the seed, which enters
 as a stream of its own.  After each micro-batch the keys it changed are
-published under a folder named by batch id.
+published under a folder named by batch id (written once, even on replay).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.money import WIDE, line_amount
 from rowkeeper.operators.totals import line_totals
-from rowkeeper.sources.sinks import write_if_absent
+from rowkeeper.sources.sinks import write_batch_once, write_if_absent
 from rowkeeper.streaming.common import feed_stream, run_to_end
 
 
@@ -45,7 +45,7 @@ def _seed_stream(spark: SparkSession, seed: DataFrame, path: str) -> DataFrame:
 
 def _publish_to(out: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/published/batch_id={batch_id}")
+        write_batch_once(batch, f"{out}/published/batch_id={batch_id}")
     return publish
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.money import does_not_fit
+from rowkeeper.session import cut
 from rowkeeper.spec import ORDER_ITEMS
 from rowkeeper.streaming.common import feed_stream, read_or_none, run_to_end
 from rowkeeper.streaming.ingest_state import EVENT_SCHEMA, STATE_SCHEMA, track_winners
@@ -109,22 +112,16 @@ def stream_validated_ingest(spark: SparkSession, items: DataFrame, orders: DataF
     events = checked.groupBy("order_item_id").applyInPandasWithState(
         track_winners, EVENT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        batch.filter(F.col("kind") == "outcome").drop("kind").write.mode("overwrite") \
-            .parquet(f"{out}/outcomes/batch_id={batch_id}")
-        batch.filter(F.col("kind") == "add").drop("kind", "reasons").write.mode("overwrite") \
-            .parquet(f"{out}/lines_added/batch_id={batch_id}")
-        batch.filter(F.col("kind") == "retract").select("change_id", "order_item_id").write \
-            .mode("overwrite").parquet(f"{out}/lines_retracted/batch_id={batch_id}")
-        batch.unpersist()
-
-    run_to_end(events.writeStream.foreachBatch(publish).option("checkpointLocation", f"{out}/checkpoint"))
-    outcomes = read_or_none(spark, f"{out}/outcomes")
-    if outcomes is None:
+    run_to_end(events.writeStream.format("parquet").outputMode("append").partitionBy("kind")
+               .option("path", f"{out}/events")
+               .option("checkpointLocation", f"{out}/checkpoint"))
+    events_out = read_or_none(spark, f"{out}/events")
+    if events_out is None:
         return spark.createDataFrame([], "change_id bigint, order_item_id bigint, accepted boolean, "
                                          "reasons array<string>")
+    outcomes = events_out.filter(F.col("kind") == "outcome")
     decisions = final_decisions(outcomes.withColumn("line", F.struct(*[F.col(c) for c in (
         "order_id", "product_id", "quantity", "unit_price", "created_at")])))
-    decisions.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    decisions = cut(decisions)
+    decisions.filter(~F.col("accepted")).write.parquet(f"{out}/quarantine/run={uuid.uuid4().hex[:12]}")
     return decisions

@@ -68,8 +68,9 @@ def test_added_lines_match_accepted_inserts(spark, tmp_path, scale):
     out = str(tmp_path / "ingest")
     decisions = streams.stream_validated_item_ingest(spark, root, out=out, files_per_trigger=1)
     accepted = {r.change_id for r in decisions.filter("accepted").collect()}
-    added = {r.change_id for r in spark.read.parquet(f"{out}/lines_added").collect()}
-    retracted = {r.change_id for r in spark.read.parquet(f"{out}/lines_retracted").collect()}
+    events = spark.read.parquet(f"{out}/events")
+    added = {r.change_id for r in events.filter("kind = 'add'").collect()}
+    retracted = {r.change_id for r in events.filter("kind = 'retract'").collect()}
     assert added - retracted == accepted
 
 
@@ -93,5 +94,5 @@ def test_late_lower_insert_displaces_the_accepted_one(spark, tmp_path):
            streams.stream_validated_item_ingest(spark, root, source=str(source), out=out,
                                                 files_per_trigger=1).collect()}
     assert got == {10: (True, []), 20: (False, ["duplicate_key"])}
-    retracted = [r.change_id for r in spark.read.parquet(f"{out}/lines_retracted").collect()]
+    retracted = [r.change_id for r in spark.read.parquet(f"{out}/events").filter("kind = 'retract'").collect()]
     assert retracted == [20]
