@@ -90,3 +90,30 @@ def preview_changes(current: DataFrame, changes: DataFrame, key: str) -> DataFra
           .when(has_before & has_after & any_differs("before", "after", columns), "U"))
     return (joined.select(F.col("_k").alias(key), op.alias("op"), "change_id", "before", "after")
             .filter(F.col("op").isNotNull()))
+
+
+def content_hash(columns: list[str]) -> F.Column:
+    """SHA-256 of a row's columns, NULL-aware and exact for text (via JSON with NULLs kept)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]),
+                            {"ignoreNullFields": "false"}), 256)
+
+
+def seen_hashes(stored: DataFrame, key: str) -> DataFrame:
+    """``key, row_hash`` of stored rows: all a later change check needs to keep."""
+    return stored.select(key, content_hash(stored.columns).alias("row_hash"))
+
+
+def changed_rows_by_hash(incoming: DataFrame, seen: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """As :func:`changed_rows`, against ``key, row_hash`` pairs instead of stored rows.
+
+    Only keys and 64-character hashes are joined, so wide rows (long
+    descriptions) are never shuffled; new keys are 'new', others whose hash
+    differs are 'changed'.
+    """
+    hashed = incoming.select("change_id", F.col(f"row.{key}").alias(key),
+                             content_hash([f"row.{c}" for c in columns]).alias("_h"))
+    known = seen.select(key, F.lit(True).alias("_known"))
+    same = seen.select(key, F.col("row_hash").alias("_h"), F.lit(True).alias("_same"))
+    status = F.when(F.col("_known").isNull(), "new").when(F.col("_same").isNull(), "changed")
+    return (hashed.join(known.distinct(), key, "left").join(same.distinct(), [key, "_h"], "left")
+            .select("change_id", key, status.alias("status")).filter(F.col("status").isNotNull()))

@@ -104,3 +104,13 @@ def test_cascade_delete_orders_keeps_stock(spark):
     orders, items = M.cascade_delete_orders(t["order_headers"], t["order_items"], ids)
     assert {r.order_id for r in orders.collect()} == {101, 102}
     assert {r.order_item_id for r in items.collect()} == {3}
+
+
+def test_conform_turns_bit_flags_into_booleans(spark):
+    # Made-up extract of another dialect: BIT flags as 0/1 and money as text.
+    df = spark.createDataFrame([(1, "Lamp", "12.50", 3, 1), (2, "Desk", "7.00", 0, 0)],
+                               "product_id long, product_name string, price string, "
+                               "stock_quantity long, is_active int")
+    got = {r.product_id: (r.price, r.stock_quantity, r.is_active, r.description)
+           for r in conform_types(df, PRODUCTS).collect()}
+    assert got == {1: (Decimal("12.50"), 3, True, None), 2: (Decimal("7.00"), 0, False, None)}

@@ -27,3 +27,19 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale):
     root = data(scale)
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hash_comparison_equals_direct_comparison(spark, scale):
+    from pyspark.sql import functions as F
+
+    from rowkeeper.operators import changes as CH
+    from rowkeeper.operators.feeds import of_op, one_per_change
+    root = data(scale)
+    products = spark.read.parquet(f"{root}/products.parquet")
+    feed = spark.read.parquet(f"{root}/product_changes.parquet")
+    incoming = one_per_change(of_op(feed, "I", "U")).select("change_id", F.col("after").alias("row"))
+    direct = {tuple(r) for r in CH.changed_rows(incoming, products, "product_id").collect()}
+    hashed = {tuple(r) for r in CH.changed_rows_by_hash(
+        incoming, CH.seen_hashes(products, "product_id"), "product_id", products.columns).collect()}
+    assert direct == hashed
