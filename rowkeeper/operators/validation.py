@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.money import does_not_fit
-from rowkeeper.functions.text import char_length
+from rowkeeper.functions.text import length_in
 from rowkeeper.operators.constraints import MONEY_RULES
 from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 
@@ -42,13 +42,14 @@ def _parent_marker(parent: DataFrame, parent_col: str, child_col: str, flag: str
     return parent.select(F.col(parent_col).alias(child_col)).distinct().withColumn(flag, F.lit(True))
 
 
-def row_checks(spec: TableSpec) -> list[tuple[str, Column]]:
-    """The rules a single row can break on its own: not_null, length, range."""
+def row_checks(spec: TableSpec, unit: str = "chars") -> list[tuple[str, Column]]:
+    """The rules a single row can break on its own: not_null, length (in ``unit``:
+    'chars' or 'utf16'), range."""
     checks: list[tuple[str, Column]] = [
         ("not_null", _any([F.col(c).isNull() for c in spec.required])),
     ]
     if spec.limited:
-        checks.append(("length", _any([char_length(c.name) > c.max_len for c in spec.limited])))
+        checks.append(("length", _any([length_in(c.name, unit) > c.max_len for c in spec.limited])))
     money = [c for c in MONEY_RULES if c in spec.column_names]
     if money:
         checks.append(("range", _any([does_not_fit(c, *MONEY_RULES[c]) for c in money])))

@@ -192,6 +192,3 @@ FEEDS: dict[str, TableSpec] = {
     "order_changes": ORDERS,
     "item_changes": ORDER_ITEMS,
 }
-
-#: Declared length limits of the users table (unique columns).
-APP_USERS_UNIQUE = ("username", "email")
