@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.time import ts_literal
 from rowkeeper.operators.feeds import one_per_change, well_formed
 from rowkeeper.operators.lines import effective_changes, final_states, rows_after
-from rowkeeper.operators.mutations import differs, referencing_counts
+from rowkeeper.operators.mutations import key_changed, referencing_counts
 from rowkeeper.operators.numbering import number_rows
 from rowkeeper.operators.totals import recompute_touched
 from rowkeeper.operators.validation import reasons_of, row_checks
@@ -73,8 +73,7 @@ def split_rekeys(feed: DataFrame, key: str, child: DataFrame, fk: str
                  ) -> tuple[DataFrame, DataFrame]:
     """Returns ``(changes, refused)``: accepted key changes become delete + insert;
     refused ones (children still reference the old key) are reported."""
-    rekey = ((F.col("op") == "U") & F.col(f"before.{key}").isNotNull()
-             & F.col(f"after.{key}").isNotNull() & differs(F.col(f"before.{key}"), F.col(f"after.{key}")))
+    rekey = (F.col("op") == "U") & key_changed(key)
     moves = feed.filter(rekey).withColumn("_old", F.col(f"before.{key}"))
     counted = referencing_counts(moves, "_old", child, fk, "_refs")
     ok = counted.filter(F.col("_refs") == 0).drop("_old", "_refs")

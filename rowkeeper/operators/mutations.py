@@ -20,6 +20,12 @@ def differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
+def key_changed(key: str) -> Column:
+    """An update that moves a row to another key: both keys present and different."""
+    before, after = F.col(f"before.{key}"), F.col(f"after.{key}")
+    return before.isNotNull() & after.isNotNull() & (before != after)
+
+
 def any_differs(left: str, right: str, columns: list[str]) -> Column:
     out = F.lit(False)
     for c in columns:

@@ -107,7 +107,7 @@ def restrict_key_update(spark: SparkSession, root: str) -> DataFrame:
     for feed, key, child, fk in (("customer_changes", "customer_id", t.order_headers, "customer_id"),
                                  ("order_changes", "order_id", t.order_items, "order_id")):
         changes = one_per_change(of_op(getattr(t, feed), "U")).filter(
-            M.differs(F.col(f"before.{key}"), F.col(f"after.{key}")))
+            M.key_changed(key))
         keyed = changes.select(F.lit(feed).alias("feed"), "change_id",
                                F.col(f"before.{key}").alias("old_key"),
                                F.col(f"after.{key}").alias("new_key"))
@@ -213,10 +213,10 @@ FROM r LEFT JOIN order_items i ON i.product_id = r.product_id GROUP BY r.product
 RESTRICT_KEY_UPDATE_SQL = """
 WITH c AS (SELECT DISTINCT 'customer_changes' AS feed, change_id, before.customer_id AS old_key,
                   after.customer_id AS new_key
-           FROM customer_changes WHERE op = 'U' AND before.customer_id IS DISTINCT FROM after.customer_id),
+           FROM customer_changes WHERE op = 'U' AND before.customer_id <> after.customer_id),
 o AS (SELECT DISTINCT 'order_changes' AS feed, change_id, before.order_id AS old_key,
              after.order_id AS new_key
-      FROM order_changes WHERE op = 'U' AND before.order_id IS DISTINCT FROM after.order_id)
+      FROM order_changes WHERE op = 'U' AND before.order_id <> after.order_id)
 SELECT feed, change_id, old_key, new_key, n AS referencing_rows, n = 0 AS accepted FROM (
   SELECT c.*, (SELECT COUNT(*) FROM order_headers h WHERE h.customer_id = c.old_key) AS n FROM c
   UNION ALL
