@@ -37,8 +37,10 @@ def effective_changes(items: DataFrame, changes: DataFrame, width: int = CHUNK_W
     """Each change with ``_k`` (its key), ``_init`` (key present at the start)
     and ``_effective`` (whether it changes the table)."""
     keyed = changes.withColumn("_k", image_key(key)).filter(F.col("_k").isNotNull())
-    initial = (items.select(F.col(key).alias("_k")).distinct()
-               .join(keyed.select("_k").distinct(), "_k", "left_semi")
+    # Semi-join first: only keys named by the feed are de-duplicated, and AQE
+    # can broadcast the feed's key set instead of shuffling every stored key.
+    initial = (items.select(F.col(key).alias("_k"))
+               .join(keyed.select("_k").distinct(), "_k", "left_semi").distinct()
                .withColumn("_init", F.lit(True)))
     toggle = F.when(F.col("op").isin("I", "D"), F.col("op"))
     scanned = last_before(keyed, "_k", "change_id", toggle, "_prev", width)
