@@ -12,7 +12,7 @@ from rowkeeper.functions.money import does_not_fit
 from rowkeeper.session import cut
 from rowkeeper.spec import ORDER_ITEMS
 from rowkeeper.streaming.common import feed_stream, read_or_none, run_to_end
-from rowkeeper.streaming.ingest_state import EVENT_SCHEMA, STATE_SCHEMA, track_winners
+from rowkeeper.streaming.ingest_state import EVENT_SCHEMA, STATE_SCHEMA, winner_tracker
 
 
 def _keys(df: DataFrame, col: str) -> DataFrame:
@@ -110,7 +110,7 @@ def stream_validated_ingest(spark: SparkSession, items: DataFrame, orders: DataF
                                                    ("order_id", "product_id", "quantity", "unit_price",
                                                     "created_at")])
     events = checked.groupBy("order_item_id").applyInPandasWithState(
-        track_winners, EVENT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+        winner_tracker(), EVENT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
 
     run_to_end(events.writeStream.format("parquet").outputMode("append").partitionBy("kind")
                .option("path", f"{out}/events")

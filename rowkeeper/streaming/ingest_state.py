@@ -22,27 +22,37 @@ STATE_SCHEMA = "winner bigint, seen array<bigint>"
 LINE_FIELDS = ["order_id", "product_id", "quantity", "unit_price", "created_at"]
 
 
-def track_winners(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    winner, seen = (None, set())
-    if state.exists:
-        stored_winner, stored_seen = state.get
-        winner = None if pd.isna(stored_winner) else int(stored_winner)
-        seen = {int(x) for x in stored_seen}
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows[~rows["change_id"].isin(seen)].drop_duplicates("change_id").sort_values("change_id")
-    if rows.empty:
-        return
-    events = rows.assign(kind="outcome")
-    candidates = rows[(rows["reasons"].map(len) == 0) & rows["order_item_id"].notna()]
-    if not candidates.empty:
-        best = candidates.iloc[0]
-        if winner is None or int(best["change_id"]) < winner:
-            extra = [best.to_frame().T.assign(kind="add")]
-            if winner is not None:
-                extra.append(pd.DataFrame([{"kind": "retract", "change_id": winner,
-                                            "order_item_id": best["order_item_id"], "reasons": []}]))
-            events = pd.concat([events, *extra], ignore_index=True)
-            winner = int(best["change_id"])
-    seen |= {int(c) for c in rows["change_id"]}
-    state.update((winner, sorted(seen)))
-    yield events[["kind", "change_id", "order_item_id", "reasons", *LINE_FIELDS]]
+def winner_tracker():
+    """The state function for ``applyInPandasWithState``.
+
+    Built inside this factory so that it is shipped to the Python workers by
+    value: the workers need pandas, not this package.
+    """
+    fields = list(LINE_FIELDS)
+
+    def track_winners(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        winner, seen = (None, set())
+        if state.exists:
+            stored_winner, stored_seen = state.get
+            winner = None if pd.isna(stored_winner) else int(stored_winner)
+            seen = {int(x) for x in stored_seen}
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows[~rows["change_id"].isin(seen)].drop_duplicates("change_id").sort_values("change_id")
+        if rows.empty:
+            return
+        events = rows.assign(kind="outcome")
+        candidates = rows[(rows["reasons"].map(len) == 0) & rows["order_item_id"].notna()]
+        if not candidates.empty:
+            best = candidates.iloc[0]
+            if winner is None or int(best["change_id"]) < winner:
+                extra = [best.to_frame().T.assign(kind="add")]
+                if winner is not None:
+                    extra.append(pd.DataFrame([{"kind": "retract", "change_id": winner,
+                                                "order_item_id": best["order_item_id"], "reasons": []}]))
+                events = pd.concat([events, *extra], ignore_index=True)
+                winner = int(best["change_id"])
+        seen |= {int(c) for c in rows["change_id"]}
+        state.update((winner, sorted(seen)))
+        yield events[["kind", "change_id", "order_item_id", "reasons", *fields]]
+
+    return track_winners
