@@ -170,3 +170,17 @@ def upper_matches(users: DataFrame) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def count_precondition(df: DataFrame, predicate: Column, expected: int) -> DataFrame:
+    """A gate on a data change: ``matching`` rows satisfying ``predicate`` and
+    ``run`` = whether that count equals ``expected`` (one row, one global aggregate).
+    A change whose gate fails is skipped but still recorded as run."""
+    return (df.agg(F.count_if(predicate).alias("matching"))
+            .withColumn("run", F.col("matching") == F.lit(expected))
+            .withColumn("marked_ran", F.lit(True)))
+
+
+def upper_match(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Rows whose ``column`` equals the upper-case form of ``value`` (stored text unchanged)."""
+    return df.filter(F.col(column) == F.upper(F.lit(value)))

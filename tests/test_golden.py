@@ -114,3 +114,15 @@ def test_conform_turns_bit_flags_into_booleans(spark):
     got = {r.product_id: (r.price, r.stock_quantity, r.is_active, r.description)
            for r in conform_types(df, PRODUCTS).collect()}
     assert got == {1: (Decimal("12.50"), 3, True, None), 2: (Decimal("7.00"), 0, False, None)}
+
+
+def test_count_gate_and_upper_match(spark):
+    from rowkeeper.operators.constraints import count_precondition, upper_match
+    # Made-up user rows.
+    users = spark.createDataFrame([(1, "ADMIN"), (2, "admin"), (3, "Éva"), (4, "ÉVA")],
+                                  "id long, username string")
+    gate = count_precondition(users, F.col("username") == "ADMIN", 1).first()
+    assert (gate.matching, gate.run, gate.marked_ran) == (1, True, True)
+    assert count_precondition(users, F.col("id") > 10, 1).first().run is False
+    assert [r.id for r in upper_match(users, "username", "admin").collect()] == [1]
+    assert [r.id for r in upper_match(users, "username", "éva").collect()] == [4]
