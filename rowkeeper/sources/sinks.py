@@ -81,3 +81,16 @@ def write_batch_once(df: DataFrame, folder: str) -> bool:
         return False
     df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
     return True
+
+
+def bucketed_write(df: DataFrame, table: str, keys: list[str], buckets: int, path: str) -> DataFrame:
+    """Store ``df`` as a catalog table at ``path``, hash-bucketed and sorted on ``keys``.
+
+    Tables bucketed on the same keys with the same bucket count join and
+    aggregate on those keys without a shuffle (for example order_items and
+    the orders table on order_id, for repeated reconciliation).  Returns the
+    table.
+    """
+    (df.write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)

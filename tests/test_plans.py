@@ -52,3 +52,22 @@ def test_lookup_filters_are_pushed(spark, small):
     assert "EqualTo(status,pending)" in text
     text = plan_text(lookups.orders_by_date(spark, small))
     assert "GreaterThanOrEqual(order_date" in text and "LessThan(order_date" in text
+
+
+def test_bucketed_tables_reconcile_without_shuffle(spark, small, tmp_path):
+    from rowkeeper.operators.totals import reconcile_totals
+    from rowkeeper.sources.extracts import read_table
+    from rowkeeper.sources.sinks import bucketed_write
+    suffix = tmp_path.name.replace("-", "_")
+    items = bucketed_write(read_table(spark, small, "order_items"), f"items_{suffix}", ["order_id"], 8,
+                           str(tmp_path / "items"))
+    orders = bucketed_write(read_table(spark, small, "order_headers"), f"orders_{suffix}", ["order_id"], 8,
+                            str(tmp_path / "orders"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = reconcile_totals(orders, items)
+        text = plan_text(result)
+        assert "SortMergeJoin" in text and "Exchange" not in text
+        assert result.count() == orders.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
