@@ -14,6 +14,7 @@ CASES = [
     (stock.running_stock, stock.RUNNING_STOCK_SQL),
     (stock.restock_then_availability, stock.RESTOCK_THEN_AVAILABILITY_SQL),
     (totals.sql_order_total, totals.SQL_ORDER_TOTAL_SQL),
+    (stock.line_price_drift, stock.LINE_PRICE_DRIFT_SQL),
 ]
 
 
