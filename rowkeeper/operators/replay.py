@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rowkeeper.operators import lines as LN
+from rowkeeper.operators.scan import running_sum
 
 FEED = "item_changes"
 
@@ -25,18 +26,20 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _rounds(sizes: list[tuple[int, int]], round_changes: int) -> list[list[int]]:
-    """Group consecutive batches so that each round holds about ``round_changes`` changes."""
-    rounds, current, held = [], [], 0
-    for batch_id, size in sizes:
-        current.append(batch_id)
-        held += size
-        if held >= round_changes:
-            rounds.append(current)
-            current, held = [], 0
-    if current:
-        rounds.append(current)
-    return rounds
+def round_bounds(entries: DataFrame, round_changes: int) -> list[tuple[int, int]]:
+    """Group consecutive batches into rounds of about ``round_changes`` changes.
+
+    Batch sizes and their running total are computed by Spark (a chunked
+    prefix sum, no single-task window); only one (first, last) batch pair per
+    round reaches the driver.
+    """
+    sizes = (entries.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_all", F.lit(0)))
+    running = running_sum(sizes, "_all", "batch_id", F.col("_n"), "_upto", width=4096)
+    rounds = running.withColumn("_round", F.floor((F.col("_upto") - F.col("_n")) / F.lit(round_changes)))
+    bounds = (rounds.groupBy("_round").agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"))
+              .orderBy("_round").collect())
+    return [(r.lo, r.hi) for r in bounds]
 
 
 def replay_batches(spark: SparkSession, items: DataFrame, changes: DataFrame, ledger: DataFrame,
@@ -44,33 +47,29 @@ def replay_batches(spark: SparkSession, items: DataFrame, changes: DataFrame, le
                    max_rounds: int | None = None) -> DataFrame:
     """Apply the ledger's line batches to ``items`` in batch order; returns the final lines."""
     entries = ledger.filter(F.col("feed") == FEED).select("change_id", "batch_id")
-    # Batch sizes: one small row per batch, used to plan the rounds.
-    sizes = [(r.batch_id, r.n) for r in
-             entries.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_id").collect()]
     progress = _read_or_none(spark, f"{out}/progress")
-    done = -1
+    done = None
     state_path = None
     if progress is not None:
         last = progress.orderBy(F.col("batch_id").desc()).first()
         if last is not None:
             done, state_path = last.batch_id, last.state
-    pending = [(b, n) for b, n in sizes if b > done]
+    pending = entries if done is None else entries.filter(F.col("batch_id") > done)
     keys = (changes.join(entries, "change_id", "left_semi")
             .select(LN.image_key_column().alias(LN.KEY)).distinct())
     if state_path is None:
         state = items.join(keys, LN.KEY, "left_semi")
     else:
         state = spark.read.parquet(state_path)
-    for i, batch_ids in enumerate(_rounds(pending, round_changes)):
+    for i, (lo, hi) in enumerate(round_bounds(pending, round_changes)):
         if max_rounds is not None and i >= max_rounds:
             break
-        ids = spark.createDataFrame([(b,) for b in batch_ids], "batch_id long")
-        round_changes_df = changes.join(
-            entries.join(ids, "batch_id", "left_semi").select("change_id"), "change_id", "left_semi")
-        new_state, _ = LN.apply_line_changes(state, round_changes_df)
-        path = f"{out}/state/upto={batch_ids[-1]}-{uuid.uuid4().hex[:8]}"
+        in_round = pending.filter(F.col("batch_id").between(lo, hi))
+        round_df = changes.join(in_round.select("change_id"), "change_id", "left_semi")
+        new_state, _ = LN.apply_line_changes(state, round_df)
+        path = f"{out}/state/upto={hi}-{uuid.uuid4().hex[:8]}"
         new_state.write.parquet(path)
-        (spark.createDataFrame([(b, path) for b in batch_ids], "batch_id long, state string")
+        (in_round.select("batch_id").distinct().withColumn("state", F.lit(path))
          .write.mode("append").parquet(f"{out}/progress"))
         state = spark.read.parquet(path)
     return items.join(keys, LN.KEY, "left_anti").unionByName(state)
