@@ -133,8 +133,10 @@ def cascade_impact(customers: DataFrame, orders: DataFrame, items: DataFrame,
 def referencing_counts(keys: DataFrame, key: str, child: DataFrame, fk: str, out: str) -> DataFrame:
     """``keys`` with ``out`` = child rows whose ``fk`` equals ``key`` (repeats counted)."""
     wanted = _keys(keys, key, fk)
-    counts = (child.select(fk).join(wanted, fk, "left_semi")
-              .groupBy(fk).agg(F.count(F.lit(1)).alias(out)))
+    # Count first: map-side partial counts collapse a hot key before the join.
+    counts = (child.select(fk).filter(F.col(fk).isNotNull())
+              .groupBy(fk).agg(F.count(F.lit(1)).alias(out))
+              .join(wanted, fk, "left_semi"))
     return (keys.join(counts.withColumnRenamed(fk, key), key, "left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("bigint")))
 

@@ -23,15 +23,26 @@ def _chunk(order: str, width: int) -> Column:
 
 
 def running_sum(df: DataFrame, key: str, order: str, value: Column, out: str,
-                width: int = CHUNK_WIDTH) -> DataFrame:
+                width: int = CHUNK_WIDTH, base: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same ``key`` up to
-    and including this row in ``order`` (unique within a key), as bigint."""
+    and including this row in ``order`` (unique within a key), as bigint.
+
+    With ``base`` (``key, _base``, one row per key) the sum starts from
+    ``_base`` and rows whose key has no base row are dropped.  The base is
+    joined to the per-chunk summary, never to the rows, so the rows are only
+    ever partitioned by (key, chunk).
+    """
     v = value.cast("bigint")
     tagged = df.withColumn("_chunk", _chunk(order, width)).withColumn("_v", v)
     per_chunk = (tagged.groupBy(key, "_chunk").agg(F.sum("_v").alias("_chunk_sum")))
+    start = F.lit(0).cast("bigint")
+    if base is not None:
+        per_chunk = per_chunk.join(base, key)
+        start = F.col("_base")
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(key, "_chunk",
-                               F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_offset"))
+                               (start + F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)))
+                               .alias("_offset"))
     upto = (Window.partitionBy(key, "_chunk").orderBy(order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (tagged.join(offsets, [key, "_chunk"])

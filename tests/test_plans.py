@@ -71,3 +71,44 @@ def test_bucketed_tables_reconcile_without_shuffle(spark, small, tmp_path):
         assert result.count() == orders.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "64",
+}
+
+
+def test_hot_product_partition_is_split(spark, small, tmp_path):
+    """The best-selling product's lines are split across tasks in the product joins.
+
+    Skew splitting cuts a partition along map outputs, so the lines are
+    stored as several files first; thresholds are lowered to this data size.
+    """
+    from rowkeeper.operators.constraints import fk_orphans
+    from rowkeeper.operators.stock import stock_available
+    from rowkeeper.sources.extracts import read_table
+    lines_path = str(tmp_path / "order_items")
+    read_table(spark, small, "order_items").repartition(8).write.parquet(lines_path)
+    lines = spark.read.parquet(lines_path)
+    products = read_table(spark, small, "products")
+    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        for df in (stock_available(lines.select("order_item_id", "product_id", "quantity"), products),
+                   fk_orphans(lines, products, "items_product", "product_id", "product_id",
+                              "order_item_id")):
+            df.collect()
+            assert "SortMergeJoin(skew=true)" in plan_text(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
