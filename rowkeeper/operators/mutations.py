@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.time import ts_literal
+from rowkeeper.operators.keys import key_set
 
 
 def differs(a: Column, b: Column) -> Column:
@@ -88,7 +89,7 @@ def touch_on_change(updates: DataFrame, key: str, columns: list[str], now: str)
 
 
 def _keys(df: DataFrame, column: str, as_name: str) -> DataFrame:
-    return df.select(F.col(column).alias(as_name)).filter(F.col(as_name).isNotNull()).distinct()
+    return key_set(df, column, as_name)
 
 
 def cascade_delete_orders(orders: DataFrame, items: DataFrame, order_ids: DataFrame

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.money import does_not_fit
 from rowkeeper.functions.text import length_in
 from rowkeeper.operators.constraints import MONEY_RULES
+from rowkeeper.operators.keys import grouped_by_key, key_set
 from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 
 RULES = ("not_null", "length", "range", "duplicate_key", "duplicate_email", "orphan")
@@ -34,12 +35,12 @@ def _any(preds: list[Column]) -> Column:
 
 
 def _repeated_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
-    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return (grouped_by_key(df.filter(F.col(key).isNotNull()), key, F.count(F.lit(1)).alias("_n"))
             .filter("_n > 1").select(key, F.lit(True).alias(flag)))
 
 
 def _parent_marker(parent: DataFrame, parent_col: str, child_col: str, flag: str) -> DataFrame:
-    return parent.select(F.col(parent_col).alias(child_col)).distinct().withColumn(flag, F.lit(True))
+    return key_set(parent, parent_col, child_col).withColumn(flag, F.lit(True))
 
 
 def row_checks(spec: TableSpec, unit: str = "chars") -> list[tuple[str, Column]]:
@@ -66,8 +67,8 @@ def flag_rules(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) ->
     checks = row_checks(spec)
     checks.append(("duplicate_key", F.col("_dup").isNotNull()))
     if spec is CUSTOMERS:
-        shared = (df.filter(F.col("email").isNotNull())
-                  .groupBy("email").agg(F.count_distinct("customer_id").alias("_ids"))
+        shared = (grouped_by_key(df.filter(F.col("email").isNotNull()), "email",
+                                 F.count_distinct("customer_id").alias("_ids"))
                   .filter("_ids > 1").select("email", F.lit(True).alias("_shared")))
         flagged = flagged.join(shared, "email", "left")
         checks.append(("duplicate_email", F.col("_shared").isNotNull()))

@@ -81,6 +81,7 @@ SKEW_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
