@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.money import does_not_fit
 from rowkeeper.functions.text import char_length, utf16_length
+from rowkeeper.operators.keys import grouped_by_key
 from rowkeeper.spec import TableSpec
 
 #: Declared money types: (precision, scale) for each checked column.
@@ -78,8 +79,7 @@ def pk_duplicates(df: DataFrame, key: str, table: str) -> DataFrame:
     repeats, more means conflicting versions.  Repeated keys are found from
     the key column alone; only their rows are then compared in full.
     """
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-                .filter("row_count > 1"))
+    repeated = grouped_by_key(df, key, F.count(F.lit(1)).alias("row_count")).filter("row_count > 1")
     versions = (df.join(repeated.select(key), key, "left_semi")
                 .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
                 .groupBy(key).agg(F.count(F.lit(1)).alias("versions")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowkeeper.operators.keys import key_set
 from rowkeeper.operators.numbering import position_in_order
 
 
@@ -23,7 +24,7 @@ def customers_by_email(customers: DataFrame, keys: DataFrame) -> DataFrame:
 
 def customers_by_last_name(customers: DataFrame, names: DataFrame) -> DataFrame:
     """``last_name, customer_id`` of stored customers sharing a name in ``names``."""
-    wanted = names.select("last_name").filter(F.col("last_name").isNotNull()).distinct()
+    wanted = key_set(names, "last_name")
     return (customers.select("last_name", "customer_id")
             .join(wanted, "last_name", "left_semi").distinct())
 
@@ -31,7 +32,7 @@ def customers_by_last_name(customers: DataFrame, names: DataFrame) -> DataFrame:
 def orders_by_customer_status(orders: DataFrame, customers: DataFrame, status: str | None) -> DataFrame:
     """``customer_id, order_id, order_date`` of the given customers' orders, in one status if given."""
     picked = orders if status is None else orders.filter(F.col("status") == F.lit(status))
-    ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    ids = key_set(customers, "customer_id")
     return picked.join(ids, "customer_id", "left_semi").select("customer_id", "order_id", "order_date")
 
 
@@ -51,7 +52,8 @@ def orders_by_date(orders: DataFrame, start: str, end: str, k: int) -> DataFrame
 
 def items_by_order_product(items: DataFrame, pairs: DataFrame) -> DataFrame:
     """``order_id, product_id, order_item_id`` of lines matching a pair in ``pairs``."""
-    wanted = pairs.select("order_id", "product_id").dropna().distinct()
+    wanted = (pairs.select("order_id", "product_id").dropna()
+              .withColumn("_key_hash", F.hash("order_id", "product_id")).distinct().drop("_key_hash"))
     return (items.select("order_id", "product_id", "order_item_id")
             .join(wanted, ["order_id", "product_id"], "left_semi").distinct())
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.money import WIDE, exact_sum, line_amount, narrow
 from rowkeeper.functions.time import ts_literal
+from rowkeeper.operators.keys import key_set
 
 def zero():
     return F.lit(0).cast(WIDE)
@@ -42,7 +43,7 @@ def order_totals(order_ids: DataFrame, items: DataFrame, few: bool = False) -> D
     only their lines reach the aggregation.  Otherwise the lines are
     aggregated first, so that map-side partial sums shrink the shuffle.
     """
-    ids = order_ids.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
+    ids = key_set(order_ids, "order_id")
     wanted = items.join(ids, "order_id", "left_semi") if few else items
     return (ids.join(line_totals(wanted), "order_id", "left")
             .select("order_id",
@@ -105,8 +106,7 @@ def recompute_touched(lines: DataFrame, touched: DataFrame, orders: DataFrame,
     ``order_id, total_amount`` (decimal(12,2), NULL if it does not fit),
     ``updated_at``.
     """
-    ids = (touched.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-           .join(orders.select("order_id"), "order_id", "left_semi"))
+    ids = key_set(touched, "order_id").join(orders.select("order_id"), "order_id", "left_semi")
     return (order_totals(ids, lines, few=True)
             .select("order_id", F.col("total").alias("total_amount"),
                     ts_literal(now).alias("updated_at")))
