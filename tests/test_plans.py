@@ -113,3 +113,32 @@ def test_hot_product_partition_is_split(spark, small, tmp_path):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_customer_partition_is_split(spark, small, tmp_path):
+    """The marketplace customer's orders are split across tasks in validation and cascade joins."""
+    from rowkeeper.operators.mutations import cascade_impact
+    from rowkeeper.operators.validation import validate_tables
+    from rowkeeper.sources.extracts import read_table
+    frames = {}
+    for name in ("customers", "products", "order_headers", "order_items"):
+        path = str(tmp_path / name)
+        read_table(spark, small, name).repartition(8).write.parquet(path)
+        frames[name] = spark.read.parquet(path)
+    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        flagged = validate_tables(frames["customers"], frames["products"], frames["order_headers"],
+                                  frames["order_items"])["order_headers"]
+        impact = cascade_impact(frames["customers"], frames["order_headers"], frames["order_items"],
+                                frames["customers"].select("customer_id"))
+        for df in (flagged, impact):
+            df.collect()
+            assert "SortMergeJoin(skew=true)" in plan_text(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
