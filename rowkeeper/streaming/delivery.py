@@ -34,9 +34,12 @@ def stream_apply_once(spark: SparkSession, ledger: DataFrame, source: str, out:
     delivered = (feed_stream(spark, source, feed, files_per_trigger)
                  .dropDuplicates(["change_id"])
                  .join(applied, "change_id", "left_anti"))
-    run_to_end(delivered.writeStream.format("parquet").outputMode("append")
-               .option("path", f"{out}/delivered")
-               .option("checkpointLocation", f"{out}/checkpoint"))
+    try:
+        run_to_end(delivered.writeStream.format("parquet").outputMode("append")
+                   .option("path", f"{out}/delivered")
+                   .option("checkpointLocation", f"{out}/checkpoint"))
+    finally:
+        applied.unpersist()
     return spark.read.parquet(f"{out}/delivered")
 
 
@@ -112,9 +115,13 @@ def stream_validated_ingest(spark: SparkSession, items: DataFrame, orders: DataF
     events = checked.groupBy("order_item_id").applyInPandasWithState(
         winner_tracker(), EVENT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
 
-    run_to_end(events.writeStream.format("parquet").outputMode("append").partitionBy("kind")
-               .option("path", f"{out}/events")
-               .option("checkpointLocation", f"{out}/checkpoint"))
+    try:
+        run_to_end(events.writeStream.format("parquet").outputMode("append").partitionBy("kind")
+                   .option("path", f"{out}/events")
+                   .option("checkpointLocation", f"{out}/checkpoint"))
+    finally:
+        for cached in (order_keys, product_keys, item_keys):
+            cached.unpersist()
     events_out = read_or_none(spark, f"{out}/events")
     if events_out is None:
         return spark.createDataFrame([], "change_id bigint, order_item_id bigint, accepted boolean, "
