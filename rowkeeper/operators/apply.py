@@ -172,7 +172,6 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
 
     # Products: row rules; deletes are decided after the lines.
     _, p_fin = _net(products, clean["product_changes"], PRODUCTS, now)
-    p_fin = cut(p_fin)
 
     # Lines: row rules, cascade from removed orders, restrict product deletes, then orphans.
     i_eff, i_fin = _net(items, clean["item_changes"], ORDER_ITEMS, now)
