@@ -16,13 +16,17 @@ from pyspark.sql import SparkSession
 #: Settings the jobs are written for: AQE re-plans joins and shuffle reads
 #: at run time (broadcast only when the measured side is small, split
 #: skewed partitions -- even where that costs an extra shuffle, since a hot
-#: key in one task costs more), and timestamps are read without a zone.
+#: key in one task costs more), stream state lives in RocksDB (the
+#: de-duplication state holds every change id), and timestamps are read
+#: without a zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
