@@ -53,3 +53,12 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of identical texts and the copy that stays."""
     return duplicate_groups(read(spark, root, "documents"))
+
+
+#: The same result by one window over all digests.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER w AS keep_id, count(*) OVER w AS group_size,
+       doc_id = max(doc_id) OVER w AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW w AS (PARTITION BY coalesce(text, ''))
+"""
