@@ -12,9 +12,10 @@ each of 64 ranges.
    pairs stop there.
 4. The full shingle sets of the remaining pairs decide.
 
-Each document of a list is first tried with only one partner.  Lists are read
-again for likely pairs that are not yet in the same component, so that a group
-of n near copies costs about n comparisons and not n * n.
+Each document of a list is first tried with only one partner, so that a group
+of n near copies costs about n comparisons and not n * n.  Lists are then read
+again for likely pairs that are not in the same component yet.  Documents that
+such pairs connect are compared in bounded blocks; only links leave a block.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ ERRORS = 6
 #: Rows of a long list that are compared at a time.
 BLOCK = 1024
 
+#: Ranges of the first sketch, and of the finer one that pairs between groups must pass too.
+COARSE, FINE = 64, 512
+
 SKETCH = ["s0", "s1", "s2", "s3"]
 
 
@@ -68,13 +72,13 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.append(0, np.cumsum(new))[bounds], hashes[new]
 
 
-def _sketches(text: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
-    """Four 64-bit words for each text: 64 fingerprints of 4 bits, 0 where a range is empty."""
-    place = text * 64 + (hashes >> np.uint64(58)).astype(np.int64)
+def _sketches(text: np.ndarray, hashes: np.ndarray, n_texts: int, ranges: int) -> np.ndarray:
+    """A row of 64-bit words for each text: a fingerprint of 4 bits for each range, 0 where it is empty."""
+    place = text * ranges + (hashes >> np.uint64(65 - ranges.bit_length())).astype(np.int64)
     least = np.flatnonzero(np.append(True, place[1:] != place[:-1])[:len(place)])
-    prints = np.zeros(n_texts * 64, np.uint8)
+    prints = np.zeros(n_texts * ranges, np.uint8)
     prints[place[least]] = 1 + (hashes[least] >> np.uint64(20)) % np.uint64(15)
-    prints = prints.reshape(n_texts, 64)
+    prints = prints.reshape(n_texts, ranges)
     return (prints[:, 0::2] | prints[:, 1::2] << 4).copy().view("<u8")
 
 
@@ -118,7 +122,7 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
                 sizes = np.diff(bounds)
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 sums = [np.append(np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(salt)))) for salt in (1, 2)]
-                sketch = _sketches(text, hashes, len(sizes))
+                sketch = _sketches(text, hashes, len(sizes), COARSE)
                 owner, keys = _keys(text, hashes, sizes)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()),
@@ -141,17 +145,23 @@ def _any_bit(x: np.ndarray) -> np.ndarray:
 
 
 def _likely(sketch: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Whether rows ``i`` and ``j`` can be linked, judging by set sizes and the union of their sketches."""
+    """Whether rows ``i`` and ``j`` can be linked, judging by set sizes and the union of their sketches.
+
+    The ranges filled by either sketch are a sample of the union of both sets,
+    drawn without replacement; for small sets it is nearly all of it.
+    """
     fits = 100 * np.minimum(sizes[i], sizes[j]) >= PERCENT * np.maximum(sizes[i], sizes[j])
     i, j = i[fits], j[fits]
     filled, equal = np.zeros(len(i), np.int64), np.zeros(len(i), np.int64)
-    for k in range(4):
+    for k in range(sketch.shape[1]):
         a, b = sketch[i, k], sketch[j, k]
         either = _any_bit(a | b)
         filled += np.bitwise_count(either)
         equal += np.bitwise_count(either & ~_any_bit(a ^ b))
     share = PERCENT / 100
-    fits[fits] = equal >= share * filled - ERRORS * np.sqrt(share * (1 - share) * filled)
+    union = (sizes[i] + sizes[j]) / (1 + share)
+    unseen = np.clip(1 - filled / np.maximum(union, 1), 0.05, 1)
+    fits[fits] = equal >= share * filled - ERRORS * np.sqrt(share * (1 - share) * filled * unseen)
     return fits
 
 
@@ -212,14 +222,75 @@ def _first_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "partner"])
 
 
+def _merge(parent: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Bring the trees of rows ``i`` and ``j`` together; every row points to its root before and after."""
+    while True:
+        a, b = parent[i], parent[j]
+        apart = a != b
+        if not apart.any():
+            return
+        np.minimum.at(parent, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (parent[parent] != parent).any():
+            parent[:] = parent[parent]
+
+
 def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of different components that were not tried yet."""
+    """Connect rows whose link is still open: of different components, not tried yet, likely by the finer sketch too."""
     for batch in _whole_lists(batches):
+        fine = np.frombuffer(b"".join(batch.column("fine").to_pylist()), "<u8").reshape(len(batch), -1)
+        sizes = batch.column("n_shingles").to_numpy()
         ids, component = batch.column("id").to_numpy(), batch.column("component").to_numpy()
         partner = batch.column("partner").fill_null(-1).to_numpy()
+        parent = np.arange(len(batch))
         for i, j in _likely_pairs(batch):
-            is_open = (component[i] != component[j]) & (partner[j] != ids[i])
-            yield pa.RecordBatch.from_arrays([pa.array(ids[j[is_open]]), pa.array(ids[i[is_open]])], ["a", "b"])
+            is_open = np.flatnonzero((component[i] != component[j]) & (partner[j] != ids[i]))
+            is_open = is_open[_likely(fine, sizes, i[is_open], j[is_open])]
+            _merge(parent, i[is_open], j[is_open])
+        moved = np.flatnonzero(parent != np.arange(len(batch)))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[parent[moved]])], ["a", "b"])
+
+
+def _links_in_block(table: pa.Table) -> pa.Table:
+    """One link from each document of a block to each other component that it is similar enough to."""
+    table = table.combine_chunks()
+    sets = table.column("shingles").combine_chunks()
+    sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    ids, component, block = (table.column(c).to_numpy() for c in ("id", "component", "block"))
+    symbols = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    heads = np.cumsum(sizes) - sizes
+    present = np.zeros(len(symbols) and int(symbols.max()) + 1, np.int64)
+    crossing = len(np.unique(block)) > 1
+    found: list[tuple[int, int]] = []
+    for i in range(len(ids)):
+        own = symbols[heads[i]:heads[i] + sizes[i]]
+        present[own] = 1
+        shared = np.add.reduceat(present[symbols], heads)
+        present[own] = 0
+        near = np.flatnonzero((100 * shared >= PERCENT * (sizes + sizes[i] - shared)) & (component != component[i])
+                              & (~crossing | (block != block[i])))
+        found += [(ids[i], ids[near[k]]) for k in np.unique(component[near], return_index=True)[1]]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a.copy(), "b": b.copy()})
+
+
+def _remaining_links(groups: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+    """Exact links between the ``component``s of ``found`` within each group (``id, component``) of open links.
+
+    Every two documents of a group meet in a task: those of a large group are
+    dealt to blocks, and each two blocks are compared on their own.
+    """
+    blocks = (groups.groupBy(F.col("component").alias("part")).agg(F.count(F.lit(1)).alias("n"))
+              .select("part", F.ceil(F.col("n") / BLOCK).cast("int").alias("n_blocks")))
+    rows = (groups.withColumnRenamed("component", "part").join(blocks, "part")
+            .withColumn("block", F.pmod(F.hash("id"), "n_blocks"))
+            .join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            # Every two blocks share a task, and each block has one of its own for the pairs within it.
+            .select("part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "id", "component", "block"))
+    return (rows.join(sets.select("id", "shingles"), "id")
+            .groupBy("part", "low", "high").applyInArrow(_links_in_block, "a bigint, b bigint"))
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -228,9 +299,12 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
             for part in slices(batch, "text"):
                 bounds, hashes = shingle_sets(part.column("text"), width)
                 sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), sets], ["id", "shingles"])
+                fine = _sketches(np.repeat(np.arange(len(part)), np.diff(bounds)), hashes, len(part), FINE)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").cast(pa.int64()), sets, pa.array([row.tobytes() for row in fine], pa.binary())],
+                    ["id", "shingles", "fine"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id bigint, shingles array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(run, "id bigint, shingles array<bigint>, fine binary")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -264,9 +338,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5) -> DataFrame:
     tried = listed.filter("partner IS NOT NULL").select(F.col("id").alias("a"), F.col("partner").alias("b"))
     links = cut(_confirmed(tried, sets))
     found = components(links)
-    labelled = listed.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rest = (labelled.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_open_pairs, "a bigint, b bigint"))
-    found = components(links.union(_confirmed(rest, sets)))
+    labelled = cut(listed.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    mixed = (labelled.groupBy("key", F.hash("key").alias("_h")).agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .filter("x < y").select("key"))
+    rest = (labelled.join(mixed, "key", "left_semi").join(sets.select("id", "fine"), "id").repartition("key").sortWithinPartitions("key", "id").mapInArrow(_open_pairs, "a bigint, b bigint"))
+    found = components(links.union(_remaining_links(components(rest), found, sets)))
     named = (classes.select(*same_set, "id").join(found, "id", "left")
              .select(*same_set, F.coalesce("component", "id").alias("component")))
     return (described.select("id", *same_set).join(named, same_set, "left")
