@@ -12,14 +12,25 @@ def _attach_to_least(links: DataFrame, smaller_only: bool) -> DataFrame:
     """Link the neighbours of each node to the least of them all.
 
     Either only a node's smaller neighbours and itself, or only its larger ones.
+    The odd or even column in the grouping lets the join split a hot node.
     """
     if smaller_only:
-        least = links.groupBy("a", F.hash("a").alias("_h")).agg(F.min("b").alias("least")).drop("_h")
+        least = links.groupBy("a", F.pmod("a", F.lit(2)).alias("_h")).agg(F.min("b").alias("least")).drop("_h")
         moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         return moved.union(least.select("a", "least")).filter("a > b").distinct()
     both = links.union(links.select("b", "a"))
-    least = (both.groupBy("a", F.hash("a").alias("_h")).agg(F.least(F.min("b"), F.col("a")).alias("least")).drop("_h"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    least = (both.groupBy("a", F.pmod("a", F.lit(2)).alias("_h"))
+             .agg(F.least(F.min("b"), F.col("a")).alias("least")).drop("_h"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def least_neighbours(links: DataFrame) -> DataFrame:
+    """``id, component``: for each linked node the least of itself and its neighbours.
+
+    Nodes with the same value are connected; connected ones may differ.
+    """
+    both = links.select("a", "b").union(links.select("b", "a"))
+    return both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("a")).alias("component"))
 
 
 def components(links: DataFrame) -> DataFrame:

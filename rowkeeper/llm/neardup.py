@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.llm.common import read
-from rowkeeper.llm.components import components
+from rowkeeper.llm.components import components, least_neighbours
 from rowkeeper.llm.text import mix, slices, span_hashes, words
 from rowkeeper.session import cut
 
@@ -326,7 +326,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5) -> DataFrame:
     described = cut(describe(docs, width))
     same_set = ["set_a", "set_b", "n_shingles"]
     # Grouped on one column more than the join below uses, so that the join can split a hot set.
-    classes = cut(described.filter("n_shingles > 0 AND id IS NOT NULL").groupBy(*same_set, F.hash("set_a").alias("_h"))
+    classes = cut(described.filter("n_shingles > 0 AND id IS NOT NULL").groupBy(*same_set, F.pmod("set_a", F.lit(2)).alias("_h"))
                   .agg(F.min_by(F.struct("id", "keys", *SKETCH), "id").alias("least"))
                   .select(*same_set, "least.*"))
     members = classes.select(F.explode("keys").alias("key"), "id", "n_shingles", *SKETCH)
@@ -337,9 +337,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5) -> DataFrame:
     sets = cut(_sets(docs.join(involved, "doc_id", "left_semi"), width))
     tried = listed.filter("partner IS NOT NULL").select(F.col("id").alias("a"), F.col("partner").alias("b"))
     links = cut(_confirmed(tried, sets))
-    found = components(links)
+    found = least_neighbours(links)
     labelled = cut(listed.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    mixed = (labelled.groupBy("key", F.hash("key").alias("_h")).agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    mixed = (labelled.groupBy("key", F.pmod("key", F.lit(2)).alias("_h")).agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .filter("x < y").select("key"))
     rest = (labelled.join(mixed, "key", "left_semi").join(sets.select("id", "fine"), "id").repartition("key").sortWithinPartitions("key", "id").mapInArrow(_open_pairs, "a bigint, b bigint"))
     found = components(links.union(_remaining_links(components(rest), found, sets)))
