@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from rowkeeper.llm.common import read
 from rowkeeper.llm.fmindex import FMIndex, repeated_since
-from rowkeeper.llm.text import slices, span_hashes, words
+from rowkeeper.llm.text import slices, span_hashes, utf8, words
 from rowkeeper.session import cut
 
 #: Words of a window.
 WINDOW = 35
 #: Words of the groups that windows are bundled by.
-GROUP = 8
+GROUP = 5
+#: Bytes of a word's hash that tell words apart in a shard.  Two windows that differ in one word
+#: only are taken for equal with a probability of 2**-40.
+WORD_BYTES = 5
 #: Words that one index holds; more only if a single key has more.
 SHARD_WORDS = 1 << 20
 
@@ -80,12 +83,13 @@ def _texts(examples: DataFrame) -> DataFrame:
                 start = found.bounds[np.repeat(np.arange(len(part)), listed.value_lengths().to_numpy())] + first
                 heads = np.append(0, np.cumsum(size))
                 at = np.repeat(start - heads[:-1], size) + np.arange(heads[-1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(digest), pa.array(n),
-                     pa.ListArray.from_arrays(pa.array(heads, pa.int32()), pa.array(found.hashes[at].view(np.int64)))],
-                    ["key", "digest", "copies", "words"])
+                packed = np.ascontiguousarray(found.hashes[at].view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
+                texts = pa.Array.from_buffers(pa.binary(), len(size), [
+                    None, pa.py_buffer((heads * WORD_BYTES).astype(np.int32)), pa.py_buffer(packed)])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(digest), pa.array(n), texts],
+                                                 ["key", "digest", "copies", "words"])
 
-    return examples.mapInArrow(run, "key bigint, digest bigint, copies bigint, words array<bigint>")
+    return examples.mapInArrow(run, "key bigint, digest bigint, copies bigint, words binary")
 
 
 def repeated_windows(texts: np.ndarray, heads: np.ndarray, copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,10 +143,11 @@ def repeated_windows(texts: np.ndarray, heads: np.ndarray, copies: np.ndarray, w
 def _search(window: int):
     def judge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches).combine_chunks()
-        listed = table.column("words").combine_chunks()
-        listed = listed.chunk(0) if isinstance(listed, pa.ChunkedArray) else listed
-        heads = np.append(0, np.cumsum(listed.value_lengths().to_numpy())).astype(np.int64)
-        segment, at = repeated_windows(listed.flatten().to_numpy(), heads, table.column("copies").to_numpy(), window)
+        data, offsets = utf8(table.column("words"))
+        texts = np.zeros((int(offsets[-1] - offsets[0]) // WORD_BYTES, 8), np.uint8)
+        texts[:, :WORD_BYTES] = data[offsets[0]:offsets[-1]].reshape(-1, WORD_BYTES)
+        segment, at = repeated_windows(texts.view(np.int64).ravel(), (offsets - offsets[0]) // WORD_BYTES,
+                                       table.column("copies").to_numpy(), window)
         run = np.flatnonzero(np.append(True, (np.diff(segment) != 0) | (np.diff(at) != 1))[:len(at)])
         last = np.append(run[1:], len(at))[:len(run)] - 1
         digest = table.column("digest").to_numpy()[segment[run]]
@@ -159,7 +164,8 @@ def _search(window: int):
                     yield judge(held)
                     held, n_words = [], 0
                 part = batch.slice(first, last - first)
-                n_words += len(part.column("words").flatten())
+                offsets = utf8(part.column("words"))[1]
+                n_words += int(offsets[-1] - offsets[0]) // WORD_BYTES
                 held.append(part)
                 first = last
         if held:
@@ -209,13 +215,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     segments = _describe(keyed.filter("text IS NOT NULL").select("row", "text"), window)
-    repeated = (segments.groupBy("key", F.hash("key").alias("_h")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = (segments.groupBy("key", F.pmod("key", F.lit(2)).alias("_h")).agg(F.count(F.lit(1)).alias("n"))
                 .filter("n > 1").select("key"))
     found = cut(segments.join(repeated, "key"))
     examples = (found.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("copies"),
                                                    F.min(F.struct("row", "first", "size")).alias("at"))
                 .groupBy("at.row").agg(F.collect_list(F.struct("key", "digest", "at.first", "at.size", "copies")).alias("segments")))
-    shards = (_texts(keyed.dropDuplicates(["row"]).select("row", "text").join(examples, "row").select("text", "segments"))
+    listed = keyed.select("row", "text").join(examples, "row").dropDuplicates(["row"])
+    shards = (_texts(listed.select("text", "segments"))
               .repartition("key").sortWithinPartitions("key"))
     spans = shards.mapInArrow(_search(window), "digest bigint, begin int, end int")
     per_row = (found.join(spans, "digest")
