@@ -109,7 +109,7 @@ def words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
                  starts, ends, data)
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 4 * BLOCK):
+def slices(batch: pa.RecordBatch, column: str, size: int = 2 * BLOCK):
     """Cut a batch into row ranges whose text is about ``size`` bytes, at least one row each."""
     offsets = utf8(batch.column(column))[1]
     first = 0
