@@ -2,10 +2,10 @@
 
 ``try_parse_json`` rejects malformed text (single quotes, truncation, bad
 numbers, control characters) but, like most streaming parsers, stops after
-the first value.  Wrapping the text in ``[...]`` and requiring an array of
-exactly one element rejects trailing text as well.  One deliberate
-difference from RFC 8259: an object with a repeated member name is treated
-as invalid, because the parser refuses it.
+the first value.  The text must therefore also be the only element of an array
+and the value of an object's member; trailing text breaks one or the other.
+Objects with a repeated member name are valid where the session sets
+``spark.sql.variant.allowDuplicateKeys``, as the recommended settings do.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ def is_valid_json(c: str | Column) -> Column:
     text = col_of(c)
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     whole = F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.try_parse_json(text).isNotNull() & whole)
+        F.try_parse_json(text).isNotNull() & member.isNotNull() & whole)
 
 
 def member_of_type(c: str | Column, name: str, json_type: str, spark_type: str) -> Column:

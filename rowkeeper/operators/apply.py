@@ -114,6 +114,27 @@ def _accepted(finals: DataFrame) -> DataFrame:
     return finals.filter(F.size("reasons") == 0)
 
 
+def _without_email_clashes(customers: DataFrame, finals: DataFrame) -> DataFrame:
+    """Reject customers whose email is taken: by a stored row, or by an earlier change of the batch.
+
+    Only accepted changes claim an email.  A rejected one leaves the stored row
+    and its email in place, which can clash in turn; so this repeats until
+    nothing more is rejected.
+    """
+    while True:
+        finals = cut(finals)
+        accepted = _accepted(finals)
+        unchanged = customers.join(accepted.select(F.col("_k").alias("customer_id")), "customer_id", "left_anti")
+        live = accepted.filter(F.col("_present") & F.col("email").isNotNull()).select("_k", "email", "_last_change")
+        taken = live.join(unchanged.select("email").distinct(), "email", "left_semi").select("_k")
+        first = live.groupBy("email").agg(F.min("_last_change").alias("_first"))
+        later = live.join(first, "email").filter(F.col("_last_change") > F.col("_first")).select("_k")
+        clashes = cut(taken.union(later))
+        if clashes.isEmpty():
+            return finals
+        finals = _add_reason(finals, clashes, "duplicate_email")
+
+
 def _rejected(table: str, finals: DataFrame) -> DataFrame:
     return finals.filter(F.size("reasons") > 0).select(
         F.lit(table).alias("table"), F.col("_k").alias("key"), F.col("_last_change").alias("change_id"),
@@ -143,18 +164,14 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
 
     c_feed = number_keyless_inserts(customers, clean["customer_changes"], "customer_id")
     o_feed = number_keyless_inserts(orders, clean["order_changes"], "order_id")
+    p_feed = number_keyless_inserts(products, clean["product_changes"], "product_id")
+    i_feed = number_keyless_inserts(items, clean["item_changes"], "order_item_id")
     c_feed, c_refused = split_rekeys(c_feed, "customer_id", orders, "customer_id")
     o_feed, o_refused = split_rekeys(o_feed, "order_id", items, "order_id")
 
     # Customers: row rules, then emails (the stored row wins, then the lowest change_id).
     _, c_fin = _net(customers, c_feed, CUSTOMERS, now)
-    unchanged = customers.join(c_fin.select(F.col("_k").alias("customer_id")), "customer_id", "left_anti")
-    live = c_fin.filter(F.col("_present") & F.col("email").isNotNull())
-    clash_stored = live.join(unchanged.select("email").distinct(), "email", "left_semi")
-    first = live.groupBy("email").agg(F.min("_last_change").alias("_first"))
-    clash_batch = live.join(first, "email").filter(F.col("_last_change") > F.col("_first"))
-    c_fin = cut(_add_reason(c_fin, clash_stored.unionByName(clash_batch, allowMissingColumns=True),
-                            "duplicate_email"))
+    c_fin = _without_email_clashes(customers, c_fin)
     c_ok = _accepted(c_fin)
     customers_new = rows_after(customers, c_ok, "customer_id", CUSTOMERS.column_names)
     deleted_customers = c_ok.filter(F.col("_init") & ~F.col("_present")).select(F.col("_k").alias("customer_id"))
@@ -171,10 +188,10 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
                          .unionByName(cascaded_orders).distinct())
 
     # Products: row rules; deletes are decided after the lines.
-    _, p_fin = _net(products, clean["product_changes"], PRODUCTS, now)
+    _, p_fin = _net(products, p_feed, PRODUCTS, now)
 
     # Lines: row rules, cascade from removed orders, restrict product deletes, then orphans.
-    i_eff, i_fin = _net(items, clean["item_changes"], ORDER_ITEMS, now)
+    i_eff, i_fin = _net(items, i_feed, ORDER_ITEMS, now)
     i_ok = _accepted(i_fin)
     surviving = rows_after(items, i_ok, "order_item_id", ORDER_ITEMS.column_names) \
         .join(removed_orders, "order_id", "left_anti")

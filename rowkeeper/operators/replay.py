@@ -43,9 +43,12 @@ def round_bounds(entries: DataFrame, round_changes: int) -> list[tuple[int, int]
 
 
 def replay_batches(spark: SparkSession, items: DataFrame, changes: DataFrame, ledger: DataFrame,
-                   out: str, round_changes: int = 1_000_000,
-                   max_rounds: int | None = None) -> DataFrame:
-    """Apply the ledger's line batches to ``items`` in batch order; returns the final lines."""
+                   out: str, round_changes: int = 1_000_000) -> DataFrame:
+    """Apply the ledger's line batches to ``items`` in batch order; returns the final lines.
+
+    A rerun continues after the last finished batch, also if the ledger has
+    grown: lines that no finished batch names are taken from ``items``.
+    """
     entries = ledger.filter(F.col("feed") == FEED).select("change_id", "batch_id")
     progress = _read_or_none(spark, f"{out}/progress")
     done = None
@@ -60,10 +63,12 @@ def replay_batches(spark: SparkSession, items: DataFrame, changes: DataFrame, le
     if state_path is None:
         state = items.join(keys, LN.KEY, "left_semi")
     else:
-        state = spark.read.parquet(state_path)
-    for i, (lo, hi) in enumerate(round_bounds(pending, round_changes)):
-        if max_rounds is not None and i >= max_rounds:
-            break
+        finished = entries.filter(F.col("batch_id") <= done)
+        settled = (changes.join(finished, "change_id", "left_semi")
+                   .select(LN.image_key_column().alias(LN.KEY)).distinct())
+        state = (spark.read.parquet(state_path).join(settled, LN.KEY, "left_semi")
+                 .unionByName(items.join(keys.join(settled, LN.KEY, "left_anti"), LN.KEY, "left_semi")))
+    for lo, hi in round_bounds(pending, round_changes):
         in_round = pending.filter(F.col("batch_id").between(lo, hi))
         round_df = changes.join(in_round.select("change_id"), "change_id", "left_semi")
         new_state, _ = LN.apply_line_changes(state, round_df)

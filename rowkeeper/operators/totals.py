@@ -50,24 +50,25 @@ def order_totals(order_ids: DataFrame, items: DataFrame, few: bool = False) -> D
                     narrow(F.coalesce("computed_total", zero()), 12).alias("total")))
 
 
-def reconcile_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+def reconcile_totals(orders: DataFrame, items: DataFrame, *carried: str) -> DataFrame:
     """Stored total, computed total and their exact difference for each order.
 
     ``order_id, stored_total, computed_total, difference, matches``.  Lines
-    of unknown orders are ignored; nothing is rounded.
+    of unknown orders are ignored; nothing is rounded.  Columns of the orders
+    named in ``carried`` follow.
     """
     computed = F.coalesce(F.col("computed_total"), zero())
-    return (orders.select("order_id", F.col("total_amount").alias("stored_total"))
+    return (orders.select("order_id", F.col("total_amount").alias("stored_total"), *carried)
             .join(line_totals(items), "order_id", "left")
             .select("order_id", "stored_total",
                     computed.alias("computed_total"),
-                    (F.col("stored_total") - computed).cast(WIDE).alias("difference"))
-            .withColumn("matches", F.col("difference") == 0))
+                    (F.col("stored_total") - computed).cast(WIDE).alias("difference"),
+                    ((F.col("stored_total") - computed).cast(WIDE) == 0).alias("matches"), *carried))
 
 
-def drift_by_status(reconciled: DataFrame, orders: DataFrame) -> DataFrame:
+def drift_by_status(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per stored status: orders, drifted orders and the exact sum of differences."""
-    return (reconciled.join(orders.select("order_id", "status"), "order_id")
+    return (reconcile_totals(orders, items, "status")
             .groupBy("status")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count_if(F.col("difference") != 0).alias("drifted"),

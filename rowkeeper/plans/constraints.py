@@ -90,7 +90,7 @@ def fk_orphans(spark: SparkSession, root: str) -> DataFrame:
 def validate_order_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Check the four extracts against every rule; write accepted and quarantined rows.
 
-    Each table is written once, partitioned by ``status`` ('accepted' or
+    Each table is written once, partitioned by ``outcome`` ('accepted' or
     'quarantined'), with the ``reasons`` array; counts are read back from
     the quarantined partitions.
     """
@@ -100,9 +100,9 @@ def validate_order_tables(spark: SparkSession, root: str, out: str | None = None
     counts = []
     for name, df in flagged.items():
         path = f"{out}/{name}"
-        (df.withColumn("status", F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined"))
-         .write.partitionBy("status").parquet(path))
-        quarantined = spark.read.parquet(path).filter(F.col("status") == "quarantined")
+        (df.withColumn("outcome", F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined"))
+         .write.partitionBy("outcome").parquet(path))
+        quarantined = spark.read.parquet(path).filter(F.col("outcome") == "quarantined")
         counts.append(violation_counts(name, quarantined))
     return C.union_all(counts)
 

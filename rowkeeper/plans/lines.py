@@ -132,15 +132,14 @@ def rollback_item_changes(spark: SparkSession, root: str, n: int = 3, now: str =
 
 
 def replay_item_batches(spark: SparkSession, root: str, out: str | None = None,
-                        round_changes: int = 1_000_000, max_rounds: int | None = None) -> DataFrame:
+                        round_changes: int = 1_000_000) -> DataFrame:
     """Rebuild the lines by applying the ledger's line batches in batch order.
 
     Batches are applied in rounds of consecutive batches holding about
     ``round_changes`` changes.  Only the rows of keys the ledger touches are
     carried from round to round; after each round their state and one
     progress row per finished batch are written, so a stopped run resumes
-    after its last finished batch.  ``max_rounds`` stops early (for tests
-    of the restart).
+    after its last finished batch.
     """
     from rowkeeper.operators.replay import replay_batches
 
@@ -148,7 +147,7 @@ def replay_item_batches(spark: SparkSession, root: str, out: str | None = None,
     out = out or run_dir(spark, "replay_item_batches")
     return replay_batches(spark, t.order_items, well_formed(one_per_change(t.item_changes)),
                           t.applied_changes,
-                          out, round_changes=round_changes, max_rounds=max_rounds)
+                          out, round_changes=round_changes)
 
 
 

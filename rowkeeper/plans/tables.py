@@ -12,7 +12,7 @@ from rowkeeper.operators.conform import conform_types, derive_active_flag, overf
 from rowkeeper.operators.mutations import add_column, apply_defaults
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
 from rowkeeper.session import run_dir
-from rowkeeper.sources.sinks import clustered_write, subset_write, write_if_absent
+from rowkeeper.sources.sinks import clustered_write, finished, subset_write, write_if_absent
 from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
 COUNTED = ("customers", "products", "order_headers", "order_items", "item_changes", "order_changes",
@@ -47,7 +47,7 @@ def load_order_tables(spark: SparkSession, root: str, out: str | None = None) ->
         wrote = write_if_absent(conform_types(source, spec), path)
         read = source.agg(F.count(F.lit(1)).alias("rows_read"), overflowed(source, spec).alias("overflowed"))
         if wrote:
-            done = written(spark, path).agg(F.count(F.lit(1)).alias("rows_written"))
+            done = written(spark, finished(spark, path)).agg(F.count(F.lit(1)).alias("rows_written"))
         else:
             done = spark.range(1).select(F.lit(0).cast("bigint").alias("rows_written"))
         frames.append(read.unionByName(done, allowMissingColumns=True)
@@ -60,12 +60,10 @@ def load_order_tables(spark: SparkSession, root: str, out: str | None = None) ->
 def conform_product_types(spark: SparkSession, root: str) -> DataFrame:
     """The product extract cast to declared types, flagging prices that do not fit."""
     products = Tables(spark, root).products
-    conformed = conform_types(products, PRODUCTS)
-    return (conformed.select("product_id", "price", "stock_quantity", "is_active")
-            .join(products.select("product_id", F.col("price").alias("_raw")), "product_id")
-            .select("product_id", "price",
-                    (F.col("price").isNotNull() | F.col("_raw").isNull()).alias("price_fits"),
-                    "stock_quantity", "is_active"))
+    declared = {c.name: F.col(c.name).try_cast(c.dtype).alias(c.name) for c in PRODUCTS.columns}
+    fits = F.col("price").isNull() | declared["price"].isNotNull()
+    return products.select(declared["product_id"], declared["price"], fits.alias("price_fits"),
+                           declared["stock_quantity"], declared["is_active"])
 
 
 def clustered_order_layout(spark: SparkSession, root: str, out: str | None = None,

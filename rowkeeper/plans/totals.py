@@ -32,7 +32,7 @@ def drift_summary_by_status(spark: SparkSession, root: str) -> DataFrame:
     """Per status: orders, drifted orders and the summed difference."""
     t = Tables(spark, root)
     orders = t.order_headers
-    return T.drift_by_status(T.reconcile_totals(orders, t.order_items), orders)
+    return T.drift_by_status(orders, t.order_items)
 
 
 def orders_needing_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -16,14 +16,30 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def finished(spark: SparkSession, path: str) -> str | None:
+    """The folder with the finished table of :func:`write_if_absent`, or None."""
+    commits = f"{path}/commits"
+    if not table_exists(spark, commits):
+        return None
+    first = spark.read.parquet(commits).orderBy("attempt").first()
+    return first and first.attempt
+
+
 def write_if_absent(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless a table is already there; True if written.
+    """Write ``df`` under ``path`` unless a finished table is there; True if written.
 
-    A rerun leaves the existing table and its rows untouched (``ignore`` mode).
+    Each attempt has a folder of its own, and a one-row commit that names it
+    is written last.  So a write that was cut short is never taken for a table,
+    and nothing is overwritten.  :func:`finished` names the folder to read.
     """
-    existed = table_exists(df.sparkSession, path)
-    df.write.mode("ignore").parquet(path)
-    return not existed
+    spark = df.sparkSession
+    if finished(spark, path):
+        return False
+    attempt = f"{path}/attempt-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(attempt)
+    (spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
+     .write.parquet(f"{path}/commits/id={uuid.uuid4().hex[:12]}"))
+    return True
 
 
 def clustered_write(df: DataFrame, path: str, keys: list[str | Column],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.money import WIDE, line_amount
 from rowkeeper.operators.totals import line_totals
-from rowkeeper.sources.sinks import write_batch_once, write_if_absent
+from rowkeeper.sources.sinks import finished, write_batch_once, write_if_absent
 from rowkeeper.streaming.common import feed_stream, run_to_end
 
 
@@ -40,7 +40,7 @@ def _seed_stream(spark: SparkSession, seed: DataFrame, path: str) -> DataFrame:
     """Write ``seed`` once and read it back as a stream, so that it enters the
     same stateful aggregation as the changes (its first micro-batch)."""
     write_if_absent(seed, path)
-    return spark.readStream.schema(seed.schema).parquet(path)
+    return spark.readStream.schema(seed.schema).parquet(finished(spark, path))
 
 
 def _publish_to(out: str):

@@ -133,3 +133,38 @@ def test_apply_once_then_nothing_pending(spark, small, tmp_path):
         assert second[name].inserted == second[name].updated == second[name].deleted == 0
         assert second[name].rows_before == second[name].rows_after
     assert second["applied_changes"].rows_after == 0
+
+
+def person(key, email, first="Eve"):
+    import datetime as dt
+    day = dt.datetime(2024, 1, 1)
+    return {"customer_id": key, "first_name": first, "last_name": "Fox", "email": email, "phone": None,
+            "created_at": day, "updated_at": day}
+
+
+def test_rejected_changes_neither_claim_nor_free_an_email(spark):
+    """Made-up rows: a too long name claims nothing; a refused update keeps the stored email taken."""
+    tables = golden(spark)
+    changes = feed(spark, tables["customers"], [
+        (1, "I", None, person(5, "new@example.com", "x" * 101)),
+        (2, "I", None, person(6, "new@example.com")),
+        (3, "U", person(1, "ann@example.com"), person(1, "moved@example.com", "x" * 101)),
+        (4, "I", None, person(7, "ann@example.com"))])
+    done = run(spark, tables, customers=changes)
+    emails = {r.customer_id: r.email for r in done.tables["customers"].collect()}
+    assert emails == {1: "ann@example.com", 2: "bob@example.com", 6: "new@example.com"}
+
+
+def test_product_and_line_inserts_without_a_key_get_one(spark):
+    import datetime as dt
+    day = dt.datetime(2024, 1, 1)
+    tables = golden(spark)
+    line = {"order_item_id": None, "order_id": 102, "product_id": 10, "quantity": 4, "unit_price": None, "created_at": day}
+    from decimal import Decimal
+    line["unit_price"] = Decimal("1.00")
+    product = {"product_id": None, "product_name": "D", "description": None, "price": Decimal("3.00"),
+               "stock_quantity": 1, "is_active": True, "created_at": day, "updated_at": day}
+    done = run(spark, tables, order_items=feed(spark, tables["order_items"], [(1, "I", None, line)]),
+               products=feed(spark, tables["products"], [(2, "I", None, product)]))
+    assert {r.order_item_id for r in done.tables["order_items"].collect()} == {1, 2, 3, 4}
+    assert {r.product_id for r in done.tables["products"].collect()} == {10, 11, 12, 13}

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.operators import constraints as C
 from rowkeeper.plans import constraints
+from rowkeeper.sources.extracts import read_table
 from rowkeeper.spec import CUSTOMERS
 from tests.conftest import data
 from tests.oracle import assert_same
@@ -55,3 +56,12 @@ def test_lengths_in_two_units(spark):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(phones)], "customer_id long, phone string")
     row = C.length_violations(df, CUSTOMERS).collect()
     assert [(r.column_name, r.over_chars, r.over_utf16) for r in row] == [("phone", 1, 2)]
+
+
+def test_validation_writes_every_row_unchanged(spark, tiny, tmp_path):
+    out = str(tmp_path / "validated")
+    constraints.validate_order_tables(spark, tiny, out=out)
+    for table in ("customers", "products", "order_headers", "order_items"):
+        source = read_table(spark, tiny, table)
+        stored = spark.read.parquet(f"{out}/{table}").select(source.columns)
+        assert stored.exceptAll(source).isEmpty() and source.exceptAll(stored).isEmpty()

@@ -3,7 +3,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rowkeeper.operators.feeds import one_per_change, well_formed
+from rowkeeper.operators.replay import replay_batches
 from rowkeeper.plans import lines
+from rowkeeper.plans.common import Tables
 from tests import linesim
 from tests.conftest import data
 from tests.oracle import assert_same, norm
@@ -48,8 +51,11 @@ def test_replay_resumes_and_equals_one_pass(spark, tmp_path, scale):
     in_ledger = {c for c, _ in ledger}
     want, _ = linesim.apply(items, [c for c in changes if c[0] in in_ledger])
     out = str(tmp_path / "replay")
-    # Stop after the first round, then resume from the recorded progress.
-    lines.replay_item_batches(spark, root, out=out, round_changes=20, max_rounds=1).collect()
+    # Replay the first half of the ledger, then continue with the whole of it.
+    tables = Tables(spark, root)
+    half = sorted({b for _, b in ledger})[len({b for _, b in ledger}) // 2]
+    replay_batches(spark, tables.order_items, well_formed(one_per_change(tables.item_changes)),
+                   tables.applied_changes.filter(F.col("batch_id") <= half), out, round_changes=20).collect()
     first = spark.read.parquet(f"{out}/progress").agg(F.max("batch_id")).first()[0]
     got = lines.replay_item_batches(spark, root, out=out, round_changes=20).collect()
     assert as_counter(got) == as_counter(want)

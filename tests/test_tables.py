@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowkeeper.plans import tables
-from rowkeeper.sources.sinks import write_if_absent
+from rowkeeper.sources.sinks import finished, write_if_absent
 from tests.conftest import data
 from tests.oracle import assert_same
 
@@ -29,18 +29,20 @@ def test_matches_reference_sql(spark, job, sql, scale):
 def test_load_twice_is_load_once(spark, small, tmp_path):
     out = str(tmp_path / "load")
     first = {r.table: r for r in tables.load_order_tables(spark, small, out=out).collect()}
-    snapshot = {t: spark.read.parquet(f"{out}/{t}").count() for t in first}
+    snapshot = {t: finished(spark, f"{out}/{t}") for t in first}
     second = {r.table: r for r in tables.load_order_tables(spark, small, out=out).collect()}
     assert all(r.rows_written == 0 for r in second.values())
     assert all(first[t].rows_written == first[t].rows_read for t in first)
-    assert snapshot == {t: spark.read.parquet(f"{out}/{t}").count() for t in first}
+    assert snapshot == {t: finished(spark, f"{out}/{t}") for t in first}
 
 
 def test_write_if_absent_keeps_existing_rows(spark, tmp_path):
     path = str(tmp_path / "t")
+    spark.range(5).write.parquet(f"{path}/attempt-cut-short")  # a write that was never finished
+    assert finished(spark, path) is None
     assert write_if_absent(spark.range(3), path)
     assert not write_if_absent(spark.range(10), path)
-    assert spark.read.parquet(path).count() == 3
+    assert spark.read.parquet(finished(spark, path)).count() == 3
 
 
 def strict_json(text):
@@ -70,14 +72,15 @@ def test_json_profile_against_strict_parser(spark, scale):
 def test_json_edge_cases(spark):
     # Made-up profile texts covering trailing text, quoting and number forms.
     texts = ['{"lang":"en","logins":5}', '{"a":1} x', "{'lang':'en'}", '{"lang":5,"logins":1.5}',
-             ' [1] ', '{"logins":12345678901234567890}', '{"a"']
+             ' [1] ', '{"logins":12345678901234567890}', '{"a"', '{"a":1}]', '{"a":1}] x', '[1]]', '{"a":1,"a":2}']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, profile string")
     from rowkeeper.functions.json import is_valid_json, member_of_type
     got = [tuple(r) for r in df.select(is_valid_json("profile"),
                                        member_of_type("profile", "lang", "STRING", "string"),
                                        member_of_type("profile", "logins", "BIGINT", "bigint")).collect()]
     assert got == [(True, "en", 5), (False, None, None), (False, None, None), (True, None, None),
-                   (True, None, None), (True, None, None), (False, None, None)]
+                   (True, None, None), (True, None, None), (False, None, None),
+                   (False, None, None), (False, None, None), (False, None, None), (True, None, None)]
 
 
 def test_clustered_files_cover_narrow_ranges(spark, small, tmp_path):
