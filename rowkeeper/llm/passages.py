@@ -180,7 +180,7 @@ def _remainders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
             found = words(part.column("text"))
             n_words = np.diff(found.bounds)
-            listed = part.column("spans")
+            listed = part.column("_spans")
             counts, spans = listed.value_lengths().fill_null(0).to_numpy(), listed.flatten().to_numpy()
             head = np.repeat(found.bounds[:-1], counts)
             depth = np.zeros(len(found.hashes) + 1, np.int64)
@@ -201,7 +201,7 @@ def _remainders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 column = pa.array(texts, pa.string())
             columns = dict(zip(part.schema.names, part.columns)) | {
                 "text": column, "_n_words": pa.array(n_words, pa.int64()), "_n_removed": pa.array(gone, pa.int64())}
-            del columns["spans"], columns["row"]
+            del columns["_spans"], columns["_row"]
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -213,23 +213,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     without such words stays as it is, NULL included; in others the white space
     before each removed run stays.  Rows that are equal repeat each other.
     """
-    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    segments = _describe(keyed.filter("text IS NOT NULL").select("row", "text"), window)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    texts = keyed.filter("text IS NOT NULL").select(F.col("_row").alias("row"), "text")
+    segments = _describe(texts, window)
     repeated = (segments.groupBy("key", F.pmod("key", F.lit(2)).alias("_h")).agg(F.count(F.lit(1)).alias("n"))
                 .filter("n > 1").select("key"))
     found = cut(segments.join(repeated, "key"))
     examples = (found.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("copies"),
                                                    F.min(F.struct("row", "first", "size")).alias("at"))
                 .groupBy("at.row").agg(F.collect_list(F.struct("key", "digest", "at.first", "at.size", "copies")).alias("segments")))
-    listed = keyed.select("row", "text").join(examples, "row").dropDuplicates(["row"])
+    listed = texts.join(examples, "row").dropDuplicates(["row"])
     shards = (_texts(listed.select("text", "segments"))
               .repartition("key").sortWithinPartitions("key"))
     spans = shards.mapInArrow(_search(window), "digest bigint, begin int, end int")
     per_row = (found.join(spans, "digest")
-               .groupBy("row").agg(F.collect_set(F.shiftleft((F.col("first") + F.col("begin")).cast("bigint"), 32)
-                                                 + F.col("first") + F.col("end")).alias("spans")))
+               .groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.shiftleft((F.col("first") + F.col("begin")).cast("bigint"), 32)
+                                                 + F.col("first") + F.col("end")).alias("_spans")))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return (keyed.join(per_row, "row", "left")
+    return (keyed.join(per_row, "_row", "left")
             .mapInArrow(_remainders, f"{fields}, _n_words bigint, _n_removed bigint"))
 
 
