@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def one_per_change(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def one_per_change(feed: DataFrame, columns: list[str | Column] | None = None) -> DataFrame:
     """Drop redelivered copies, keeping ``columns`` (default: all).
 
     Copies are identical rows, so a ``distinct`` over the kept columns

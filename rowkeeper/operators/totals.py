@@ -78,10 +78,9 @@ def drift_by_status(orders: DataFrame, items: DataFrame) -> DataFrame:
 def refresh_totals(orders: DataFrame, items: DataFrame, now: str) -> DataFrame:
     """Recompute every order's total and stamp the orders whose total changed.
 
-    Returns the orders with ``total_amount`` as decimal(12,2) plus a boolean
-    ``_rejected`` marking orders whose computed total does not fit (their row
-    is left unchanged).  A stored total that does not fit is NULL unless it
-    is replaced.
+    Returns the orders with ``total_amount`` as decimal(12,2).  An order whose
+    computed total does not fit keeps its row (:func:`unfit_totals` lists
+    them).  A stored total that does not fit is NULL unless it is replaced.
     """
     computed = F.coalesce(F.col("computed_total"), zero())
     fitted = narrow(computed, 12)
@@ -95,7 +94,13 @@ def refresh_totals(orders: DataFrame, items: DataFrame, now: str) -> DataFrame:
         for c in cols
     ]
     return (orders.join(line_totals(items), "order_id", "left")
-            .select(*out, fitted.isNull().alias("_rejected")))
+            .select(*out))
+
+
+def unfit_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """``order_id`` of the orders whose computed total does not fit decimal(12,2)."""
+    unfit = line_totals(items).filter(narrow("computed_total", 12).isNull())
+    return orders.select("order_id").join(unfit, "order_id", "left_semi")
 
 
 def recompute_touched(lines: DataFrame, touched: DataFrame, orders: DataFrame,
@@ -116,7 +121,8 @@ def recompute_touched(lines: DataFrame, touched: DataFrame, orders: DataFrame,
 
 def needing_refresh(reconciled: DataFrame, pending_line_changes: DataFrame) -> DataFrame:
     """``order_id, drifted, pending_changes`` for orders that drifted or that a
-    pending line change names (in its before or after image)."""
+    pending line change names (in its before or after image); repeated
+    deliveries of a change count once."""
     named = (pending_line_changes.select("change_id", F.col("before.order_id").alias("order_id"))
              .unionByName(pending_line_changes.select("change_id", F.col("after.order_id").alias("order_id")))
              .filter(F.col("order_id").isNotNull()).distinct()

@@ -35,10 +35,9 @@ def changed_rows(spark: SparkSession, root: str) -> DataFrame:
     return CH.changed_rows(incoming, t.products, "product_id")
 
 
-def _keyed_customer_inserts(t: Tables) -> DataFrame:
-    return (one_per_change(of_op(t.customer_changes, "I"))
-            .filter(F.col("after.customer_id").isNotNull())
-            .select("change_id", "after.*"))
+def _keyed_customer_inserts(t: Tables, column: str = "*") -> DataFrame:
+    keyed = of_op(t.customer_changes, "I").filter(F.col("after.customer_id").isNotNull())
+    return one_per_change(keyed, ["change_id", f"after.{column}"])
 
 
 def insert_if_absent(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -60,7 +59,7 @@ def preview_product_changes(spark: SparkSession, root: str) -> DataFrame:
 def count_precondition(spark: SparkSession, root: str, expected: int = 0) -> DataFrame:
     """Gate each keyed customer insert on the count of stored rows with its key."""
     t = Tables(spark, root)
-    inserts = _keyed_customer_inserts(t).select("change_id", "customer_id")
+    inserts = _keyed_customer_inserts(t, "customer_id")
     counted = referencing_counts(inserts, "customer_id", t.customers, "customer_id", "matching")
     return counted.select("change_id", "customer_id", "matching",
                           (F.col("matching") == expected).alias("run"),

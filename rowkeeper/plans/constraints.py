@@ -45,9 +45,8 @@ def pk_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _customer_inserts(t: Tables) -> DataFrame:
-    return one_per_change(of_op(t.customer_changes, "I")).select(
-        "change_id", F.col("after.customer_id").alias("customer_id"),
-        F.col("after.email").alias("email"))
+    return one_per_change(of_op(t.customer_changes, "I"), [
+        "change_id", F.col("after.customer_id").alias("customer_id"), F.col("after.email").alias("email")])
 
 
 def email_unique_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from rowkeeper.operators import lines as LN
 from rowkeeper.operators.feeds import image_key, of_op, one_per_change, well_formed
+from rowkeeper.operators.keys import grouped_by_key
 from rowkeeper.operators.totals import recompute_touched
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
 from rowkeeper.session import cut, run_dir
 
 KEY = LN.KEY
-COLS = LN.LINE_COLUMNS
+#: What an order's total is computed from.
+AMOUNTS = ["order_id", "quantity", "unit_price"]
 
 
 def write_totals_into_orders(orders: DataFrame, totals: DataFrame, path: str) -> None:
@@ -54,24 +56,24 @@ def apply_item_changes(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     return result
 
 
+def _line_changes(t: Tables, op: str) -> DataFrame:
+    """The line changes of one kind, once each, with only what order totals depend on."""
+    return one_per_change(well_formed(of_op(t.item_changes, op)), [
+        "change_id", image_key(KEY).alias(KEY), F.struct("before.order_id").alias("before"),
+        F.struct(*(f"after.{c}" for c in AMOUNTS)).alias("after")])
+
+
+def _of_stored_lines(t: Tables, op: str) -> DataFrame:
+    """The updates or deletes that name a stored line, written down: they are read several times."""
+    return cut(_line_changes(t, op).join(t.order_items.select(KEY), KEY, "left_semi"))
+
+
 def totals_after_insert(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
     """After a batch of inserted lines, recompute each order that gained a line."""
     t = Tables(spark, root)
-    inserts = well_formed(one_per_change(of_op(t.item_changes, "I")))
-    lines = t.order_items.unionByName(inserts.select([F.col(f"after.{c}").alias(c) for c in COLS]))
-    touched = inserts.select(F.col("after.order_id").alias("order_id"))
-    return recompute_touched(lines, touched, t.order_headers, now)
-
-
-def _updated_lines(t: Tables) -> tuple[DataFrame, DataFrame]:
-    items = t.order_items
-    updates = well_formed(one_per_change(of_op(t.item_changes, "U"))).withColumn("_k", image_key(KEY))
-    present = items.select(F.col(KEY).alias("_k"))
-    effective = updates.join(present, "_k", "left_semi")
-    final = effective.groupBy("_k").agg(F.max_by("after", "change_id").alias("_image"))
-    lines = (items.join(final.select(F.col("_k").alias(KEY)), KEY, "left_anti")
-             .unionByName(final.select([F.col(f"_image.{c}").alias(c) for c in COLS])))
-    return lines, effective
+    inserts = cut(_line_changes(t, "I"))
+    lines = t.order_items.select(AMOUNTS).unionByName(inserts.select("after.*"))
+    return recompute_touched(lines, LN.touched_orders(inserts, ("after",)), t.order_headers, now)
 
 
 def totals_after_update(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
@@ -82,7 +84,10 @@ def totals_after_update(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     update trigger does (leaving a stale total behind on a moved line).
     """
     t = Tables(spark, root)
-    lines, effective = _updated_lines(t)
+    effective = _of_stored_lines(t, "U")
+    final = grouped_by_key(effective, KEY, F.max_by("after", "change_id").alias("_image"))
+    lines = (t.order_items.join(final, KEY, "left_anti").select(AMOUNTS)
+             .unionByName(final.select("_image.*")))
     sides = ("before", "after") if refresh_old else ("after",)
     return recompute_touched(lines, LN.touched_orders(effective, sides), t.order_headers, now)
 
@@ -95,10 +100,8 @@ def totals_after_update_new_only(spark: SparkSession, root: str, now: str = DEFA
 def totals_after_delete(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
     """After a batch of deleted lines, recompute each order that lost a line."""
     t = Tables(spark, root)
-    items = t.order_items
-    deletes = one_per_change(of_op(t.item_changes, "D")).withColumn("_k", image_key(KEY))
-    lines = items.join(deletes.select(F.col("_k").alias(KEY)), KEY, "left_anti")
-    effective = deletes.join(items.select(F.col(KEY).alias("_k")), "_k", "left_semi")
+    effective = _of_stored_lines(t, "D")
+    lines = t.order_items.join(effective, KEY, "left_anti").select(AMOUNTS)
     return recompute_touched(lines, LN.touched_orders(effective, ("before",)), t.order_headers, now)
 
 

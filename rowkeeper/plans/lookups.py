@@ -13,8 +13,7 @@ from rowkeeper.plans.common import Tables
 def customers_by_email(spark: SparkSession, root: str) -> DataFrame:
     """Stored customers holding the email of each incoming customer insert."""
     t = Tables(spark, root)
-    keys = one_per_change(of_op(t.customer_changes, "I")).select(
-        "change_id", F.col("after.email").alias("email"))
+    keys = one_per_change(of_op(t.customer_changes, "I"), ["change_id", F.col("after.email").alias("email")])
     return L.customers_by_email(t.customers, keys)
 
 

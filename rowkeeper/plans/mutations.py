@@ -106,11 +106,10 @@ def restrict_key_update(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for feed, key, child, fk in (("customer_changes", "customer_id", t.order_headers, "customer_id"),
                                  ("order_changes", "order_id", t.order_items, "order_id")):
-        changes = one_per_change(of_op(getattr(t, feed), "U")).filter(
-            M.key_changed(key))
-        keyed = changes.select(F.lit(feed).alias("feed"), "change_id",
-                               F.col(f"before.{key}").alias("old_key"),
-                               F.col(f"after.{key}").alias("new_key"))
+        changes = of_op(getattr(t, feed), "U").filter(M.key_changed(key))
+        keyed = one_per_change(changes, [F.lit(feed).alias("feed"), "change_id",
+                                         F.col(f"before.{key}").alias("old_key"),
+                                         F.col(f"after.{key}").alias("new_key")])
         frames.append(M.referencing_counts(keyed, "old_key", child, fk, "referencing_rows"))
     return (frames[0].unionByName(frames[1])
             .select("feed", "change_id", "old_key", "new_key", "referencing_rows",

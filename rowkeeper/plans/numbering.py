@@ -59,8 +59,7 @@ def assign_customer_ids(spark: SparkSession, root: str, out: str | None = None)
     out = out or run_dir(spark, "assign_customer_ids")
     changes = t.customer_changes
     last = high_water_mark(t.customers, changes)
-    keyless = (one_per_change(of_op(changes, "I"))
-               .filter(F.col("after.customer_id").isNull()).select("change_id"))
+    keyless = one_per_change(of_op(changes, "I").filter(F.col("after.customer_id").isNull()), ["change_id"])
     numbered = number_rows(keyless, [F.col("change_id").asc()], "customer_id", last + 1)
     numbered.write.parquet(f"{out}/assigned")
     result = written(spark, f"{out}/assigned")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.sql_functions import register_order_total
 from rowkeeper.operators import totals as T
-from rowkeeper.operators.feeds import one_per_change
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
-from rowkeeper.session import cut, run_dir
+from rowkeeper.session import run_dir
 
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -38,8 +37,7 @@ def drift_summary_by_status(spark: SparkSession, root: str) -> DataFrame:
 def orders_needing_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Orders that drifted from their lines or that a not-yet-applied line change names."""
     t = Tables(spark, root)
-    pending = one_per_change(t.item_changes).join(t.applied_changes.select("change_id"),
-                                                  "change_id", "left_anti")
+    pending = t.item_changes.join(t.applied_changes.select("change_id"), "change_id", "left_anti")
     return T.needing_refresh(T.reconcile_totals(t.order_headers, t.order_items), pending)
 
 
@@ -54,9 +52,8 @@ def refresh_order_totals(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     """Refresh every stored total from its lines; write the orders and the overflow report."""
     t = Tables(spark, root)
     out = out or run_dir(spark, "refresh_order_totals")
-    refreshed = cut(T.refresh_totals(t.order_headers, t.order_items, now))
-    refreshed.filter("_rejected").select("order_id").write.parquet(f"{out}/rejected_orders")
-    refreshed.drop("_rejected").write.parquet(f"{out}/orders")
+    T.refresh_totals(t.order_headers, t.order_items, now).write.parquet(f"{out}/orders")
+    T.unfit_totals(t.order_headers, t.order_items).write.parquet(f"{out}/rejected_orders")
     return written(spark, f"{out}/orders")
 
 

@@ -86,19 +86,6 @@ def jdbc_load_tables(tables: list[tuple[str, DataFrame]], url: str,
         jdbc_write(df, url, name, properties=properties)
 
 
-def write_batch_once(df: DataFrame, folder: str) -> bool:
-    """Write one micro-batch's output under ``folder`` unless a complete copy is there.
-
-    Each attempt goes to its own ``attempt=<id>`` subfolder, so a replayed
-    batch never overwrites or deletes anything; an attempt cut short leaves
-    only hidden temporary files, which readers ignore.  True if written.
-    """
-    if table_exists(df.sparkSession, folder):
-        return False
-    df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
-    return True
-
-
 def bucketed_write(df: DataFrame, table: str, keys: list[str], buckets: int, path: str) -> DataFrame:
     """Store ``df`` as a catalog table at ``path``, hash-bucketed and sorted on ``keys``.
 

@@ -5,17 +5,19 @@ Both are streaming aggregations in update mode: a change is deduplicated by
 still count -- use a RocksDB state store when the id set is large), turned
 into signed amounts, and summed per key together with the seed, which enters
 as a stream of its own.  After each micro-batch the keys it changed are
-published under a folder named by batch id (written once, even on replay).
+published under a folder named by batch id.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.money import WIDE, line_amount
 from rowkeeper.operators.totals import line_totals
-from rowkeeper.sources.sinks import finished, write_batch_once, write_if_absent
+from rowkeeper.sources.sinks import finished, write_if_absent
 from rowkeeper.streaming.common import feed_stream, run_to_end
 
 
@@ -45,7 +47,8 @@ def _seed_stream(spark: SparkSession, seed: DataFrame, path: str) -> DataFrame:
 
 def _publish_to(out: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{out}/published/batch_id={batch_id}")
+        # A replayed batch is written again with equal rows, so an attempt that was cut short does no harm.
+        batch.write.parquet(f"{out}/published/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
     return publish
 
 

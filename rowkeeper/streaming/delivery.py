@@ -5,14 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.money import does_not_fit
+from rowkeeper.operators.keys import key_set
 from rowkeeper.session import cut
 from rowkeeper.spec import ORDER_ITEMS
 from rowkeeper.streaming.common import feed_stream, read_or_none, run_to_end
-from rowkeeper.streaming.ingest_state import EVENT_SCHEMA, STATE_SCHEMA, winner_tracker
 
 
 def _keys(df: DataFrame, col: str) -> DataFrame:
@@ -51,12 +51,9 @@ def _rule_reasons(inserts: DataFrame, orders: DataFrame, products: DataFrame, it
                .withColumn("order_item_id", F.col("line.order_item_id"))
                .withColumn("_oid", F.col("line.order_id"))
                .withColumn("_pid", F.col("line.product_id"))
-               .join(orders.select(F.col("order_id").alias("_oid"), F.lit(True).alias("_has_order")),
-                     "_oid", "left")
-               .join(products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_has_product")),
-                     "_pid", "left")
-               .join(items.select(F.col("order_item_id"), F.lit(True).alias("_stored")),
-                     "order_item_id", "left"))
+               .join(key_set(orders, "order_id", "_oid").withColumn("_has_order", F.lit(True)), "_oid", "left")
+               .join(key_set(products, "product_id", "_pid").withColumn("_has_product", F.lit(True)), "_pid", "left")
+               .join(key_set(items, "order_item_id").withColumn("_stored", F.lit(True)), "order_item_id", "left"))
     null_any = F.lit(False)
     for c in cols:
         null_any = null_any | F.col(f"line.{c}").isNull()
@@ -88,47 +85,46 @@ def final_decisions(outcomes: DataFrame) -> DataFrame:
                                             .otherwise(F.col("reasons"))))
     return (outcomes.join(winners, "order_item_id", "left")
             .select("change_id", "order_item_id", (F.size(reasons) == 0).alias("accepted"),
-                    reasons.alias("reasons")))
+                    reasons.alias("reasons"), "line"))
+
+
+def _last_version(spark: SparkSession, out: str) -> Row | None:
+    versions = read_or_none(spark, f"{out}/versions")
+    return versions and versions.orderBy(F.col("inserts").desc(), "folder").first()
+
+
+def ingested(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The ``order_items`` that validated ingest accepted so far, or its ``quarantine``."""
+    return spark.read.parquet(f"{_last_version(spark, out).folder}/{table}")
 
 
 def stream_validated_ingest(spark: SparkSession, items: DataFrame, orders: DataFrame,
                             products: DataFrame, source: str, out: str,
                             files_per_trigger: int | None = None) -> DataFrame:
-    """Validate line inserts as they arrive; append accepted lines, quarantine the rest.
-
-    Rule checks are stream-static joins with the parent and line keys.  A
-    keyed stateful operator (:mod:`rowkeeper.streaming.ingest_state`) keeps
-    the accepted insert of each line id, so a micro-batch costs only its own
-    keys.  Per micro-batch, under its batch id (a replay rewrites, never
-    adds): ``outcomes/`` holds every new insert with its rule reasons (the
-    quarantine record), ``lines_added/`` the lines that become accepted and
-    ``lines_retracted/`` lines displaced by a late insert with a lower
-    change_id.  Returns the final decision per insert.
+    """Validate line inserts as they arrive; accepted lines form a table, the rest a quarantine.
+
+    The stream stores each insert once.  All stored inserts are then judged in
+    one batch, where AQE can split hot parents, and a late insert with a lower
+    change_id can still displace an accepted one.  Both tables are written to
+    a fresh folder, and a row that names it is written last.  So a restart
+    without new inserts writes nothing, and one after a stop starts that step
+    anew.  :func:`ingested` reads the tables.  Returns the decision per insert.
     """
-    order_keys, product_keys, item_keys = _keys(orders, "order_id"), _keys(products, "product_id"), \
-        _keys(items, "order_item_id")
-    inserts = feed_stream(spark, source, "item_changes", files_per_trigger).filter(F.col("op") == "I")
-    checked = _rule_reasons(inserts, order_keys, product_keys, item_keys).select(
-        "change_id", "order_item_id", "reasons", *[F.col(f"line.{c}").alias(c) for c in
-                                                   ("order_id", "product_id", "quantity", "unit_price",
-                                                    "created_at")])
-    events = checked.groupBy("order_item_id").applyInPandasWithState(
-        winner_tracker(), EVENT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
-
-    try:
-        run_to_end(events.writeStream.format("parquet").outputMode("append").partitionBy("kind")
-                   .option("path", f"{out}/events")
-                   .option("checkpointLocation", f"{out}/checkpoint"))
-    finally:
-        for cached in (order_keys, product_keys, item_keys):
-            cached.unpersist()
-    events_out = read_or_none(spark, f"{out}/events")
-    if events_out is None:
+    inserts = (feed_stream(spark, source, "item_changes", files_per_trigger).filter(F.col("op") == "I")
+               .select("change_id", "after").dropDuplicates(["change_id"]))
+    run_to_end(inserts.writeStream.format("parquet").outputMode("append")
+               .option("path", f"{out}/inserts").option("checkpointLocation", f"{out}/checkpoint"))
+    stored = read_or_none(spark, f"{out}/inserts")
+    if stored is None:
         return spark.createDataFrame([], "change_id bigint, order_item_id bigint, accepted boolean, "
                                          "reasons array<string>")
-    outcomes = events_out.filter(F.col("kind") == "outcome")
-    decisions = final_decisions(outcomes.withColumn("line", F.struct(*[F.col(c) for c in (
-        "order_id", "product_id", "quantity", "unit_price", "created_at")])))
-    decisions = cut(decisions)
-    decisions.filter(~F.col("accepted")).write.parquet(f"{out}/quarantine/run={uuid.uuid4().hex[:12]}")
-    return decisions
+    decisions = cut(final_decisions(cut(_rule_reasons(stored, orders, products, items))))
+    last, n = _last_version(spark, out), stored.count()
+    if last is None or last.inserts < n:
+        folder = f"{out}/version-{uuid.uuid4().hex[:12]}"
+        (decisions.filter("accepted").select([F.col(f"line.{c}").alias(c) for c in ORDER_ITEMS.column_names])
+         .write.parquet(f"{folder}/order_items"))
+        decisions.filter("NOT accepted").select("change_id", "reasons", "line.*").write.parquet(f"{folder}/quarantine")
+        (spark.createDataFrame([(n, folder)], "inserts bigint, folder string").coalesce(1)
+         .write.parquet(f"{out}/versions/id={uuid.uuid4().hex[:12]}"))
+    return decisions.drop("line")

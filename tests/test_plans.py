@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from rowkeeper.plans import changes, constraints, lookups, mutations, stock, tables, totals
+from rowkeeper.plans import changes, constraints, lines, lookups, mutations, stock, tables, totals
 
 READ_ONLY_JOBS = [
     totals.order_totals, totals.reconcile_order_totals, totals.drift_summary_by_status,
@@ -142,3 +142,17 @@ def test_hot_customer_partition_is_split(spark, small, tmp_path):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job", [lines.totals_after_insert, lines.totals_after_update,
+                                 lines.totals_after_update_new_only, lines.totals_after_delete],
+                         ids=lambda job: job.__name__)
+def test_totals_read_the_lines_once_more(spark, small, job):
+    """Besides the one read that finds the changes of stored lines."""
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [order_item_id") == 1
+
+
+def test_repeated_deliveries_are_found_on_few_columns(spark, small):
+    text = plan_text(lookups.customers_by_email(spark, small))
+    assert "after:struct<email:string>" in text

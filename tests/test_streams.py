@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowkeeper.plans import streams
+from rowkeeper.streaming.aggregates import _latest, _publish_to
+from rowkeeper.streaming.delivery import ingested
 from tests.conftest import data
 from tests.oracle import assert_same
 
@@ -63,15 +65,28 @@ def test_stream_restart_equals_batch_twin(spark, tmp_path, job, sql):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_added_lines_match_accepted_inserts(spark, tmp_path, scale):
+def test_ingested_tables_hold_every_insert_once(spark, tmp_path, scale):
     root = data(scale)
     out = str(tmp_path / "ingest")
-    decisions = streams.stream_validated_item_ingest(spark, root, out=out, files_per_trigger=1)
-    accepted = {r.change_id for r in decisions.filter("accepted").collect()}
-    events = spark.read.parquet(f"{out}/events")
-    added = {r.change_id for r in events.filter("kind = 'add'").collect()}
-    retracted = {r.change_id for r in events.filter("kind = 'retract'").collect()}
-    assert added - retracted == accepted
+    for _ in range(2):  # the second run has no new input
+        decisions = streams.stream_validated_item_ingest(spark, root, out=out, files_per_trigger=1)
+        lines, quarantine = (ingested(spark, out, table) for table in ("order_items", "quarantine"))
+        assert lines.columns == spark.read.parquet(f"{root}/order_items.parquet").columns
+        assert (Counter(r.order_item_id for r in lines.collect())
+                == Counter(r.order_item_id for r in decisions.filter("accepted").collect()))
+        assert (Counter(r.change_id for r in quarantine.collect())
+                == Counter(r.change_id for r in decisions.filter("NOT accepted").collect()))
+    assert spark.read.parquet(f"{out}/versions").count() == 1
+
+
+def test_replayed_batch_completes_a_partial_one(spark, tmp_path):
+    out = str(tmp_path)
+    batch = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    # Made up: an attempt of which only one row was written.
+    batch.filter("k = 1").write.parquet(f"{out}/published/batch_id=0/attempt=partial")
+    _publish_to(out)(batch, 0)
+    got = _latest(spark.read.parquet(f"{out}/published"), "k", "v")
+    assert {(r.k, r.v) for r in got.collect()} == {(1, 10), (2, 20)}
 
 
 def test_late_lower_insert_displaces_the_accepted_one(spark, tmp_path):
@@ -94,5 +109,4 @@ def test_late_lower_insert_displaces_the_accepted_one(spark, tmp_path):
            streams.stream_validated_item_ingest(spark, root, source=str(source), out=out,
                                                 files_per_trigger=1).collect()}
     assert got == {10: (True, []), 20: (False, ["duplicate_key"])}
-    retracted = [r.change_id for r in spark.read.parquet(f"{out}/events").filter("kind = 'retract'").collect()]
-    assert retracted == [20]
+    assert ingested(spark, out, "order_items").count() == 1
