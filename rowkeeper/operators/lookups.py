@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowkeeper.operators.constraints import collation_key
 from rowkeeper.operators.keys import key_set
 from rowkeeper.operators.numbering import position_in_order
 
@@ -84,3 +85,22 @@ def latest_orders_by_status(orders: DataFrame, k: int) -> DataFrame:
             .withColumn("position", F.row_number().over(w))
             .filter(F.col("position") <= k)
             .select("status", "position", "order_id", "order_date"))
+
+
+def collated_matches(df: DataFrame, column: str, key: str, terms: DataFrame) -> DataFrame:
+    """``term, id`` of rows whose ``column`` equals a ``term`` but for case, accents and trailing spaces."""
+    wanted = terms.filter("term IS NOT NULL").distinct().withColumn("_text", collation_key(F.col("term")))
+    held = df.select(F.col(key).alias("id"), collation_key(F.col(column)).alias("_text"))
+    return held.join(wanted, "_text").select("term", "id").distinct()
+
+
+def collated_prefix_matches(df: DataFrame, column: str, key: str, prefix: str) -> DataFrame:
+    """``term, id`` of rows where a leading part of ``column`` equals ``prefix`` in the same way.
+
+    Every leading part is compared, because accents written as characters of
+    their own make equal texts differ in length.
+    """
+    lengths = F.sequence(F.lit(0), F.char_length(column))
+    found = F.exists(lengths, lambda n: collation_key(F.substring(F.col(column), F.lit(1), n))
+                     == collation_key(F.lit(prefix)))
+    return df.filter(found).select(F.lit(prefix).alias("term"), F.col(key).alias("id")).distinct()

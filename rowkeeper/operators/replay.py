@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from rowkeeper.operators import lines as LN
 from rowkeeper.operators.scan import running_sum
+from rowkeeper.session import cut
 
 FEED = "item_changes"
 
@@ -26,20 +27,16 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def round_bounds(entries: DataFrame, round_changes: int) -> list[tuple[int, int]]:
-    """Group consecutive batches into rounds of about ``round_changes`` changes.
+def batch_rounds(entries: DataFrame, round_changes: int) -> DataFrame:
+    """``batch_id, round``: consecutive batches in rounds of about ``round_changes`` changes.
 
-    Batch sizes and their running total are computed by Spark (a chunked
-    prefix sum, no single-task window); only one (first, last) batch pair per
-    round reaches the driver.
+    Batch sizes and their running total come from a chunked prefix sum, not
+    from a single-task window.
     """
     sizes = (entries.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_all", F.lit(0)))
     running = running_sum(sizes, "_all", "batch_id", F.col("_n"), "_upto", width=4096)
-    rounds = running.withColumn("_round", F.floor((F.col("_upto") - F.col("_n")) / F.lit(round_changes)))
-    bounds = (rounds.groupBy("_round").agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"))
-              .orderBy("_round").collect())
-    return [(r.lo, r.hi) for r in bounds]
+    return running.select("batch_id", F.floor((F.col("_upto") - F.col("_n")) / F.lit(round_changes)).alias("round"))
 
 
 def replay_batches(spark: SparkSession, items: DataFrame, changes: DataFrame, ledger: DataFrame,
@@ -58,23 +55,28 @@ def replay_batches(spark: SparkSession, items: DataFrame, changes: DataFrame, le
         if last is not None:
             done, state_path = last.batch_id, last.state
     pending = entries if done is None else entries.filter(F.col("batch_id") > done)
-    keys = (changes.join(entries, "change_id", "left_semi")
-            .select(LN.image_key_column().alias(LN.KEY)).distinct())
+    rounds = cut(batch_rounds(pending, round_changes))
+    # The feed is read once: each round then reads its own folder.
+    feed = f"{out}/feed/{uuid.uuid4().hex[:8]}"
+    (changes.join(pending, "change_id").join(rounds, "batch_id").drop("batch_id")
+     .write.partitionBy("round").parquet(feed))
+    by_round = spark.read.parquet(feed)
+    named = by_round.select(LN.image_key_column().alias(LN.KEY))
     if state_path is None:
+        keys = cut(named.distinct())
         state = items.join(keys, LN.KEY, "left_semi")
     else:
         finished = entries.filter(F.col("batch_id") <= done)
-        settled = (changes.join(finished, "change_id", "left_semi")
-                   .select(LN.image_key_column().alias(LN.KEY)).distinct())
+        settled = cut(changes.join(finished, "change_id", "left_semi")
+                      .select(LN.image_key_column().alias(LN.KEY)).distinct())
+        keys = cut(named.unionByName(settled).distinct())
         state = (spark.read.parquet(state_path).join(settled, LN.KEY, "left_semi")
                  .unionByName(items.join(keys.join(settled, LN.KEY, "left_anti"), LN.KEY, "left_semi")))
-    for lo, hi in round_bounds(pending, round_changes):
-        in_round = pending.filter(F.col("batch_id").between(lo, hi))
-        round_df = changes.join(in_round.select("change_id"), "change_id", "left_semi")
-        new_state, _ = LN.apply_line_changes(state, round_df)
-        path = f"{out}/state/upto={hi}-{uuid.uuid4().hex[:8]}"
+    for (number,) in rounds.select("round").distinct().orderBy("round").collect():
+        new_state, _ = LN.apply_line_changes(state, by_round.filter(F.col("round") == number).drop("round"))
+        path = f"{out}/state/round={number}-{uuid.uuid4().hex[:8]}"
         new_state.write.parquet(path)
-        (in_round.select("batch_id").distinct().withColumn("state", F.lit(path))
+        (rounds.filter(F.col("round") == number).select("batch_id", F.lit(path).alias("state"))
          .write.mode("append").parquet(f"{out}/progress"))
         state = spark.read.parquet(path)
     return items.join(keys, LN.KEY, "left_anti").unionByName(state)

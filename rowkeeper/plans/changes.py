@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.operators import changes as CH
+from rowkeeper.operators.constraints import union_all
 from rowkeeper.operators.feeds import of_op, one_per_change
+from rowkeeper.operators.history import misfit_changes, row_versions
 from rowkeeper.operators.mutations import referencing_counts
 from rowkeeper.plans.common import Tables
 from rowkeeper.session import cut, run_dir
-from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS
+from rowkeeper.spec import CUSTOMERS, FEEDS, ORDER_ITEMS
 
 ALL_FEEDS = ("item_changes", "order_changes", "customer_changes", "product_changes", "stock_deltas")
 
@@ -66,6 +68,21 @@ def count_precondition(spark: SparkSession, root: str, expected: int = 0) -> Dat
                           F.lit(True).alias("marked_ran"))
 
 
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every order, with the time span in which it was valid."""
+    t = Tables(spark, root)
+    versions = row_versions(t.order_headers, one_per_change(t.order_changes), "order_id")
+    return versions.select("order_id", "version", "image.customer_id", "image.status", "image.total_amount",
+                           "valid_from", "valid_to")
+
+
+def change_feed_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of the four feeds that do not fit the row they claim to change."""
+    t = Tables(spark, root)
+    return union_all([
+        misfit_changes(getattr(t, spec.stored_as), one_per_change(getattr(t, feed)), spec.key)
+        .select(F.lit(feed).alias("feed"), "change_id", "problem") for feed, spec in FEEDS.items()])
+
 
 LATEST_CHANGE_SQL = """
 WITH c AS (SELECT *, COALESCE(after.order_item_id, before.order_item_id) AS k

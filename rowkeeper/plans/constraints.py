@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.operators import constraints as C
+from rowkeeper.operators.consistency import judge_keys
 from rowkeeper.operators.feeds import of_op, one_per_change
 from rowkeeper.operators.validation import validate_tables, violation_counts
 from rowkeeper.plans.common import Tables
-from rowkeeper.session import run_dir
-from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from rowkeeper.session import cut, run_dir
+from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 
 FOUR = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
@@ -106,6 +107,27 @@ def validate_order_tables(spark: SparkSession, root: str, out: str | None = None
     return C.union_all(counts)
 
 
+def consistent_order_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keep the rows that satisfy every rule together; report each refused key with its reason.
+
+    Writes the kept rows of each table to ``kept/<table>`` and all rows of
+    refused keys, with the reason, to ``refused/<table>``.
+    """
+    t = Tables(spark, root)
+    out = out or run_dir(spark, "consistent_order_tables")
+    kept, refused = {}, []
+    for spec in TABLES.values():
+        rows = _extract(t, spec)
+        judged = cut(judge_keys(rows, spec, kept))
+        judged.filter("reason IS NULL").drop("reason").write.parquet(f"{out}/kept/{spec.stored_as}")
+        kept[spec.name] = spark.read.parquet(f"{out}/kept/{spec.stored_as}")
+        keys = judged.filter("reason IS NOT NULL").select(F.col(spec.key).alias("_id"), "reason")
+        (rows.join(keys, F.col(spec.key).eqNullSafe(F.col("_id"))).drop("_id").distinct()
+         .write.parquet(f"{out}/refused/{spec.stored_as}"))
+        refused.append(keys.select(F.lit(spec.stored_as).alias("table"), F.col("_id").alias("id"), "reason"))
+    return C.union_all(refused)
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns, used by the tests.
 
 def _union(parts: list[str]) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.operators import lookups as L
+from rowkeeper.operators.constraints import union_all
 from rowkeeper.operators.feeds import of_op, one_per_change
 from rowkeeper.plans.common import Tables
 
@@ -60,6 +61,17 @@ def latest_orders_by_status(spark: SparkSession, root: str, k: int = 5) -> DataF
     return L.latest_orders_by_status(Tables(spark, root).order_headers, k)
 
 
+def collated_lookups(spark: SparkSession, root: str, prefix: str = "black") -> DataFrame:
+    """Customers by email and last name, products by name prefix, ignoring case and accents."""
+    t = Tables(spark, root)
+    inserts = of_op(t.customer_changes, "I")
+    found = [(column, L.collated_matches(t.customers, column, "customer_id",
+                                         inserts.select(F.col(f"after.{column}").alias("term"))))
+             for column in ("email", "last_name")]
+    found.append(("name_prefix", L.collated_prefix_matches(t.products, "product_name", "product_id", prefix)))
+    return union_all([df.select(F.lit(lookup).alias("lookup"), "term", "id") for lookup, df in found])
+
+
 CUSTOMERS_BY_EMAIL_SQL = """
 SELECT DISTINCT i.change_id, i.email, c.customer_id
 FROM (SELECT DISTINCT change_id, after.email AS email FROM customer_changes WHERE op = 'I') i
