@@ -18,6 +18,8 @@ from rowkeeper.operators.scan import running_sum
 from rowkeeper.session import cut
 
 FEED = "item_changes"
+#: Most files that hold the changes of one round.
+FILES_PER_ROUND = 16
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -58,9 +60,10 @@ def replay_batches(spark: SparkSession, items: DataFrame, changes: DataFrame, le
     rounds = cut(batch_rounds(pending, round_changes))
     # The feed is read once: each round then reads its own folder.
     feed = f"{out}/feed/{uuid.uuid4().hex[:8]}"
-    (changes.join(pending, "change_id").join(rounds, "batch_id").drop("batch_id")
+    fed = changes.join(pending, "change_id").join(rounds, "batch_id").drop("batch_id")
+    (fed.repartition("round", F.pmod("change_id", F.lit(FILES_PER_ROUND)))
      .write.partitionBy("round").parquet(feed))
-    by_round = spark.read.parquet(feed)
+    by_round = spark.read.schema(fed.schema).parquet(feed)  # no file if nothing is pending
     named = by_round.select(LN.image_key_column().alias(LN.KEY))
     if state_path is None:
         keys = cut(named.distinct())
