@@ -9,7 +9,7 @@ of them is frequent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowkeeper.llm.common import read
@@ -20,6 +20,10 @@ from rowkeeper.session import cut
 FREQUENT = 0.001
 
 
+def _digest() -> Column:
+    return F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
+
+
 def duplicate_groups(docs: DataFrame, frequent: float = FREQUENT) -> DataFrame:
     """The group of equal texts of every document, and the one that stays.
 
@@ -28,8 +32,7 @@ def duplicate_groups(docs: DataFrame, frequent: float = FREQUENT) -> DataFrame:
     empty.  The row with the largest doc_id stays; rows that repeat that doc_id
     and text stay with it.  A NULL doc_id stays only if its group has no other.
     """
-    digests = cut(docs.select("doc_id", F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
-                              .alias("text_sha256")))
+    digests = cut(docs.select("doc_id", _digest().alias("text_sha256")))
     candidates = (digests.stat.freqItems(["text_sha256"], frequent)
                   .select(F.explode("text_sha256_freqItems").alias("text_sha256")))
     winners = cut(digests.join(F.broadcast(candidates), "text_sha256")
@@ -45,9 +48,21 @@ def duplicate_groups(docs: DataFrame, frequent: float = FREQUENT) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies; all columns stay."""
-    dropped = duplicate_groups(docs).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each text, with all its columns: the one that stays, or one of them if that row is repeated.
+
+    Rows are told apart by doc_id and text, so neither a missing doc_id nor
+    one that other texts share takes a text away or leaves a copy.
+    """
+    rows = (duplicate_groups(docs).groupBy(F.col("text_sha256").alias("_text"), F.col("doc_id").alias("_id"), "kept")
+            .agg(F.count(F.lit(1)).alias("n")))
+    several = cut(rows.filter("NOT kept OR n > 1"))
+    keyed = docs.withColumn("_digest", _digest())
+    same = (F.col("_digest") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    left = keyed.join(several, same, "left_anti")
+    repeated = several.filter("kept")
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["_digest"]))
+    return left.select(docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -352,9 +352,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicate_groups(docs, width).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, with all its columns.
+
+    Documents are told apart by doc_id, or by their texts if any doc_id is
+    missing or shared.  Rows with equal texts then stay or go together.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 OR doc_id IS NULL")
+    name = F.col("doc_id") if unclear.isEmpty() else F.xxhash64("text")
+    dropped = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), width).filter("NOT kept")
+    return (docs.withColumn("_name", name).join(dropped.select(F.col("doc_id").alias("_name")), "_name", "left_anti")
+            .select(docs.columns))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

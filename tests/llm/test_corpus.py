@@ -240,6 +240,23 @@ def test_pipeline_on_odd_and_empty_tables(spark, odd_docs, tmp_path):
         assert packed.filter("length > 2048").isEmpty() and packed.isEmpty() == (name == "empty")
 
 
+def test_pipeline_keeps_one_whole_text_of_repeated_and_nameless_rows(spark, tmp_path):
+    rng = random.Random(8)
+    prose = [" ".join(rng.choices([f"the{i} word{i}" for i in range(300)], k=60)) for _ in range(4)]
+    near = prose[2] + " end"
+    # Made up: a repeated row, a copy without doc_id, a doc_id that two texts share, a near copy without doc_id.
+    rows = [(1, prose[0]), (1, prose[0]), (None, prose[0]), (2, prose[1]), (3, prose[1]), (2, prose[3]), (4, prose[2]), (None, near)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    single = exact.drop_duplicates(docs)
+    assert Counter((r.doc_id, r.text) for r in single.collect()) == Counter([(1, prose[0]), (3, prose[1]), (2, prose[3]), (4, prose[2]), (None, near)])
+    left = sorted(r.text for r in passages.cut_repeats(neardup.drop_near_duplicates(single)).collect())
+    assert left in (sorted(prose), sorted([prose[0], prose[1], prose[3], near]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    whole = [len(Tokenizer.from_file(bpe.tokenizer_file("byte_bpe_50k.json")).encode(t, add_special_tokens=False).ids) for t in left]
+    packed = corpus_pipeline.run(spark, str(tmp_path)).agg(F.sum("length")).first()[0]
+    assert abs(packed - sum(whole)) <= 2 * len(whole)
+
+
 def test_operators_on_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     for result in (sharding.shard_documents(none), quality.judge_quality(none), exact.duplicate_groups(none),
