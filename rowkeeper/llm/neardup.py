@@ -7,7 +7,8 @@ each of 64 ranges.
 1. Documents with equal shingle sets become one.
 2. Each range's retained values, taken together, are the key of an inverted
    list.  Similar documents agree in some range; a passage that thousands of
-   otherwise different documents share seldom fills one.
+   otherwise different documents share seldom fills one.  Short documents
+   leave most ranges empty; pairs of their smallest hashes are the keys instead.
 3. Within a list, the union of two sketches estimates the similarity; unlikely
    pairs stop there.
 4. The full shingle sets of the remaining pairs decide.
@@ -35,8 +36,10 @@ from rowkeeper.session import cut
 #: Documents are linked when 100 * shared shingles >= PERCENT * all shingles of both.
 PERCENT = 80
 #: Hash ranges whose values are retained.  A pair right at the threshold agrees in none of them
-#: with a probability of 2e-8, a more similar one far more seldom.
+#: with a probability of at most 3e-8, a more similar one far more seldom.
 RANGES = 40
+#: Sets of up to this size would fill too few ranges for that.  Links from them are found by pairs of small hashes.
+SHORT = 57
 #: Set sizes are classed by powers of this; linked documents are at most one class apart.
 CLASS = 1.5
 #: Standard errors that an estimate may lie below the threshold.
@@ -82,14 +85,32 @@ def _sketches(text: np.ndarray, hashes: np.ndarray, n_texts: int, ranges: int) -
     return (prints[:, 0::2] | prints[:, 1::2] << 4).copy().view("<u8")
 
 
+def _short_keys(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, list key) for each pair of the smallest hashes of each text that a set of up to ``SHORT`` can be linked with.
+
+    Linked sets share at least PERCENT % of either.  So at most the rest comes
+    before the two smallest shared hashes, and both sets have that pair.
+    """
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    heads = np.cumsum(sizes) - sizes
+    # Smaller sets are linked with equal ones only.
+    for size in range(-(-PERCENT // (100 - PERCENT)), 100 * SHORT // PERCENT + 1):
+        of_size = np.flatnonzero(sizes == size)
+        if len(of_size):
+            i, j = np.triu_indices(size + (-PERCENT * size // 100) + 2, 1)
+            at = heads[of_size, None]
+            out.append((np.repeat(of_size, len(i)), mix(mix(hashes[at + i]) + hashes[at + j]).ravel()))
+    return tuple(map(np.concatenate, zip(*out)))
+
+
 def _keys(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text, list key) for each retained range of each text, empty ranges aside.
+    """(text, list key) for each retained range of each text, empty ranges aside, and for the pairs of short texts.
 
     A text also gets the ranges of the next size class if a linked text can be in it.
     """
-    out = []
+    out = [_short_keys(hashes, sizes)]
     own = np.floor(np.log(np.maximum(sizes, 1)) / np.log(CLASS) + 1e-9).astype(np.int64)
-    for size_class, in_class in ((own, sizes > 0), (own + 1, 100 * sizes >= PERCENT * CLASS ** (own + 1) - 1e-6)):
+    for size_class, in_class in ((own, sizes > SHORT), (own + 1, (sizes > SHORT) & (100 * sizes >= PERCENT * CLASS ** (own + 1) - 1e-6))):
         # Linked sets of this class differ in fewer shingles than it has ranges.
         n_ranges = np.floor(2 * (100 - PERCENT) / (100 + PERCENT) * CLASS ** (size_class + 1)).astype(np.uint64) + np.uint64(1)
         part = ((hashes >> np.uint64(32)) * n_ranges[text] >> np.uint64(32)).astype(np.int64)
@@ -101,7 +122,7 @@ def _keys(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.n
             owner = text[use[first]]
             label = (size_class[owner] * RANGES + part[use[first]]).astype(np.uint64)
             out.append((owner, mix(values ^ mix(label))))
-    return tuple(map(np.concatenate, zip(*out))) if out else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+    return tuple(map(np.concatenate, zip(*out)))
 
 
 def _lists(values: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:

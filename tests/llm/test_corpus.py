@@ -69,6 +69,25 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, width, block, monkey
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_short_texts_at_the_threshold_share_a_list():
+    rng = np.random.default_rng(4)
+    for size in range(4, neardup.SHORT + 1):
+        for other in range(size, 5 * size // 4 + 1):
+            shared = -(-4 * (size + other) // 9)
+            if shared > size or shared == other:
+                continue
+            sets = []
+            for _ in range(40):
+                drawn = rng.integers(0, 1 << 64, size + other - shared, np.uint64)
+                sets += [np.sort(drawn[:size]), np.sort(drawn[size - shared:])]
+            sizes = np.array([len(s) for s in sets])
+            text, hashes = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+            owner, keys = neardup._keys(text, hashes, sizes)
+            assert all(np.intersect1d(keys[owner == i], keys[owner == i + 1]).size for i in range(0, len(sets), 2))
+            sketch = neardup._sketches(text, hashes, len(sets), neardup.COARSE)
+            assert neardup._likely(sketch, sizes, np.arange(0, len(sets), 2), np.arange(1, len(sets), 2)).all()
+
+
 def test_blocks_find_every_link():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 60, 60)
