@@ -3,8 +3,10 @@
 A passage is a window of consecutive words.  Equal windows contain the same
 rarest-looking word group (the one with the smallest hash), so windows are
 bundled by it into segments, and equal windows end up under the same key.
-Keys that occur once are done.  The distinct segments of the others are dealt
-to shards of bounded size.  Each shard is held as a compressed full-text
+Keys that occur once are done.  A word group that very many different segments
+share, such as a common line, would fill a shard beyond its size: their windows
+are keyed one by one instead.  The distinct segments are dealt to shards of
+bounded size.  Each shard is held as a compressed full-text
 index, and backward search finds how far each segment's text occurs twice.
 """
 
@@ -29,7 +31,7 @@ GROUP = 5
 #: Bytes of a word's hash that tell words apart in a shard.  Two windows that differ in one word
 #: only are taken for equal with a probability of 2**-40.
 WORD_BYTES = 5
-#: Words that one index holds; more only if a single key has more.
+#: Words that one index holds, and words of distinct segments that one key may have.
 SHARD_WORDS = 1 << 20
 
 
@@ -71,6 +73,57 @@ def _describe(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, "key bigint, digest bigint, row bigint, first int, size int")
 
 
+def _recurring(segments: DataFrame) -> DataFrame:
+    """The segments whose key occurs more than once."""
+    repeated = (segments.groupBy("key", F.pmod("key", F.lit(2)).alias("_h")).agg(F.count(F.lit(1)).alias("n"))
+                .filter("n > 1").select("key"))
+    return segments.join(repeated, "key")
+
+
+def _windows(listed: DataFrame, window: int) -> DataFrame:
+    """Each window of the segments that are listed with each text, as a segment with a key of its own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = words(part.column("text"))
+                segments = part.column("segments")
+                text = np.repeat(np.arange(len(part)), segments.value_lengths().to_numpy())
+                first, size = (segments.flatten().field(i).to_numpy().astype(np.int64) for i in range(2))
+                n = size - window + 1
+                text, at = np.repeat(text, n), np.repeat(first - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+                start = found.bounds[text] + at
+                order = np.argsort(start, kind="stable")
+                text, at, start = text[order], at[order], start[order]
+                digest = pa.array(span_hashes(found.hashes, start, start + window).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [digest, digest, part.column("row").take(pa.array(text)), pa.array(at, pa.int32()),
+                     pa.array(np.full(len(at), window), pa.int32())], ["key", "digest", "row", "first", "size"])
+
+    return listed.select("row", "text", "segments").mapInArrow(run, "key bigint, digest bigint, row bigint, first int, size int")
+
+
+def _split_long_keys(found: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """``found`` with single windows for the segments of each key that has more than SHARD_WORDS distinct words."""
+    def long(segments: DataFrame) -> DataFrame:
+        return (segments.groupBy("key", F.pmod("key", F.lit(2)).alias("_h")).agg(F.sum("size").alias("n"))
+                .filter(F.col("n") > SHARD_WORDS).select("key"))
+
+    keys = cut(long(found))  # copies count here, so that few keys are left to tell distinct segments apart
+    if keys.isEmpty():
+        return found
+    # Grouped by digest, not by key as the join is, so that the join can split a hot key.
+    distinct = (found.join(keys, "key", "left_semi").groupBy("digest")
+                .agg(F.min("key").alias("key"), F.min("size").alias("size")))
+    keys = cut(long(distinct))
+    if keys.isEmpty():
+        return found
+    # Equal texts have one row hash; their segments are listed once for each of them.
+    listed = (found.join(keys, "key", "left_semi").groupBy("row")
+              .agg(F.collect_list(F.struct("first", "size")).alias("segments")))
+    windows = _windows(texts.dropDuplicates(["row"]).join(listed, "row"), window)
+    return cut(found.join(keys, "key", "left_anti").unionByName(_recurring(windows)))
+
+
 def _texts(examples: DataFrame) -> DataFrame:
     """The word hashes of the segments that are listed with each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,9 +269,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     texts = keyed.filter("text IS NOT NULL").select(F.col("_row").alias("row"), "text")
     segments = _describe(texts, window)
-    repeated = (segments.groupBy("key", F.pmod("key", F.lit(2)).alias("_h")).agg(F.count(F.lit(1)).alias("n"))
-                .filter("n > 1").select("key"))
-    found = cut(segments.join(repeated, "key"))
+    found = _split_long_keys(cut(_recurring(segments)), texts, window)
     examples = (found.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("copies"),
                                                    F.min(F.struct("row", "first", "size")).alias("at"))
                 .groupBy("at.row").agg(F.collect_list(F.struct("key", "digest", "at.first", "at.size", "copies")).alias("segments")))

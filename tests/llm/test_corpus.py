@@ -118,6 +118,25 @@ def test_repeated_passages_equal_brute_force(spark, odd_docs, window):
     assert passages.cut_repeats(odd_docs, window).columns == odd_docs.columns
 
 
+def test_a_common_line_does_not_fill_one_index(spark, monkeypatch):
+    rng = random.Random(6)
+    line, prose = [f"e{i}" for i in range(20)], lambda: [f"w{rng.randrange(10**6)}" for _ in range(40)]
+    texts = [" ".join(prose() + line + prose()) for _ in range(300)]
+    texts += [texts[0], "x " + texts[1], " ".join(texts[2].split()[30:70])]
+    docs = documents(spark, texts)
+    docs = docs.unionByName(docs.filter("doc_id = 5"))
+    search, limit = passages.repeated_windows, 2000
+
+    def bounded(words, heads, copies, window):
+        assert heads[-1] <= 2 * limit
+        return search(words, heads, copies, window)
+
+    monkeypatch.setattr(passages, "SHARD_WORDS", limit)
+    monkeypatch.setattr(passages, "repeated_windows", bounded)
+    left = Counter((r.doc_id, r._n_removed) for r in passages.remove_repeats(docs).collect() if r._n_removed)
+    assert left == Counter({(0, 100): 1, (300, 100): 1, (1, 100): 1, (301, 100): 1, (2, 40): 1, (302, 40): 1, (5, 100): 2})
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"])
 def test_bpe_equals_the_libraries_and_decodes(spark, odd_docs, name):
     path = bpe.tokenizer_file(name)
