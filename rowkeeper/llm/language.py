@@ -19,6 +19,8 @@ from rowkeeper.llm.common import read
 #: The sample that is learned from: this many documents of each language, this
 #: many characters of each, and this many bytes in the dictionary.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 400, 2000, 1 << 17
+#: Groups that each language's documents are dealt to while the sample is chosen.
+SAMPLE_PARTS = 64
 #: Bytes compressed at a time, so that a long text cannot become its own dictionary.
 PIECE = 2048
 LEVEL = 3
@@ -40,12 +42,16 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     """Sample text for each ``lang`` of ``text, lang, doc_id``, a bounded amount whatever the input.
 
     The documents are chosen by a hash of their id.  Rows without text or
-    language are passed over.
+    language are passed over.  A language's documents are first thinned out in
+    many tasks, by another hash of the id, so that no task gets the best of all tasks.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    order = [F.xxhash64("doc_id"), "doc_id", "text"]
     sample = (labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
               .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_DOCUMENTS))
+              .withColumn("part", F.pmod(F.hash("doc_id"), F.lit(SAMPLE_PARTS))))
+    for group in (["lang", "part"], ["lang"]):
+        ranked = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        sample = sample.withColumn("rank", ranked).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
     texts: dict[str, list[bytes]] = {}
     for row in sample.orderBy("lang", "rank").select("lang", "text").toLocalIterator():
         texts.setdefault(row["lang"], []).append(_plain(row["text"]))
@@ -90,13 +96,13 @@ def identify(docs: DataFrame, model: dict[str, bytes], out: str = "language") ->
 
 
 def held_out() -> Column:
-    """Whether a document is kept from the learning sample: one in five, by its id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    """Whether a document is kept from the learning sample: one in five, by its id; none without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def drop_undecided(docs: DataFrame) -> DataFrame:
     """The documents whose text is in a learned language; all columns stay."""
-    model = learn(docs.filter(~F.coalesce(held_out(), F.lit(False))))
+    model = learn(docs.filter(~held_out()))
     return identify(docs, model, "_language").filter("NOT _language.rejected").drop("_language")
 
 
