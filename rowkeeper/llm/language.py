@@ -19,8 +19,8 @@ from rowkeeper.llm.common import read
 #: The sample that is learned from: this many documents of each language, this
 #: many characters of each, and this many bytes in the dictionary.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 400, 2000, 1 << 17
-#: Groups that each language's documents are dealt to while the sample is chosen.
-SAMPLE_PARTS = 64
+#: Groups of input tasks from which the sample is chosen separately at first.
+SAMPLE_PARTS = 32
 #: Bytes compressed at a time, so that a long text cannot become its own dictionary.
 PIECE = 2048
 LEVEL = 3
@@ -42,13 +42,13 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     """Sample text for each ``lang`` of ``text, lang, doc_id``, a bounded amount whatever the input.
 
     The documents are chosen by a hash of their id.  Rows without text or
-    language are passed over.  A language's documents are first thinned out in
-    many tasks, by another hash of the id, so that no task gets the best of all tasks.
+    language are passed over.  The best of all input tasks are first thinned out
+    in :data:`SAMPLE_PARTS` groups of tasks, so that no task gets all of them.
     """
     order = [F.xxhash64("doc_id"), "doc_id", "text"]
     sample = (labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
               .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-              .withColumn("part", F.pmod(F.hash("doc_id"), F.lit(SAMPLE_PARTS))))
+              .withColumn("part", F.spark_partition_id() % SAMPLE_PARTS))
     for group in (["lang", "part"], ["lang"]):
         ranked = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         sample = sample.withColumn("rank", ranked).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
