@@ -13,10 +13,12 @@ each of 64 ranges.
    pairs stop there.
 4. The full shingle sets of the remaining pairs decide.
 
-Each document of a list is first tried with only one partner, so that a group
-of n near copies costs about n comparisons and not n * n.  Lists are then read
-again for likely pairs that are not in the same component yet.  Documents that
-such pairs connect are compared in bounded blocks; only links leave a block.
+Each document of a list is first tried with only one partner, and in a long
+list it is compared with a few unlike ones only, so that a group of n near copies
+costs about n comparisons and not n * n.  Lists are then read again for likely
+pairs that are not in the same component yet; a long one is dealt to tasks in
+blocks.  Documents that such pairs connect are compared in bounded blocks, and a
+block returns only as many links as connect its components.
 """
 
 from __future__ import annotations
@@ -219,23 +221,55 @@ def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-def _likely_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sketches and set sizes of the rows, and the first row and the length of each list."""
     keys, sizes = batch.column("key").to_numpy(), batch.column("n_shingles").to_numpy()
     sketch = np.stack([batch.column(s).to_numpy().view(np.uint64) for s in SKETCH], 1)
     heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    for i, j in _pairs_in_lists(heads, np.diff(np.append(heads, len(keys)))):
+    return sketch, sizes, heads, np.diff(np.append(heads, len(keys)))
+
+
+def _likely_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    sketch, sizes, heads, lengths = _columns(batch)
+    for i, j in _pairs_in_lists(heads, lengths):
         fits = _likely(sketch, sizes, i, j)
         yield i[fits], j[fits]
 
 
+def _to_representatives(sketch: np.ndarray, sizes: np.ndarray, rows: np.ndarray, partner: np.ndarray, paired: np.ndarray) -> None:
+    """Find partners in one long list, comparing each row with up to ``BLOCK`` unlike ones only.
+
+    A row without a likely partner becomes a representative.  If there are too
+    many, all rows that are still alone count as paired, for a later, full comparison.
+    """
+    chosen = rows[:0]
+    for first in range(0, len(rows), BLOCK):
+        block = rows[first:first + BLOCK]
+        for others in (chosen, block):
+            alone = block[partner[block] == len(partner)]
+            i, j = (x.ravel() for x in np.meshgrid(others, alone, indexing="ij"))
+            i, j = i[i < j], j[i < j]
+            fits = _likely(sketch, sizes, i, j)
+            np.minimum.at(partner, j[fits], i[fits])
+            paired[i[fits]] = paired[j[fits]] = True
+        chosen = np.append(chosen, block[partner[block] == len(partner)])[:BLOCK]
+    if len(chosen) == BLOCK:
+        paired[rows] = True
+
+
 def _first_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The members of each list that have a likely partner, with the first one before them or NULL."""
     for batch in _whole_lists(batches):
+        sketch, sizes, heads, lengths = _columns(batch)
         partner = np.full(len(batch), len(batch))
         paired = np.zeros(len(batch), bool)
-        for i, j in _likely_pairs(batch):
-            np.minimum.at(partner, j, i)
-            paired[i] = paired[j] = True
+        short = lengths <= BLOCK
+        for i, j in _pairs_in_lists(heads[short], lengths[short]):
+            fits = _likely(sketch, sizes, i, j)
+            np.minimum.at(partner, j[fits], i[fits])
+            paired[i[fits]] = paired[j[fits]] = True
+        for head, length in zip(heads[~short].tolist(), lengths[~short].tolist()):
+            _to_representatives(sketch, sizes, np.arange(head, head + length), partner, paired)
         kept = np.flatnonzero(paired)
         first = partner[kept]
         ids = batch.column("id").take(pa.array(np.where(first == len(batch), 0, first), mask=first == len(batch)))
@@ -272,7 +306,7 @@ def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links_in_block(table: pa.Table) -> pa.Table:
-    """One link from each document of a block to each other component that it is similar enough to."""
+    """Links that connect the components of a block as far as similar documents do, fewer than it has components."""
     table = table.combine_chunks()
     sets = table.column("shingles").combine_chunks()
     sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
@@ -281,18 +315,22 @@ def _links_in_block(table: pa.Table) -> pa.Table:
     symbols = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
     heads = np.cumsum(sizes) - sizes
     present = np.zeros(len(symbols) and int(symbols.max()) + 1, np.int64)
-    crossing = len(np.unique(block)) > 1
-    found: list[tuple[int, int]] = []
+    within = len(np.unique(block)) == 1
+    first = np.unique(component, return_index=True, return_inverse=True)
+    start = first[1][first[2]]
+    parent = start.copy()
     for i in range(len(ids)):
+        apart = (parent != parent[i]) & (within | (block != block[i]))
+        if not apart.any():
+            continue
         own = symbols[heads[i]:heads[i] + sizes[i]]
         present[own] = 1
         shared = np.add.reduceat(present[symbols], heads)
         present[own] = 0
-        near = np.flatnonzero((100 * shared >= PERCENT * (sizes + sizes[i] - shared)) & (component != component[i])
-                              & (~crossing | (block != block[i])))
-        found += [(ids[i], ids[near[k]]) for k in np.unique(component[near], return_index=True)[1]]
-    a, b = np.array(found, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a.copy(), "b": b.copy()})
+        near = np.flatnonzero(apart & (100 * shared >= PERCENT * (sizes + sizes[i] - shared)))
+        _merge(parent, np.full(len(near), i), near)
+    moved = np.flatnonzero((start == np.arange(len(ids))) & (parent != start))
+    return pa.table({"a": ids[moved], "b": ids[parent[moved]]})
 
 
 def _remaining_links(groups: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
@@ -314,6 +352,15 @@ def _remaining_links(groups: DataFrame, found: DataFrame, sets: DataFrame) -> Da
             .groupBy("part", "low", "high").applyInArrow(_links_in_block, "a bigint, b bigint"))
 
 
+def _in_block_pairs(lists: DataFrame) -> DataFrame:
+    """Replace each list of several blocks by one for every two of them, under a ``key`` of its own."""
+    block = F.pmod(F.hash("id"), F.col("n_blocks"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1),
+                        lambda other: F.xxhash64("key", F.least(block, other), F.greatest(block, other)))
+    return (lists.withColumn("key", F.explode(F.when(F.col("n_blocks") > 1, pairs).otherwise(F.array("key"))))
+            .drop("n_blocks"))
+
+
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -360,9 +407,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5) -> DataFrame:
     links = cut(_confirmed(tried, sets))
     found = least_neighbours(links)
     labelled = cut(listed.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    mixed = (labelled.groupBy("key", F.pmod("key", F.lit(2)).alias("_h")).agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .filter("x < y").select("key"))
-    rest = (labelled.join(mixed, "key", "left_semi").join(sets.select("id", "fine"), "id").repartition("key").sortWithinPartitions("key", "id").mapInArrow(_open_pairs, "a bigint, b bigint"))
+    mixed = (labelled.groupBy("key", F.pmod("key", F.lit(2)).alias("_h"))
+             .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
+             .filter("x < y").select("key", "n_blocks"))
+    rest = (_in_block_pairs(labelled.join(mixed, "key")).join(sets.select("id", "fine"), "id")
+            .repartition("key").sortWithinPartitions("key", "id").mapInArrow(_open_pairs, "a bigint, b bigint"))
     found = components(links.union(_remaining_links(components(rest), found, sets)))
     named = (classes.select(*same_set, "id").join(found, "id", "left")
              .select(*same_set, F.coalesce("component", "id").alias("component")))
@@ -373,16 +422,28 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns.
+    """One row of each group of near duplicates, with all its columns.
 
-    Documents are told apart by doc_id, or by their texts if any doc_id is
-    missing or shared.  Rows with equal texts then stay or go together.
+    Texts are grouped, whatever their doc_ids.  Of a group, the row with the
+    least doc_id stays, a missing one counting as the largest; of several such
+    rows the one whose text has the least hash, and one of them if that row is
+    repeated.  Texts without words stay.
     """
-    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 OR doc_id IS NULL")
-    name = F.col("doc_id") if unclear.isEmpty() else F.xxhash64("text")
-    dropped = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), width).filter("NOT kept")
-    return (docs.withColumn("_name", name).join(dropped.select(F.col("doc_id").alias("_name")), "_name", "left_anti")
-            .select(docs.columns))
+    named = docs.withColumn("_name", F.xxhash64("text"))
+    groups = (near_duplicate_groups(named.select(F.col("_name").alias("doc_id"), "text"), width).filter("n_shingles > 0")
+              .select(F.col("doc_id").alias("_name"), F.col("component_id").alias("_group")).distinct())
+    rows = cut(named.groupBy("_name", F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")).join(groups, "_name"))
+    rank = F.struct(F.col("_id").isNull().alias("missing"), "_id", "_name")
+    # Grouped on one column more than the join uses, so that the join can split a large group.
+    best = rows.groupBy("_group", F.pmod("_group", F.lit(2)).alias("_h")).agg(F.min(rank).alias("_best")).drop("_h")
+    several = cut(rows.join(best, "_group").withColumn("_kept", rank.eqNullSafe(F.col("_best"))).filter("NOT _kept OR _n > 1")
+                  .select(F.col("_name").alias("_text"), "_id", "_kept"))
+    same = (F.col("_name") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    left = named.join(several, same, "left_anti")
+    repeated = several.filter("_kept")
+    if not repeated.isEmpty():
+        left = left.unionByName(named.join(repeated, same, "left_semi").dropDuplicates(["_name"]))
+    return left.select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

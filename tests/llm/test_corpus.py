@@ -88,15 +88,63 @@ def test_short_texts_at_the_threshold_share_a_list():
             assert neardup._likely(sketch, sizes, np.arange(0, len(sets), 2), np.arange(1, len(sets), 2)).all()
 
 
-def test_blocks_find_every_link():
+def _connected(links, n):
+    group = list(range(n))
+    for _ in range(n):
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return group
+
+
+def test_blocks_connect_what_links_connect():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 60, 60)
-    sets = [np.unique(np.where(rng.random(60) < 0.1, rng.integers(0, 1 << 60, 60), base)) for _ in range(12)]
-    table = pa.table({"id": np.arange(12), "component": np.arange(12), "block": np.zeros(12, int), "shingles": pa.array(sets)})
-    links = {tuple(sorted(x)) for x in zip(*neardup._links_in_block(table).to_pydict().values())}
-    want = {(i, j) for i in range(12) for j in range(i + 1, 12)
-            if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
-    assert links == want and want
+    sets = [np.unique(np.where(rng.random(60) < 0.1, rng.integers(0, 1 << 60, 60), base)) for _ in range(60)]
+    known = np.arange(60) // 2 * 2
+    table = pa.table({"id": np.arange(60), "component": known, "block": np.zeros(60, int), "shingles": pa.array(sets)})
+    links = list(zip(*neardup._links_in_block(table).to_pydict().values()))
+    every = [(i, j) for i in range(60) for j in range(i + 1, 60)
+             if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))]
+    of_old = list(enumerate(known.tolist()))
+    assert _connected(links + of_old, 60) == _connected(every + of_old, 60)
+    assert 0 < len(links) < len(set(known.tolist()))
+
+
+def test_a_long_list_is_compared_with_few_documents(monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 16)
+    tried = []
+    likely = neardup._likely
+    monkeypatch.setattr(neardup, "_likely", lambda sketch, sizes, i, j: tried.append(len(i)) or likely(sketch, sizes, i, j))
+    rng = np.random.default_rng(3)
+    kinds = rng.integers(1, 1 << 62, (5, 4), np.uint64)
+
+    def search(sketch):
+        n = len(sketch)
+        partner, paired = np.full(n, n), np.zeros(n, bool)
+        neardup._to_representatives(sketch, np.full(n, 200), np.arange(n), partner, paired)
+        return partner, paired
+
+    of_kind = rng.integers(0, 5, 2000)
+    partner, paired = search(kinds[of_kind])
+    assert paired.all() and (partner == 2000).sum() == 5 and sum(tried) < 2000 * 32
+    found = partner < 2000
+    assert (of_kind[partner[found]] == of_kind[found]).all()
+    # More unlike documents than are kept for comparison: all stay in the list for the later, full comparison.
+    assert search(rng.integers(1, 1 << 62, (100, 4), np.uint64))[1].all()
+
+
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    rng = random.Random(8)
+    prose = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(6)]
+    near = [text + " end" for text in prose]
+    # Made up: near copies with larger ids, one without an id, blank texts.
+    rows = [(10 * i, t) for i, t in enumerate(prose)] + [(10 * i + 2, t) for i, t in enumerate(near)] + [(None, near[0] + " more"), (7, ""), (8, None)]
+    stays = lambda extra: Counter((r.doc_id, r.text) for r in neardup.drop_near_duplicates(
+        spark.createDataFrame(rows + extra, "doc_id long, text string")).collect())
+    want = Counter([(10 * i, t) for i, t in enumerate(prose)] + [(7, ""), (8, None)])
+    assert stays([]) == want
+    for extra in [(None, "another text without an id")], [(20, "another text that shares an id")], [(20, prose[2])]:
+        assert stays(extra) == want + Counter(e for e in extra if e[1] not in prose)
 
 
 def test_components_of_a_long_chain(spark):
@@ -288,7 +336,7 @@ def test_pipeline_keeps_one_whole_text_of_repeated_and_nameless_rows(spark, tmp_
     single = exact.drop_duplicates(docs)
     assert Counter((r.doc_id, r.text) for r in single.collect()) == Counter([(1, prose[0]), (3, prose[1]), (2, prose[3]), (4, prose[2]), (None, near)])
     left = sorted(r.text for r in passages.cut_repeats(neardup.drop_near_duplicates(single)).collect())
-    assert left in (sorted(prose), sorted([prose[0], prose[1], prose[3], near]))
+    assert left == sorted(prose)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     whole = [len(Tokenizer.from_file(bpe.tokenizer_file("byte_bpe_50k.json")).encode(t, add_special_tokens=False).ids) for t in left]
     packed = corpus_pipeline.run(spark, str(tmp_path)).agg(F.sum("length")).first()[0]
