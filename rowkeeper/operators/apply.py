@@ -6,7 +6,8 @@ Order of work (every step is a join or a grouped aggregation on keys):
    customer and order inserts after the stored high-water mark.
 2. Key changes of customers and orders are refused while child rows still
    reference the old key; accepted ones become a delete of the old key and an
-   insert of the new one.
+   insert of the new one.  Both halves share one fate: if the new row is
+   refused, or its key is taken, the old row stays.
 3. Reduce each table's changes to the net change per key (insert, update or
    delete with per-key presence semantics) and check the row rules (not
    null, length, range) on the final images; a failing key keeps its rows.
@@ -14,8 +15,9 @@ Order of work (every step is a join or a grouped aggregation on keys):
    change_id.
 4. Parents first: orders must reference an accepted customer; deleting a
    customer cascades to its orders along the *new* references, and deleting
-   an order to its lines.  A product delete is refused while a surviving line
-   references it.  Changed lines must reference accepted orders and products.
+   an order to its lines.  Changed lines must reference accepted orders and
+   products.  Product deletes come last: one is refused while any line that is
+   left references the product, also a line whose own change was refused.
 5. Recompute the totals of orders whose lines changed and stamp them;
    stamp every updated customer, order and product with ``now``.
 
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.time import ts_literal
 from rowkeeper.operators.feeds import one_per_change, well_formed
+from rowkeeper.operators.keys import key_set
 from rowkeeper.operators.lines import effective_changes, final_states, rows_after
 from rowkeeper.operators.mutations import key_changed, referencing_counts
 from rowkeeper.operators.numbering import number_rows
@@ -70,9 +73,10 @@ def number_keyless_inserts(table: DataFrame, feed: DataFrame, key: str) -> DataF
 
 
 def split_rekeys(feed: DataFrame, key: str, child: DataFrame, fk: str
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Returns ``(changes, refused)``: accepted key changes become delete + insert;
-    refused ones (children still reference the old key) are reported."""
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Returns ``(changes, refused, moves)``: accepted key changes become delete + insert
+    and are listed in ``moves`` (``change_id, old, new``); refused ones (children
+    still reference the old key) are reported."""
     rekey = (F.col("op") == "U") & key_changed(key)
     moves = feed.filter(rekey).withColumn("_old", F.col(f"before.{key}"))
     counted = referencing_counts(moves, "_old", child, fk, "_refs")
@@ -83,13 +87,22 @@ def split_rekeys(feed: DataFrame, key: str, child: DataFrame, fk: str
     split = (ok.select("change_id", F.lit("D").alias("op"), "ts", "before", null_row.alias("after"))
              .unionByName(ok.select("change_id", F.lit("I").alias("op"), "ts", null_row.alias("before"),
                                     "after")))
-    return feed.filter(~rekey).unionByName(split), refused
+    moves = ok.select("change_id", F.col(f"before.{key}").alias("old"), F.col(f"after.{key}").alias("new"))
+    return feed.filter(~rekey).unionByName(split), refused, moves
 
 
-def _net(current: DataFrame, changes: DataFrame, spec: TableSpec, now: str) -> tuple[DataFrame, DataFrame]:
-    """``(effective, finals)``; finals are flattened with the row-rule ``reasons``
-    and updated rows stamped with ``now``."""
-    effective = cut(effective_changes(current, changes, key=spec.key).filter("_effective"))
+def _net(current: DataFrame, changes: DataFrame, spec: TableSpec, now: str, moves: DataFrame | None = None
+         ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """``(effective, finals, moves)``; finals are flattened with the row-rule ``reasons``
+    and updated rows stamped with ``now``.
+
+    A key change whose new key is taken, or whose old one is absent, is refused
+    here; the ``moves`` returned are the others.
+    """
+    judged = effective_changes(current, changes, key=spec.key)
+    effective = cut(judged if moves is not None else judged.filter("_effective"))
+    idle = effective.filter("NOT _effective") if moves is not None else None
+    effective = effective.filter("_effective")
     finals = final_states(effective)
     image = F.col("_image")
     if "updated_at" in spec.column_names:
@@ -98,7 +111,31 @@ def _net(current: DataFrame, changes: DataFrame, spec: TableSpec, now: str) -> t
     flat = finals.select("_k", "_init", "_present", "_last_change", image.alias("_image"),
                          *[F.col(f"_image.{c}").alias(c) for c in spec.column_names])
     reasons = F.when(F.col("_present"), reasons_of(row_checks(spec))).otherwise(F.array().cast("array<string>"))
-    return effective, flat.withColumn("reasons", reasons)
+    flat = flat.withColumn("reasons", reasons)
+    if moves is None:
+        return effective, flat, None
+    halves = cut(moves.join(idle.groupBy("change_id").agg(F.max(F.col("op") == "I").alias("taken")), "change_id", "left"))
+    flat = _add_reason(flat, halves.filter("taken").select(F.col("old").alias("_k")), "duplicate_key")
+    flat = _add_reason(flat, halves.filter("NOT taken").select(F.col("new").alias("_k")), "missing_key")
+    return effective, flat, halves.filter("taken IS NULL").select("old", "new")
+
+
+def _halves_apart(finals: DataFrame, moves: DataFrame) -> DataFrame:
+    """Accepted keys (``_k``) whose other half of a key change is refused."""
+    refused = finals.filter(F.size("reasons") > 0).select("_k")
+    other = (moves.join(refused.withColumnRenamed("_k", "old"), "old", "left_semi").select(F.col("new").alias("_k"))
+             .unionByName(moves.join(refused.withColumnRenamed("_k", "new"), "new", "left_semi").select(F.col("old").alias("_k"))))
+    return _accepted(finals).join(other, "_k", "left_semi").select("_k")
+
+
+def _with_whole_moves(finals: DataFrame, moves: DataFrame) -> DataFrame:
+    """Refuse both halves of a key change if one is refused, along chains of key changes too."""
+    while True:
+        finals = cut(finals)
+        apart = cut(_halves_apart(finals, moves))
+        if apart.isEmpty():
+            return finals
+        finals = _add_reason(finals, apart, "key_change_refused")
 
 
 def _add_reason(finals: DataFrame, bad: DataFrame, name: str) -> DataFrame:
@@ -114,7 +151,7 @@ def _accepted(finals: DataFrame) -> DataFrame:
     return finals.filter(F.size("reasons") == 0)
 
 
-def _without_email_clashes(customers: DataFrame, finals: DataFrame) -> DataFrame:
+def _without_email_clashes(customers: DataFrame, finals: DataFrame, moves: DataFrame) -> DataFrame:
     """Reject customers whose email is taken: by a stored row, or by an earlier change of the batch.
 
     Only accepted changes claim an email.  A rejected one leaves the stored row
@@ -122,7 +159,7 @@ def _without_email_clashes(customers: DataFrame, finals: DataFrame) -> DataFrame
     nothing more is rejected.
     """
     while True:
-        finals = cut(finals)
+        finals = _with_whole_moves(finals, moves)
         accepted = _accepted(finals)
         unchanged = customers.join(accepted.select(F.col("_k").alias("customer_id")), "customer_id", "left_anti")
         live = accepted.filter(F.col("_present") & F.col("email").isNotNull()).select("_k", "email", "_last_change")
@@ -166,20 +203,20 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
     o_feed = number_keyless_inserts(orders, clean["order_changes"], "order_id")
     p_feed = number_keyless_inserts(products, clean["product_changes"], "product_id")
     i_feed = number_keyless_inserts(items, clean["item_changes"], "order_item_id")
-    c_feed, c_refused = split_rekeys(c_feed, "customer_id", orders, "customer_id")
-    o_feed, o_refused = split_rekeys(o_feed, "order_id", items, "order_id")
+    c_feed, c_refused, c_moves = split_rekeys(c_feed, "customer_id", orders, "customer_id")
+    o_feed, o_refused, o_moves = split_rekeys(o_feed, "order_id", items, "order_id")
 
     # Customers: row rules, then emails (the stored row wins, then the lowest change_id).
-    _, c_fin = _net(customers, c_feed, CUSTOMERS, now)
-    c_fin = _without_email_clashes(customers, c_fin)
+    _, c_fin, c_moves = _net(customers, c_feed, CUSTOMERS, now, c_moves)
+    c_fin = _without_email_clashes(customers, c_fin, c_moves)
     c_ok = _accepted(c_fin)
     customers_new = rows_after(customers, c_ok, "customer_id", CUSTOMERS.column_names)
     deleted_customers = c_ok.filter(F.col("_init") & ~F.col("_present")).select(F.col("_k").alias("customer_id"))
 
     # Orders: must reference an accepted customer; cascade from deleted customers.
-    _, o_fin = _net(orders, o_feed, ORDERS, now)
-    o_fin = cut(_add_reason(o_fin, _missing_parent(o_fin, "customer_id", customers_new.select("customer_id")),
-                            "orphan"))
+    _, o_fin, o_moves = _net(orders, o_feed, ORDERS, now, o_moves)
+    o_fin = _add_reason(o_fin, _missing_parent(o_fin, "customer_id", customers_new.select("customer_id")), "orphan")
+    o_fin = _with_whole_moves(o_fin, o_moves)
     o_ok = _accepted(o_fin)
     orders_tmp = rows_after(orders, o_ok, "order_id", ORDERS.column_names)
     cascaded_orders = orders_tmp.join(deleted_customers, "customer_id", "left_semi").select("order_id")
@@ -187,26 +224,24 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
     removed_orders = cut(o_ok.filter(F.col("_init") & ~F.col("_present")).select(F.col("_k").alias("order_id"))
                          .unionByName(cascaded_orders).distinct())
 
-    # Products: row rules; deletes are decided after the lines.
-    _, p_fin = _net(products, p_feed, PRODUCTS, now)
-
-    # Lines: row rules, cascade from removed orders, restrict product deletes, then orphans.
-    i_eff, i_fin = _net(items, i_feed, ORDER_ITEMS, now)
-    i_ok = _accepted(i_fin)
-    surviving = rows_after(items, i_ok, "order_item_id", ORDER_ITEMS.column_names) \
-        .join(removed_orders, "order_id", "left_anti")
-    deleting = _accepted(p_fin).filter(F.col("_init") & ~F.col("_present"))
-    blocked = deleting.join(surviving.select(F.col("product_id").alias("_k")).distinct(), "_k", "left_semi")
-    p_fin = cut(_add_reason(p_fin, blocked, "restrict_delete"))
-    products_new = rows_after(products, _accepted(p_fin), "product_id", PRODUCTS.column_names)
+    # Lines: row rules, then orphans.  A product to be deleted still counts: a line left on it blocks the delete.
+    _, p_fin, _ = _net(products, p_feed, PRODUCTS, now)
+    known = (products.select("product_id")
+             .unionByName(_accepted(p_fin).filter("_present").select(F.col("_k").alias("product_id"))))
+    i_eff, i_fin, _ = _net(items, i_feed, ORDER_ITEMS, now)
     i_fin = _add_reason(i_fin, _missing_parent(i_fin, "order_id", orders_kept.select("order_id")), "orphan")
-    i_fin = cut(_add_reason(i_fin, _missing_parent(i_fin, "product_id", products_new.select("product_id")),
-                            "orphan"))
+    i_fin = cut(_add_reason(i_fin, _missing_parent(i_fin, "product_id", known), "orphan"))
     i_ok = _accepted(i_fin)
     lines_tmp = rows_after(items, i_ok, "order_item_id", ORDER_ITEMS.column_names)
     cascaded_lines = lines_tmp.join(removed_orders, "order_id", "left_semi").select("order_item_id")
     items_new = lines_tmp.join(removed_orders, "order_id", "left_anti")
 
+    # Products: a delete is refused while a line that is left references it.
+    deleting = _accepted(p_fin).filter(F.col("_init") & ~F.col("_present"))
+    blocked = deleting.join(key_set(items_new, "product_id", "_k"), "_k", "left_semi")
+    p_fin = cut(_add_reason(p_fin, blocked, "restrict_delete"))
+    products_new = rows_after(products, _accepted(p_fin), "product_id", PRODUCTS.column_names)
+
     # Totals of orders whose lines changed, then the orders table.
     applied_lines = i_eff.join(i_ok.select("_k"), "_k", "left_semi")
     touched = (applied_lines.select(F.col("before.order_id").alias("order_id"))

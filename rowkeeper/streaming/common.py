@@ -10,12 +10,11 @@ from rowkeeper.spec import STAGED
 
 def feed_stream(spark: SparkSession, folder: str, name: str,
                 files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files ``<name>*.parquet`` of ``folder`` with the feed's schema."""
-    reader = (spark.readStream.schema(STAGED[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the feed's files in ``folder``: ``<name>*.parquet``, each a file or a folder of part files."""
+    reader = spark.readStream.schema(STAGED[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -1,10 +1,17 @@
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from rowkeeper.plans import apply
+from rowkeeper.sources.extracts import read_table
 from tests.conftest import data
 
 
+TABLE_KEYS = {"customers": "customer_id", "products": "product_id", "order_headers": "order_id", "order_items": "order_item_id"}
+
+
 def golden(spark):
     """The small order database used by the golden cases (made-up rows)."""
     ts = "2024-01-01 00:00:00"
@@ -111,13 +118,52 @@ def test_whole_feeds_leave_no_orphans(spark, tmp_path, scale):
     out = str(tmp_path / "apply")
     counts = {r.table: r for r in apply.apply_row_changes(spark, data(scale), out=out).collect()}
     assert set(counts) == {"customers", "products", "order_headers", "order_items"}
-    items = spark.read.parquet(f"{out}/order_items.parquet")
-    orders = spark.read.parquet(f"{out}/order_headers.parquet")
-    log = spark.read.parquet(f"{out}/log")
-    changed = log.filter("table = 'order_items' AND action IN ('insert', 'update')").select(
-        F.col("key").alias("order_item_id"))
-    fresh = items.join(changed, "order_item_id", "left_semi")
-    assert fresh.join(orders, "order_id", "left_anti").count() == 0
+    after = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in counts}
+    before = {name: read_table(spark, data(scale), name) for name in counts}
+    for child, parent, key in (("order_headers", "customers", "customer_id"), ("order_items", "order_headers", "order_id"),
+                               ("order_items", "products", "product_id")):
+        orphans = [t[child].filter(F.col(key).isNotNull()).join(t[parent], key, "left_anti").select(TABLE_KEYS[child], key)
+                   for t in (after, before)]
+        assert orphans[0].subtract(orphans[1]).count() == 0, f"new orphans in {child}.{key}"
+    log = spark.read.parquet(f"{out}/log").filter("action IN ('delete', 'cascade')")
+    for name, key in TABLE_KEYS.items():
+        gone = before[name].select(key).filter(F.col(key).isNotNull()).subtract(after[name].select(key))
+        logged = log.filter(F.col("table") == name).select(F.col("key").alias(key))
+        assert gone.join(logged, key, "left_anti").count() == 0, f"rows of {name} are gone without a reason"
+
+
+def order(key, customer=2, status="new"):
+    day = dt.datetime(2024, 1, 1)
+    return {"order_id": key, "customer_id": customer, "order_date": day, "total_amount": Decimal("1.00"), "status": status,
+            "created_at": day, "updated_at": day}
+
+
+def test_a_key_change_is_applied_or_refused_as_one(spark):
+    """Made-up key changes of orders without lines: a bad new row, a taken key, an absent order, a chain that ends badly."""
+    t = golden(spark)
+    ids = (5, 6, 7, 8, 9)
+    t["order_headers"] = t["order_headers"].unionByName(spark.createDataFrame([order(i) for i in ids], t["order_headers"].schema))
+    moves = [(1, order(5), order(500, status=None)), (2, order(6), order(7)), (3, order(70), order(700)),
+             (4, order(8), order(800)), (5, order(800), order(801, customer=12345)), (6, order(9), order(900))]
+    out = run(spark, t, order_headers=feed(spark, t["order_headers"], [(i, "U", b, a) for i, b, a in moves]))
+    assert set(as_dict(out.tables["order_headers"], "order_id")) == {100, 101, 102, 5, 6, 7, 8, 900}
+    reasons = {r.key: set(r.reasons) for r in out.rejects.collect()}
+    assert reasons[6] == {"duplicate_key"} and reasons[700] == {"missing_key"} and "orphan" in reasons[801]
+    assert {5, 500, 8} <= reasons.keys() and 900 not in reasons
+
+
+def test_a_refused_line_change_keeps_its_product(spark):
+    """Made-up: line 3 may not move to an unknown order, so it stays on product 10, which then cannot be deleted."""
+    t = golden(spark)
+    items = t["order_items"].filter("order_item_id = 3").first().asDict()
+    t["order_items"] = t["order_items"].filter("order_item_id != 1")
+    gone = t["products"].filter("product_id = 10").first().asDict()
+    out = run(spark, t, products=feed(spark, t["products"], [(1, "D", gone, None)]),
+              order_items=feed(spark, t["order_items"], [(2, "U", items, dict(items, order_id=999, product_id=12))]))
+    assert 10 in as_dict(out.tables["products"], "product_id")
+    assert as_dict(out.tables["order_items"], "order_item_id")[3].product_id == 10
+    assert {(r.table, r.key): r.reasons for r in out.rejects.collect()} == {
+        ("products", 10): ["restrict_delete"], ("order_items", 3): ["orphan"]}
 
 
 def test_apply_once_then_nothing_pending(spark, small, tmp_path):
@@ -136,7 +182,6 @@ def test_apply_once_then_nothing_pending(spark, small, tmp_path):
 
 
 def person(key, email, first="Eve"):
-    import datetime as dt
     day = dt.datetime(2024, 1, 1)
     return {"customer_id": key, "first_name": first, "last_name": "Fox", "email": email, "phone": None,
             "created_at": day, "updated_at": day}
@@ -156,7 +201,6 @@ def test_rejected_changes_neither_claim_nor_free_an_email(spark):
 
 
 def test_product_and_line_inserts_without_a_key_get_one(spark):
-    import datetime as dt
     day = dt.datetime(2024, 1, 1)
     tables = golden(spark)
     line = {"order_item_id": None, "order_id": 102, "product_id": 10, "quantity": 4, "unit_price": None, "created_at": day}
