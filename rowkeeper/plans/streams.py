@@ -38,6 +38,14 @@ def stream_apply_once(spark: SparkSession, root: str, source: str | None = None,
                                       files_per_trigger=files_per_trigger)
 
 
+def stream_apply_within_horizon(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
+                                files_per_trigger: int | None = None, horizon: str = "1 day") -> DataFrame:
+    """Each pending line change once, remembering only recent ones; later arrivals are marked late."""
+    out = out or run_dir(spark, "stream_apply_within_horizon")
+    return delivery.stream_apply_within_horizon(spark, Tables(spark, root).applied_changes, source or root, out, horizon,
+                                                files_per_trigger=files_per_trigger)
+
+
 def stream_validated_item_ingest(spark: SparkSession, root: str, source: str | None = None,
                                  out: str | None = None,
                                  files_per_trigger: int | None = None) -> DataFrame:

@@ -6,6 +6,11 @@ still count -- use a RocksDB state store when the id set is large), turned
 into signed amounts, and summed per key together with the seed, which enters
 as a stream of its own.  After each micro-batch the keys it changed are
 published under a folder named by batch id.
+
+When a run has caught up with its feed, it merges what it published into the
+next version of the result, one row for each key.  The next run publishes after
+that version and never reads what came before, so reading costs as much as
+there are keys, not as much as was ever published.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.money import WIDE, line_amount
 from rowkeeper.operators.totals import line_totals
 from rowkeeper.sources.sinks import finished, write_if_absent
-from rowkeeper.streaming.common import feed_stream, run_to_end
+from rowkeeper.streaming.common import feed_stream, read_or_none, run_to_end
 
 
 def signed_line_amounts(changes: DataFrame) -> DataFrame:
@@ -32,10 +37,34 @@ def signed_line_amounts(changes: DataFrame) -> DataFrame:
             .select("s.*").filter(F.col("order_id").isNotNull()))
 
 
-def _latest(published: DataFrame | None, key: str, value: str) -> DataFrame | None:
-    if published is None:
-        return None
-    return published.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
+def last_version(spark: SparkSession, out: str) -> int:
+    """The number of finished versions under ``out``, found in logarithmic time; they are numbered from 1."""
+    done = lambda n: finished(spark, f"{out}/versions/{n}") is not None
+    low, high = 0, 1
+    while done(high):
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if done(middle) else (low, middle)
+    return low
+
+
+def merge_published(spark: SparkSession, out: str, version: int, key: str, value: str) -> DataFrame:
+    """Merge what was published after ``version`` into the next one, and return the current result.
+
+    Call it only when the stream has ended, with every batch complete.  A stop
+    before the new version is finished leaves the old one in force.
+    """
+    newer = read_or_none(spark, f"{out}/published/after={version}")
+    rows = None if newer is None else newer.select(key, value, "batch_id")
+    if version:
+        old = spark.read.parquet(finished(spark, f"{out}/versions/{version}"))
+        if rows is None:
+            return old
+        rows = rows.unionByName(old.withColumn("batch_id", F.lit(-1)))
+    target = f"{out}/versions/{version + 1}"
+    write_if_absent(rows.groupBy(key).agg(F.max_by(value, "batch_id").alias(value)), target)
+    return spark.read.parquet(finished(spark, target))
 
 
 def _seed_stream(spark: SparkSession, seed: DataFrame, path: str) -> DataFrame:
@@ -45,10 +74,10 @@ def _seed_stream(spark: SparkSession, seed: DataFrame, path: str) -> DataFrame:
     return spark.readStream.schema(seed.schema).parquet(finished(spark, path))
 
 
-def _publish_to(out: str):
+def publish_to(out: str, version: int):
     def publish(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch is written again with equal rows, so an attempt that was cut short does no harm.
-        batch.write.parquet(f"{out}/published/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        batch.write.parquet(f"{out}/published/after={version}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
     return publish
 
 
@@ -65,9 +94,10 @@ def stream_order_totals(spark: SparkSession, items: DataFrame, source: str, out:
     changes = feed_stream(spark, source, "item_changes", files_per_trigger).dropDuplicates(["change_id"])
     totals = (seeded.unionByName(signed_line_amounts(changes))
               .groupBy("order_id").agg(F.sum("amount").cast(WIDE).alias("total")))
-    run_to_end(totals.writeStream.outputMode("update").foreachBatch(_publish_to(out))
+    version = last_version(spark, out)
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(publish_to(out, version))
                .option("checkpointLocation", f"{out}/checkpoint"))
-    return _latest(spark.read.parquet(f"{out}/published"), "order_id", "total")
+    return merge_published(spark, out, version, "order_id", "total")
 
 
 def stream_stock_levels(spark: SparkSession, products: DataFrame, source: str, out: str,
@@ -88,6 +118,7 @@ def stream_stock_levels(spark: SparkSession, products: DataFrame, source: str, o
     stock = (seeded.unionByName(deltas).groupBy("product_id")
              .agg(F.sum("amount").alias("stock_quantity"), F.max("known").alias("known"))
              .filter(F.col("known")).drop("known"))
-    run_to_end(stock.writeStream.outputMode("update").foreachBatch(_publish_to(out))
+    version = last_version(spark, out)
+    run_to_end(stock.writeStream.outputMode("update").foreachBatch(publish_to(out, version))
                .option("checkpointLocation", f"{out}/checkpoint"))
-    return _latest(spark.read.parquet(f"{out}/published"), "product_id", "stock_quantity")
+    return merge_published(spark, out, version, "product_id", "stock_quantity")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.money import does_not_fit
 from rowkeeper.operators.keys import key_set
 from rowkeeper.session import cut
+from rowkeeper.sources.sinks import finished, write_if_absent
 from rowkeeper.spec import ORDER_ITEMS
+from rowkeeper.streaming.aggregates import last_version, publish_to
 from rowkeeper.streaming.common import feed_stream, read_or_none, run_to_end
 
 
@@ -43,6 +45,44 @@ def stream_apply_once(spark: SparkSession, ledger: DataFrame, source: str, out:
     return spark.read.parquet(f"{out}/delivered")
 
 
+def stream_apply_within_horizon(spark: SparkSession, ledger: DataFrame, source: str, out: str, horizon: str = "1 day",
+                                feed: str = "item_changes", files_per_trigger: int | None = None) -> DataFrame:
+    """Deliver each change not in ``ledger`` once, while remembering only those of the last ``horizon``.
+
+    The stream's state holds the change ids since its watermark: the latest
+    change seen so far, less the horizon.  So its size follows the feed's rate,
+    not its length.  A change older than that is neither delivered nor known to
+    be a redelivery.  At the end of each run, the changes that arrived in it are
+    therefore compared with what was delivered, read back only as far as the
+    oldest of them.  Those never seen before are kept too, marked ``late``.
+
+    Returns all changes so far: ``change_id, op, ts, before, after, late``, one row for each.
+    """
+    applied = _keys(ledger, "change_id")
+    version = last_version(spark, out)
+    arrived = feed_stream(spark, source, feed, files_per_trigger)
+    timely = (arrived.withColumn("_at", F.col("ts").cast("timestamp")).withWatermark("_at", horizon)
+              .dropDuplicatesWithinWatermark(["change_id"]).drop("_at").join(applied, "change_id", "left_anti"))
+    try:
+        # Arrivals are noted first: a file that comes in between is then delivered, not taken for late.
+        run_to_end(arrived.writeStream.foreachBatch(publish_to(out, version)).option("checkpointLocation", f"{out}/checkpoint-arrived"))
+        run_to_end(timely.writeStream.format("parquet").outputMode("append")
+                   .option("path", f"{out}/delivered").option("checkpointLocation", f"{out}/checkpoint"))
+    finally:
+        applied.unpersist()
+    delivered = spark.read.parquet(f"{out}/delivered")
+    late = spark.read.parquet(finished(spark, f"{out}/versions/{version}")) if version else delivered.limit(0)
+    new = read_or_none(spark, f"{out}/published/after={version}")
+    if new is not None:
+        oldest = new.agg(F.min("ts")).first()[0]
+        seen = (delivered.filter(F.col("ts") >= F.lit(oldest)).select("change_id").unionByName(late.select("change_id"))
+                .unionByName(ledger.select("change_id")))
+        missed = new.select(delivered.columns).distinct().join(seen, "change_id", "left_anti")
+        write_if_absent(late.unionByName(missed), f"{out}/versions/{version + 1}")
+        late = spark.read.parquet(finished(spark, f"{out}/versions/{version + 1}"))
+    return delivered.withColumn("late", F.lit(False)).unionByName(late.withColumn("late", F.lit(True)))
+
+
 def _rule_reasons(inserts: DataFrame, orders: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
     """``change_id, order_item_id, line, reasons`` with every rule except the in-feed duplicate."""
     line = F.col("after")

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 from collections import Counter
 
@@ -6,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowkeeper.plans import streams
-from rowkeeper.streaming.aggregates import _latest, _publish_to
-from rowkeeper.streaming.delivery import ingested
+from rowkeeper.streaming.aggregates import last_version, merge_published, publish_to
+from rowkeeper.streaming.delivery import ingested, stream_apply_within_horizon
 from tests.conftest import data
 from tests.oracle import assert_same
 
@@ -83,12 +84,51 @@ def test_replayed_batch_completes_a_partial_one(spark, tmp_path):
     out = str(tmp_path)
     batch = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
     # Made up: an attempt of which only one row was written.
-    batch.filter("k = 1").write.parquet(f"{out}/published/batch_id=0/attempt=partial")
-    _publish_to(out)(batch, 0)
-    got = _latest(spark.read.parquet(f"{out}/published"), "k", "v")
+    batch.filter("k = 1").write.parquet(f"{out}/published/after=0/batch_id=0/attempt=partial")
+    publish_to(out, 0)(batch, 0)
+    got = merge_published(spark, out, 0, "k", "v")
     assert {(r.k, r.v) for r in got.collect()} == {(1, 10), (2, 20)}
 
 
+def test_published_rows_are_merged_and_not_read_again(spark, tmp_path):
+    out, want = str(tmp_path), {}
+    for run in range(5):
+        assert last_version(spark, out) == run
+        for batch in (2 * run, 2 * run + 1):
+            rows = [(batch % 3, batch), (100 + run, batch)]
+            want |= dict(rows)
+            publish_to(out, run)(spark.createDataFrame(rows, "k int, v int"), batch)
+        # Made up: a merge that was stopped before it was finished.
+        spark.createDataFrame([(1, -1)], "k int, v int").write.parquet(f"{out}/versions/{run + 1}/attempt-stopped")
+        got = merge_published(spark, out, run, "k", "v")
+        assert {r.k: r.v for r in got.collect()} == want and got.count() == len(want)
+        assert all("/published/" not in path for path in got.inputFiles())
+    assert merge_published(spark, out, 5, "k", "v").count() == len(want)
+
+
+@pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
+def test_feeds_stored_as_folders_are_read_whole(spark, tmp_path, job, sql):
+    root, name = data("sf0.001"), FEED[job.__name__]
+    spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same(job(spark, root, source=str(tmp_path)), root, sql)
+
+
+def test_changes_beyond_the_horizon_are_marked_late(spark, tmp_path):
+    """Made-up feed in three files: a redelivery in time, one too late, and a new change too late."""
+    source, day = tmp_path / "source", dt.datetime(2025, 1, 1)
+    source.mkdir()
+    arrivals = [[(1, 0), (2, 1)], [(1, 0), (3, 1), (4, 40)], [(2, 1), (5, 2), (6, 41), (6, 41)]]
+    schema = spark.read.parquet(f"{data('sf0.001')}/item_changes.parquet").schema
+    ledger = spark.createDataFrame([(3,)], "change_id long")
+    for i, rows in enumerate(arrivals):
+        part = spark.createDataFrame([(c, "D", day + dt.timedelta(days=d), None, None) for c, d in rows], schema).coalesce(1)
+        part.write.parquet(str(source / f"item_changes-{i}.parquet"))
+        got = stream_apply_within_horizon(spark, ledger, str(source), str(tmp_path / "out"), "2 days", files_per_trigger=1)
+        seen = Counter((r.change_id, r.late) for r in got.collect())
+        assert {c for c, _ in seen} == {c for rows in arrivals[:i + 1] for c, _ in rows} - {3}
+    assert seen == Counter([(1, False), (2, False), (4, False), (5, True), (6, False)])
+
+
 def test_late_lower_insert_displaces_the_accepted_one(spark, tmp_path):
     root = data("sf0.001")
     source = tmp_path / "source"
