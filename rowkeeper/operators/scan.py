@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 #: Default chunk width, in units of the order column.  A chunk of a key
 #: holds at most this many rows when the order column is unique.
@@ -23,19 +24,19 @@ def _chunk(order: str, width: int) -> Column:
 
 
 def running_sum(df: DataFrame, key: str, order: str, value: Column, out: str,
-                width: int = CHUNK_WIDTH, base: DataFrame | None = None) -> DataFrame:
+                width: int = CHUNK_WIDTH, base: DataFrame | None = None, kind: str | DataType = "bigint") -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same ``key`` up to
-    and including this row in ``order`` (unique within a key), as bigint.
+    and including this row in ``order`` (unique within a key), as type ``kind``.
 
     With ``base`` (``key, _base``, one row per key) the sum starts from
     ``_base`` and rows whose key has no base row are dropped.  The base is
     joined to the per-chunk summary, never to the rows, so the rows are only
     ever partitioned by (key, chunk).
     """
-    v = value.cast("bigint")
+    v = value.cast(kind)
     tagged = df.withColumn("_chunk", _chunk(order, width)).withColumn("_v", v)
     per_chunk = (tagged.groupBy(key, "_chunk").agg(F.sum("_v").alias("_chunk_sum")))
-    start = F.lit(0).cast("bigint")
+    start = F.lit(0).cast(kind)
     if base is not None:
         per_chunk = per_chunk.join(base, key)
         start = F.col("_base")
@@ -46,7 +47,7 @@ def running_sum(df: DataFrame, key: str, order: str, value: Column, out: str,
     upto = (Window.partitionBy(key, "_chunk").orderBy(order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (tagged.join(offsets, [key, "_chunk"])
-            .withColumn(out, (F.col("_offset") + F.sum("_v").over(upto)).cast("bigint"))
+            .withColumn(out, (F.col("_offset") + F.sum("_v").over(upto)).cast(kind))
             .drop("_chunk", "_v", "_offset"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rowkeeper.operators import lines as LN
 from rowkeeper.operators.feeds import image_key, of_op, one_per_change, well_formed
 from rowkeeper.operators.keys import grouped_by_key
+from rowkeeper.operators.snapshots import compare_snapshots, store_snapshot
 from rowkeeper.operators.totals import recompute_touched
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
 from rowkeeper.session import cut, run_dir
@@ -153,6 +154,13 @@ def replay_item_batches(spark: SparkSession, root: str, out: str | None = None,
                           out, round_changes=round_changes)
 
 
+def compare_line_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Compare the stored lines with those rebuilt from the ledger; list every line in which they differ."""
+    out = out or run_dir(spark, "compare_line_snapshots")
+    store_snapshot(Tables(spark, root).order_items, f"{out}/stored")
+    store_snapshot(replay_item_batches(spark, root, f"{out}/replay").select(LN.LINE_COLUMNS), f"{out}/rebuilt")
+    return compare_snapshots(spark, f"{out}/stored", f"{out}/rebuilt")
+
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns, used by the tests.

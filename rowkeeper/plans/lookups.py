@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowkeeper.operators import lookups as L
 from rowkeeper.operators.constraints import union_all
 from rowkeeper.operators.feeds import of_op, one_per_change
+from rowkeeper.operators.similar import most_similar, within_two_edits
 from rowkeeper.plans.common import Tables
 
 
@@ -72,6 +73,25 @@ def collated_lookups(spark: SparkSession, root: str, prefix: str = "black") -> D
     return union_all([df.select(F.lit(lookup).alias("lookup"), "term", "id") for lookup, df in found])
 
 
+def near_equal_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of customer emails that differ by one or two typing errors, each with its lowest customer."""
+    held = Tables(spark, root).customers.groupBy("email").agg(F.min("customer_id").alias("customer"))
+    near = within_two_edits(held.select(F.col("email").alias("text")))
+    for side in "ab":
+        near = near.join(held.select(F.col("email").alias(side), F.col("customer").alias(f"customer_{side}")), side)
+    return near.select(F.col("a").alias("email_a"), F.col("b").alias("email_b"), "distance", "customer_a", "customer_b")
+
+
+def product_name_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k product names most like that of each newly inserted product."""
+    t = Tables(spark, root)
+    searches = (one_per_change(of_op(t.product_changes, "I"), ["change_id", F.col("after.product_name").alias("text")])
+                .filter("text IS NOT NULL"))
+    names = t.products.groupBy(F.col("product_name").alias("name")).agg(F.count(F.lit(1)).alias("products"))
+    found = most_similar(searches, names.select("name"), k).join(names, "name")
+    return searches.join(found, "text").select("change_id", "rank", F.col("name").alias("product_name"), "similarity", "products")
+
+
 CUSTOMERS_BY_EMAIL_SQL = """
 SELECT DISTINCT i.change_id, i.email, c.customer_id
 FROM (SELECT DISTINCT change_id, after.email AS email FROM customer_changes WHERE op = 'I') i
@@ -123,3 +143,17 @@ SELECT status, position, order_id, order_date FROM (
   FROM order_headers WHERE status IS NOT NULL)
 WHERE position <= 5
 """
+
+PRODUCT_NAME_SEARCH_SQL = """
+WITH s AS (SELECT DISTINCT change_id, after.product_name AS t FROM product_changes
+           WHERE op = 'I' AND after.product_name IS NOT NULL),
+n AS (SELECT product_name, COUNT(*) AS products FROM products GROUP BY product_name),
+g AS (SELECT t, list_distinct([substring('  ' || lower(t) || ' ', i, 3) FOR i IN range(1, length(t) + 2)]) AS grams
+      FROM (SELECT t FROM s UNION SELECT product_name FROM n)),
+r AS (SELECT change_id, product_name, products,
+             len(list_intersect(a.grams, b.grams)) / len(list_distinct(a.grams || b.grams)) AS similarity
+      FROM s JOIN g a ON a.t = s.t CROSS JOIN n JOIN g b ON b.t = n.product_name)
+SELECT change_id, CAST(ROW_NUMBER() OVER (PARTITION BY change_id ORDER BY similarity DESC, product_name) AS INTEGER) AS rank,
+       product_name, similarity, products
+FROM r WHERE similarity > 0 QUALIFY rank <= 5
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.operators import mutations as M
+from rowkeeper.operators import people
 from rowkeeper.operators.feeds import of_op, one_per_change
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
 from rowkeeper.session import cut, run_dir
@@ -117,6 +118,21 @@ def restrict_key_update(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def merge_duplicate_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge customers whose emails are equal but for case and accents, and hand their orders over.
+
+    Writes the merged customers and the orders; returns each merged customer
+    with the one who stays and the number of orders moved.
+    """
+    t = Tables(spark, root)
+    out = out or run_dir(spark, "merge_duplicate_customers")
+    merged = cut(people.survivors(t.customers))
+    people.merged_customers(t.customers, merged).write.parquet(f"{out}/customers")
+    people.handed_over(t.order_headers, merged).write.parquet(f"{out}/order_headers")
+    moved = t.order_headers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_moved"))
+    return merged.join(moved, "customer_id", "left").select("customer_id", "survivor_id", F.coalesce("orders_moved", F.lit(0)).alias("orders_moved"))
+
+
 KEYED_ORDER_UPDATE_SQL = """
 WITH u AS (SELECT after.order_id AS k, arg_max(after, change_id) AS a
            FROM (SELECT DISTINCT * FROM order_changes)

@@ -12,7 +12,7 @@ from rowkeeper.operators.conform import conform_types, derive_active_flag, overf
 from rowkeeper.operators.mutations import add_column, apply_defaults
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
 from rowkeeper.session import run_dir
-from rowkeeper.sources.sinks import clustered_write, finished, subset_write, write_if_absent
+from rowkeeper.sources.sinks import clustered_write, finished, subset_write, two_key_write, write_if_absent
 from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
 COUNTED = ("customers", "products", "order_headers", "order_items", "item_changes", "order_changes",
@@ -66,6 +66,13 @@ def conform_product_types(spark: SparkSession, root: str) -> DataFrame:
                            declared["stock_quantity"], declared["is_active"])
 
 
+def two_key_line_layout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store order_items so that lookups by order and by product each skip most files; rows are unchanged."""
+    out = out or run_dir(spark, "two_key_line_layout")
+    two_key_write(Tables(spark, root).order_items, f"{out}/order_items", "order_id", "product_id")
+    return written(spark, f"{out}/order_items")
+
+
 def clustered_order_layout(spark: SparkSession, root: str, out: str | None = None,
                            files: int | None = None) -> DataFrame:
     """Rewrite order_items clustered by order then product; rows are unchanged.

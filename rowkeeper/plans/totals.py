@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowkeeper.functions.money import exact_sum, line_amount
 from rowkeeper.functions.sql_functions import register_order_total
 from rowkeeper.operators import totals as T
+from rowkeeper.operators.asof import totals_as_of
+from rowkeeper.operators.feeds import image_key, one_per_change, well_formed
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
+from rowkeeper.plans.constraints import consistent_order_tables
 from rowkeeper.session import run_dir
 
 
@@ -65,6 +69,32 @@ def sql_order_total(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(f"SELECT order_id, {fn}(order_id) AS total FROM order_headers_totals")
 
 
+def order_totals_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """What each order's lines were worth at the moment of each change to the order."""
+    t = Tables(spark, root)
+    moments = (one_per_change(t.order_changes, ["change_id", image_key("order_id").alias("order_id")])
+               .filter("order_id IS NOT NULL"))
+    return totals_as_of(moments, t.order_items, well_formed(one_per_change(t.item_changes)))
+
+
+def sales_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Orders, customers, units and revenue per month and product, with all subtotals, from cleaned tables.
+
+    ``month`` or ``product_id`` is NULL where a row covers all of them.  The
+    cleaned tables are written to ``out``.
+    """
+    out = out or run_dir(spark, "sales_report")
+    consistent_order_tables(spark, root, out)
+    orders, items = (written(spark, f"{out}/kept/{name}") for name in ("order_headers", "order_items"))
+    # One row for each product of an order, so that a busy month or product is summed before it meets in one task.
+    sold = (items.groupBy("order_id", "product_id")
+            .agg(F.sum(F.col("quantity").cast("bigint")).alias("units"), exact_sum(line_amount()).alias("revenue"))
+            .join(orders.select("order_id", "customer_id", F.trunc("order_date", "month").alias("month")), "order_id"))
+    return sold.cube("month", "product_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("units").alias("units"), exact_sum(F.col("revenue")).alias("revenue"))
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns, used by the tests.
 
 ORDER_TOTALS_SQL = """

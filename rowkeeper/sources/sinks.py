@@ -5,8 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from rowkeeper.operators.numbering import number_rows
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -54,6 +57,21 @@ def clustered_write(df: DataFrame, path: str, keys: list[str | Column],
     ranged.sortWithinPartitions(*keys).write.parquet(path)
 
 
+def two_key_write(df: DataFrame, path: str, first: str, second: str, side: int = 8) -> None:
+    """Write ``df`` as ``side * side`` files of equal size, so that lookups by either key skip most of them.
+
+    The rows are cut into ``side`` strips of equal size by the first key, and
+    each strip into as many by the second.  A file thus covers a narrow range of
+    both keys, and a lookup reads about one file in ``side``.  A value that many
+    rows share is spread over several files; it does not make one large.
+    """
+    total = df.count()
+    part = lambda at, parts: F.floor(F.col(at) * parts / F.lit(max(total, 1))).cast("int")
+    strips = number_rows(df, [first, second], "_at", start=0).withColumn("_strip", part("_at", side)).drop("_at")
+    cells = number_rows(strips, ["_strip", second, first], "_at", start=0).withColumn("_cell", part("_at", side * side))
+    cells.repartitionById(side * side, F.col("_cell")).select(df.columns).write.parquet(path)
+
+
 def subset_write(df: DataFrame, path: str, predicate: Column, keys: list[str | Column]) -> None:
     """Store only rows matching a time-independent ``predicate``, clustered on ``keys``
     (a partial index)."""
