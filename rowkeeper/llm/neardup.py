@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.llm.common import read
-from rowkeeper.llm.components import components, least_neighbours
 from rowkeeper.llm.text import mix, slices, span_hashes, words
+from rowkeeper.operators.components import components, least_neighbours
 from rowkeeper.session import cut
 
 #: Documents are linked when 100 * shared shingles >= PERCENT * all shingles of both.
