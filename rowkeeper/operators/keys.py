@@ -15,6 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowkeeper.session import cut
+
+#: Key sets of up to this many rows are broadcast.
+SMALL = 500_000
+
 
 def key_set(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
     """Distinct non-NULL values of ``column`` (named ``alias``), one row each."""
@@ -26,3 +31,14 @@ def key_set(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
 def grouped_by_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """``df.groupBy(key).agg(*aggregates)`` planned the same way as :func:`key_set`."""
     return (df.groupBy(key, F.hash(key).alias("_key_hash")).agg(*aggregates).drop("_key_hash"))
+
+
+def mark_keys(df: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
+    """Add ``flag``: true where ``column`` is among ``keys``, else NULL.
+
+    Meant for exceptions, such as repeated or missing keys, which are few in
+    most tables.  The set is counted first: a small one is broadcast, so that the
+    rows of ``df`` stay where they are; a larger one is joined by shuffle.
+    """
+    keys = cut(keys.select(column, F.lit(True).alias(flag)))
+    return df.join(F.broadcast(keys) if keys.count() <= SMALL else keys, column, "left")

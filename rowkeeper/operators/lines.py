@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.operators.feeds import image_key
+from rowkeeper.operators.keys import key_set
 from rowkeeper.operators.scan import CHUNK_WIDTH, last_before
 from rowkeeper.spec import ORDER_ITEMS
 
@@ -39,9 +40,8 @@ def effective_changes(items: DataFrame, changes: DataFrame, width: int = CHUNK_W
     keyed = changes.withColumn("_k", image_key(key)).filter(F.col("_k").isNotNull())
     # Semi-join first: only keys named by the feed are de-duplicated, and AQE
     # can broadcast the feed's key set instead of shuffling every stored key.
-    initial = (items.select(F.col(key).alias("_k"))
-               .join(keyed.select("_k").distinct(), "_k", "left_semi").distinct()
-               .withColumn("_init", F.lit(True)))
+    initial = key_set(items.select(F.col(key).alias("_k")).join(keyed.select("_k").distinct(), "_k", "left_semi"),
+                      "_k").withColumn("_init", F.lit(True))
     toggle = F.when(F.col("op").isin("I", "D"), F.col("op"))
     scanned = last_before(keyed, "_k", "change_id", toggle, "_prev", width)
     present = (F.when(F.col("_prev") == "I", True).when(F.col("_prev") == "D", False)

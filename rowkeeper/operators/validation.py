@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.money import does_not_fit
 from rowkeeper.functions.text import length_in
 from rowkeeper.operators.constraints import MONEY_RULES
-from rowkeeper.operators.keys import grouped_by_key, key_set
+from rowkeeper.operators.keys import grouped_by_key, key_set, mark_keys
 from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 
 RULES = ("not_null", "length", "range", "duplicate_key", "duplicate_email", "orphan")
@@ -34,13 +34,13 @@ def _any(preds: list[Column]) -> Column:
     return out
 
 
-def _repeated_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
-    return (grouped_by_key(df.filter(F.col(key).isNotNull()), key, F.count(F.lit(1)).alias("_n"))
-            .filter("_n > 1").select(key, F.lit(True).alias(flag)))
+def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    return grouped_by_key(df.filter(F.col(key).isNotNull()), key, F.count(F.lit(1)).alias("_n")).filter("_n > 1")
 
 
-def _parent_marker(parent: DataFrame, parent_col: str, child_col: str, flag: str) -> DataFrame:
-    return key_set(parent, parent_col, child_col).withColumn(flag, F.lit(True))
+def _missing_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """The distinct keys in ``child_col`` that name no row of ``parent``."""
+    return key_set(child, child_col).join(key_set(parent, parent_col, child_col), child_col, "left_anti")
 
 
 def row_checks(spec: TableSpec, unit: str = "chars") -> list[tuple[str, Column]]:
@@ -62,22 +62,25 @@ def reasons_of(checks: list[tuple[str, Column]]) -> Column:
 
 
 def flag_rules(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """``df`` with a ``reasons`` array: the rules each row breaks (empty if none)."""
-    flagged = df.join(_repeated_keys(df, spec.key, "_dup"), spec.key, "left")
+    """``df`` with a ``reasons`` array: the rules each row breaks (empty if none).
+
+    Rules that need other rows are settled on distinct keys; the rows
+    themselves are only joined to the keys that break them.
+    """
+    flagged = mark_keys(df, _repeated_keys(df, spec.key), spec.key, "_dup")
     checks = row_checks(spec)
     checks.append(("duplicate_key", F.col("_dup").isNotNull()))
     if spec is CUSTOMERS:
         shared = (grouped_by_key(df.filter(F.col("email").isNotNull()), "email",
                                  F.count_distinct("customer_id").alias("_ids"))
-                  .filter("_ids > 1").select("email", F.lit(True).alias("_shared")))
-        flagged = flagged.join(shared, "email", "left")
+                  .filter("_ids > 1"))
+        flagged = mark_keys(flagged, shared, "email", "_shared")
         checks.append(("duplicate_email", F.col("_shared").isNotNull()))
     orphan_preds = []
     for i, fk in enumerate(spec.foreign_keys):
-        flag = f"_parent{i}"
-        flagged = flagged.join(_parent_marker(parents[fk.parent], fk.parent_column, fk.column, flag),
-                               fk.column, "left")
-        orphan_preds.append(F.col(fk.column).isNotNull() & F.col(flag).isNull())
+        missing = _missing_keys(df, fk.column, parents[fk.parent], fk.parent_column)
+        flagged = mark_keys(flagged, missing, fk.column, f"_missing{i}")
+        orphan_preds.append(F.col(f"_missing{i}"))
     if orphan_preds:
         checks.append(("orphan", _any(orphan_preds)))
     return flagged.select(*df.columns, reasons_of(checks).alias("reasons"))

@@ -116,7 +116,7 @@ def test_hot_product_partition_is_split(spark, small, tmp_path):
 
 
 def test_hot_customer_partition_is_split(spark, small, tmp_path):
-    """The marketplace customer's orders are split across tasks in validation and cascade joins."""
+    """The marketplace customer's orders stay where they are read in validation, and are split across tasks in cascade joins."""
     from rowkeeper.operators.mutations import cascade_impact
     from rowkeeper.operators.validation import validate_tables
     from rowkeeper.sources.extracts import read_table
@@ -133,9 +133,10 @@ def test_hot_customer_partition_is_split(spark, small, tmp_path):
                                   frames["order_items"])["order_headers"]
         impact = cascade_impact(frames["customers"], frames["order_headers"], frames["order_items"],
                                 frames["customers"].select("customer_id"))
-        for df in (flagged, impact):
-            df.collect()
-            assert "SortMergeJoin(skew=true)" in plan_text(df)
+        flagged.collect()
+        assert "hashpartitioning" not in plan_text(flagged)
+        impact.collect()
+        assert "SortMergeJoin(skew=true)" in plan_text(impact)
     finally:
         for k, v in saved.items():
             if v is None:
