@@ -9,7 +9,7 @@ of them is frequent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.llm.common import read
@@ -38,10 +38,11 @@ def duplicate_groups(docs: DataFrame, frequent: float = FREQUENT) -> DataFrame:
     winners = cut(digests.join(F.broadcast(candidates), "text_sha256")
                   .groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     settled = digests.join(F.broadcast(winners), "text_sha256")
-    group = Window.partitionBy("text_sha256")
-    others = (digests.join(F.broadcast(winners), "text_sha256", "left_anti")
-              .withColumn("keep_id", F.max("doc_id").over(group))
-              .withColumn("group_size", F.count(F.lit(1)).over(group)))
+    others = digests.join(F.broadcast(winners), "text_sha256", "left_anti")
+    # Grouped on one column more than the join uses, so that the join can split a digest just below the share.
+    groups = (others.groupBy("text_sha256", F.pmod(F.hash("text_sha256"), F.lit(2)).alias("_h"))
+              .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).drop("_h"))
+    others = others.join(groups, "text_sha256")
     return (settled.unionByName(others)
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
