@@ -2,21 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowkeeper.session import cut
 
 
-def _without_up_to_two(text: Column) -> Column:
-    """Hashes of all that is left of ``text`` when none, one or two of its characters are deleted."""
-    n = F.length(text)
-    rest = lambda i, j: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, j - i - 1), F.substring(text, j + 1, n))
-    # Place n + 1 deletes nothing.
-    pairs = F.flatten(F.transform(F.sequence(F.lit(1), n + 1), lambda i: F.transform(
-        F.sequence(i, n + 1), lambda j: F.xxhash64(F.when(i == j, F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, n)))
-                                                  .otherwise(rest(i, j))))))
-    return F.array_distinct(pairs)
+#: Hashes made at a time, and the base of the polynomial hash, with its inverse modulo 2**64.
+BLOCK = 1 << 20
+_BASE = 0x9E3779B97F4A7C15
+_UNBASE = np.uint64(pow(_BASE, -1, 1 << 64))
+
+
+def _without_up_to_two(text: str) -> Iterator[np.ndarray]:
+    """Hashes of all that is left of ``text`` when none, one or two of its characters are deleted.
+
+    The hash is a polynomial in the characters, so that each one follows from
+    three running sums: before the first gap, between the gaps and after them.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
+    n = len(codes)
+    power = np.full(n, _BASE, np.uint64)
+    power[:1] = 1
+    sums = np.append(np.uint64(0), np.cumsum(codes * codes * np.multiply.accumulate(power)))
+    sums = np.append(sums, sums[-1])  # place n deletes nothing
+    step = max(1, BLOCK // (n + 1))
+    for first in range(0, n + 1, step):
+        i = np.arange(first, min(first + step, n + 1))[:, None]
+        j = np.arange(n + 1)[None]
+        two = sums[i] + (sums[j] - sums[i + 1]) * _UNBASE + (sums[n] - sums[j + 1]) * _UNBASE * _UNBASE
+        yield two[np.broadcast_to(i < j, two.shape)]
+    yield sums[n:n + 1]
+
+
+def _rests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        held, size = [], 0
+        for name, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
+            for rest in _without_up_to_two(text):
+                rest = np.unique(rest)
+                held.append((np.full(len(rest), name, np.int64), rest.view(np.int64)))
+                size += len(rest)
+                if size > BLOCK:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], ["id", "rest"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], ["id", "rest"])
 
 
 def within_two_edits(texts: DataFrame) -> DataFrame:
@@ -26,15 +61,19 @@ def within_two_edits(texts: DataFrame) -> DataFrame:
     equal when at most two characters are deleted from each.  Texts are
     therefore joined on what is left after such deletions, which unlike texts
     hardly ever share, whatever names or domains are common.  The number of
-    deletions grows with the square of a text's length.
+    deletions grows with the square of a text's length.  Texts are told apart
+    by 64-bit hashes until the distance is computed.
     """
-    left = cut(texts.select("text").filter("text IS NOT NULL").distinct()
-               .select("text", F.explode(_without_up_to_two(F.col("text"))).alias("rest")))
-    shared = left.groupBy("rest", F.pmod("rest", F.lit(2)).alias("_h")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("rest")
-    left = left.join(shared, "rest", "left_semi")
-    pairs = (left.select("rest", F.col("text").alias("a")).join(left.select("rest", F.col("text").alias("b")), "rest")
-             .filter("a < b").select("a", "b").distinct())
-    return pairs.withColumn("distance", F.levenshtein("a", "b", 2)).filter("distance BETWEEN 1 AND 2")
+    named = texts.select("text").filter("text IS NOT NULL").distinct().select(F.xxhash64("text").alias("id"), "text")
+    # Few texts make many rows here, so they are spread over all tasks first.
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = cut(named.repartition(n_tasks, "id").mapInArrow(_rests, "id bigint, rest bigint"))
+    pairs = (left.select("rest", F.col("id").alias("i")).join(left.select("rest", F.col("id").alias("j")), "rest")
+             .filter("i < j").select("i", "j").distinct())
+    for one, text in (("i", "x"), ("j", "y")):
+        pairs = pairs.join(named.select(F.col("id").alias(one), F.col("text").alias(text)), one)
+    return (pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.levenshtein("x", "y", 2).alias("distance"))
+            .filter("distance BETWEEN 1 AND 2"))
 
 
 def trigrams(text: Column) -> Column:
