@@ -98,9 +98,11 @@ def collated_prefix_matches(df: DataFrame, column: str, key: str, prefix: str) -
     """``term, id`` of rows where a leading part of ``column`` equals ``prefix`` in the same way.
 
     Every leading part is compared, because accents written as characters of
-    their own make equal texts differ in length.
+    their own make equal texts differ in length.  So each distinct text is
+    compared once, and rows are found by it.
     """
     lengths = F.sequence(F.lit(0), F.char_length(column))
     found = F.exists(lengths, lambda n: collation_key(F.substring(F.col(column), F.lit(1), n))
                      == collation_key(F.lit(prefix)))
-    return df.filter(found).select(F.lit(prefix).alias("term"), F.col(key).alias("id")).distinct()
+    texts = df.select(column).distinct().filter(found)
+    return df.join(texts, column, "left_semi").select(F.lit(prefix).alias("term"), F.col(key).alias("id")).distinct()

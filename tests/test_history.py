@@ -1,5 +1,6 @@
 """Row histories, feed audits, consistent tables and shared baskets against change-by-change simulations."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.operators import lookups as L
 from rowkeeper.operators.history import misfit_changes, row_versions
+from rowkeeper.operators.stock import bought_together
 from rowkeeper.plans import changes, constraints, stock
 from rowkeeper.spec import FEEDS, TABLES
 from tests.conftest import data
@@ -147,6 +149,20 @@ def test_products_bought_together(spark, scale):
     assert_same(stock.products_bought_together(spark, data(scale)), data(scale), stock.PRODUCTS_BOUGHT_TOGETHER_SQL)
 
 
+@pytest.mark.parametrize("large", [2, 6, 1000])
+def test_large_baskets_are_counted_in_full(spark, large):
+    # Made-up baskets: two hold every product, some hold many, most hold few; one line is repeated.
+    rng = random.Random(5)
+    baskets = {o: set(range(40)) if o < 2 else set(rng.sample(range(40), rng.choice([1, 2, 3, 3, 4, 12]))) for o in range(60)}
+    lines = [(o, p) for o, held in baskets.items() for p in held] + [(5, min(baskets[5])), (5, None), (None, 3)]
+    got = {tuple(r) for r in bought_together(spark.createDataFrame(lines, "order_id long, product_id long"), 4, large).collect()}
+    want = set()
+    for p in range(40):
+        shared = Counter(q for held in baskets.values() if p in held for q in held if q != p)
+        want |= {(p, i + 1, q, n) for i, (q, n) in enumerate(sorted(shared.items(), key=lambda x: (-x[1], x[0]))[:4])}
+    assert got == want
+
+
 def test_collated_lookups(spark):
     # Made-up names; the fifth writes its accent as a character of its own.
     names = [(1, "José"), (2, "JOSE "), (3, " jose"), (4, "Josef"), (5, "José"), (6, None)]
