@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.money import does_not_fit
@@ -118,24 +116,41 @@ def _winners(outcomes: DataFrame) -> DataFrame:
 
 def final_decisions(outcomes: DataFrame) -> DataFrame:
     """Per insert: accepted, and its sorted reasons, including a duplicate of an
-    accepted insert with a lower change_id."""
+    accepted insert with a lower change_id.  ``broken`` are the reasons without that one."""
     winners = _winners(outcomes).select("order_item_id", F.col("change_id").alias("_winner"))
     dup = F.col("_winner").isNotNull() & (F.col("_winner") < F.col("change_id"))
     reasons = F.array_sort(F.array_distinct(F.when(dup, F.array_append("reasons", F.lit("duplicate_key")))
                                             .otherwise(F.col("reasons"))))
     return (outcomes.join(winners, "order_item_id", "left")
             .select("change_id", "order_item_id", (F.size(reasons) == 0).alias("accepted"),
-                    reasons.alias("reasons"), "line"))
+                    reasons.alias("reasons"), F.col("reasons").alias("broken"), "line"))
+
 
+def _decided(spark: SparkSession, out: str, version: int, after: int = 0) -> DataFrame | None:
+    """The latest decision on each insert from the versions ``after + 1`` to ``version``, None if there are none.
 
-def _last_version(spark: SparkSession, out: str) -> Row | None:
-    versions = read_or_none(spark, f"{out}/versions")
-    return versions and versions.orderBy(F.col("inserts").desc(), "folder").first()
+    Version n also holds what the versions before it decided, back to n without its
+    lowest set bit.  So all decisions are in as many tables as ``version``
+    has bits set, and each row is rewritten a logarithmic number of times.
+    """
+    parts = None
+    while version > after:
+        part = spark.read.parquet(finished(spark, f"{out}/versions/{version}")).withColumn("_version", F.lit(version))
+        parts = part if parts is None else parts.unionByName(part)
+        version &= version - 1
+    if parts is None:
+        return None
+    rest = [c for c in parts.columns if c not in ("change_id", "order_item_id", "_version")]
+    return (parts.groupBy("change_id", "order_item_id").agg(F.max_by(F.struct(*rest), "_version").alias("_last"))
+            .select("change_id", "order_item_id", "_last.*"))
 
 
 def ingested(spark: SparkSession, out: str, table: str) -> DataFrame:
     """The ``order_items`` that validated ingest accepted so far, or its ``quarantine``."""
-    return spark.read.parquet(f"{_last_version(spark, out).folder}/{table}")
+    decided = _decided(spark, out, last_version(spark, out))
+    if table == "order_items":
+        return decided.filter("accepted").select("line.*")
+    return decided.filter("NOT accepted").select("change_id", "reasons", "line.*")
 
 
 def stream_validated_ingest(spark: SparkSession, items: DataFrame, orders: DataFrame,
@@ -143,28 +158,36 @@ def stream_validated_ingest(spark: SparkSession, items: DataFrame, orders: DataF
                             files_per_trigger: int | None = None) -> DataFrame:
     """Validate line inserts as they arrive; accepted lines form a table, the rest a quarantine.
 
-    The stream stores each insert once.  All stored inserts are then judged in
-    one batch, where AQE can split hot parents, and a late insert with a lower
-    change_id can still displace an accepted one.  Both tables are written to
-    a fresh folder, and a row that names it is written last.  So a restart
-    without new inserts writes nothing, and one after a stop starts that step
-    anew.  :func:`ingested` reads the tables.  Returns the decision per insert.
+    The stream publishes each insert once.  At the end of a run, the new ones are
+    judged in one batch, where AQE can split hot parents, against the tables
+    as they are then.  Of earlier inserts, only those with the same line ids
+    are looked at again, since a late insert with a lower change_id displaces an
+    accepted one.  The run's decisions become the next version (see
+    :func:`_decided`).  A restart without new inserts writes nothing, and
+    one after a stop judges the published inserts anew.  :func:`ingested`
+    reads both tables.  Returns the decision per insert.
     """
+    version = last_version(spark, out)
     inserts = (feed_stream(spark, source, "item_changes", files_per_trigger).filter(F.col("op") == "I")
                .select("change_id", "after").dropDuplicates(["change_id"]))
-    run_to_end(inserts.writeStream.format("parquet").outputMode("append")
-               .option("path", f"{out}/inserts").option("checkpointLocation", f"{out}/checkpoint"))
-    stored = read_or_none(spark, f"{out}/inserts")
-    if stored is None:
+    run_to_end(inserts.writeStream.foreachBatch(publish_to(out, version)).option("checkpointLocation", f"{out}/checkpoint"))
+    new = read_or_none(spark, f"{out}/published/after={version}")
+    if new is not None:
+        judged = cut(_rule_reasons(new.dropDuplicates(["change_id"]), orders, products, items))
+        if version:
+            low, high = (F.lit(v).cast("bigint") for v in judged.agg(F.min("order_item_id"), F.max("order_item_id")).first())
+            same_line = (_decided(spark, out, version).filter(F.col("order_item_id").between(low, high))
+                         .join(key_set(judged, "order_item_id"), "order_item_id", "left_semi"))
+            judged = judged.unionByName(same_line.select("change_id", "order_item_id", "line", F.col("broken").alias("reasons")))
+        decisions = cut(final_decisions(judged))
+        earlier = _decided(spark, out, version, after=version & (version + 1))
+        if earlier is not None:
+            decisions = decisions.unionByName(earlier.join(decisions.select("change_id"), "change_id", "left_anti"))
+        # Sorted by line id, so that a later run reads only the files around its own lines.
+        version += 1
+        write_if_absent(decisions.repartitionByRange("order_item_id").sortWithinPartitions("order_item_id"), f"{out}/versions/{version}")
+    decided = _decided(spark, out, version)
+    if decided is None:
         return spark.createDataFrame([], "change_id bigint, order_item_id bigint, accepted boolean, "
                                          "reasons array<string>")
-    decisions = cut(final_decisions(cut(_rule_reasons(stored, orders, products, items))))
-    last, n = _last_version(spark, out), stored.count()
-    if last is None or last.inserts < n:
-        folder = f"{out}/version-{uuid.uuid4().hex[:12]}"
-        (decisions.filter("accepted").select([F.col(f"line.{c}").alias(c) for c in ORDER_ITEMS.column_names])
-         .write.parquet(f"{folder}/order_items"))
-        decisions.filter("NOT accepted").select("change_id", "reasons", "line.*").write.parquet(f"{folder}/quarantine")
-        (spark.createDataFrame([(n, folder)], "inserts bigint, folder string").coalesce(1)
-         .write.parquet(f"{out}/versions/id={uuid.uuid4().hex[:12]}"))
-    return decisions.drop("line")
+    return decided.select("change_id", "order_item_id", "accepted", "reasons")

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -77,7 +78,37 @@ def test_ingested_tables_hold_every_insert_once(spark, tmp_path, scale):
                 == Counter(r.order_item_id for r in decisions.filter("accepted").collect()))
         assert (Counter(r.change_id for r in quarantine.collect())
                 == Counter(r.change_id for r in decisions.filter("NOT accepted").collect()))
-    assert spark.read.parquet(f"{out}/versions").count() == 1
+    assert last_version(spark, out) == 1
+
+
+def test_ingest_in_many_runs_equals_one_run(spark, tmp_path):
+    """Made-up inserts of a few line ids arrive in five runs, in no order; some break a rule."""
+    root, source, out = data("sf0.001"), tmp_path / "source", str(tmp_path / "ingest")
+    source.mkdir()
+    item = spark.read.parquet(f"{root}/order_items.parquet").first().asDict()
+    order_id = spark.read.parquet(f"{root}/order_headers.parquet").first().order_id
+    product_id = spark.read.parquet(f"{root}/products.parquet").first().product_id
+    schema = pq.read_schema(os.path.join(root, "item_changes.parquet"))
+    rng, seen = random.Random(3), {}
+    ids = rng.sample(range(100), 40)
+    for run in range(5):
+        rows = []
+        for cid in ids[8 * run:8 * run + 8]:
+            key, orphan = rng.choice([None, *range(10 ** 15, 10 ** 15 + 8)]), rng.random() < 0.3
+            seen[cid] = (key, orphan)
+            rows.append({"change_id": cid, "op": "I", "ts": item["created_at"], "before": None,
+                         "after": dict(item, order_item_id=key, order_id=-1 if orphan else order_id, product_id=product_id)})
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), str(source / f"item_changes-{run}.parquet"))
+        got = {r.change_id: list(r.reasons) for r in
+               streams.stream_validated_item_ingest(spark, root, source=str(source), out=out).collect()}
+        want, taken = {}, set()
+        for cid, (key, orphan) in sorted(seen.items()):
+            want[cid] = ["duplicate_key"] * (key in taken) + ["not_null"] * (key is None) + ["orphan_order"] * orphan
+            if not want[cid]:
+                taken.add(key)
+        assert got == want
+    assert {r.order_item_id for r in ingested(spark, out, "order_items").collect()} == taken
+    assert ingested(spark, out, "quarantine").count() == sum(map(bool, want.values()))
 
 
 def test_replayed_batch_completes_a_partial_one(spark, tmp_path):
