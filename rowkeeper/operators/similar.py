@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,63 +13,83 @@ from pyspark.sql import functions as F
 from rowkeeper.session import cut
 
 
-#: Hashes made at a time, and the base of the polynomial hash, with its inverse modulo 2**64.
+#: Keys made at a time.
 BLOCK = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
-_UNBASE = np.uint64(pow(_BASE, -1, 1 << 64))
+#: Places are dealt to so many classes in turn: one replaced character spoils one class, two spoil two.
+ONE, TWO = 3, 6
+_BASE, _LENGTH, _CLASS = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
 
 
-def _without_up_to_two(text: str) -> Iterator[np.ndarray]:
-    """Hashes of all that is left of ``text`` when none, one or two of its characters are deleted.
+def edit_keys(texts: list[str]) -> np.ndarray:
+    """A row of hashes for each of ``texts``, which have one length; any two texts within two edits share a hash.
 
-    The hash is a polynomial in the characters, so that each one follows from
-    three running sums: before the first gap, between the gaps and after them.
+    There are about four for each character.  A key covers the characters of
+    some classes of places.  With equal lengths, two replaced characters are in
+    two of the ``TWO`` classes that a key leaves out, and a character that moved is
+    left out of both texts.  A text that is one longer equals the other,
+    but for one of ``ONE`` classes, once a character is taken out.  A text that is two longer
+    does so too if the other gets a gap, whose class the key leaves out.
     """
-    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
-    n = len(codes)
-    power = np.full(n, _BASE, np.uint64)
-    power[:1] = 1
-    sums = np.append(np.uint64(0), np.cumsum(codes * codes * np.multiply.accumulate(power)))
-    sums = np.append(sums, sums[-1])  # place n deletes nothing
-    step = max(1, BLOCK // (n + 1))
-    for first in range(0, n + 1, step):
-        i = np.arange(first, min(first + step, n + 1))[:, None]
-        j = np.arange(n + 1)[None]
-        two = sums[i] + (sums[j] - sums[i + 1]) * _UNBASE + (sums[n] - sums[j + 1]) * _UNBASE * _UNBASE
-        yield two[np.broadcast_to(i < j, two.shape)]
-    yield sums[n:n + 1]
-
-
-def _rests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").reshape(len(texts), -1).astype(np.uint64) + np.uint64(1)
+    codes *= codes
+    n = codes.shape[1]
+    power = np.full(n + 2, _BASE, np.uint64)
+    power[0] = 1
+    power = np.multiply.accumulate(power)
+
+    def sums(shift: int) -> np.ndarray:
+        """For each class left out, running sums of the characters when they are moved by ``shift`` places."""
+        place = np.arange(n) + shift
+        weight = power[place] * (place % ONE != np.arange(ONE)[:, None])
+        running = np.zeros((len(texts), ONE, n + 1), np.uint64)
+        np.cumsum(codes[:, None] * weight, axis=2, out=running[:, :, 1:])
+        return running
+
+    def tagged(hashes: np.ndarray, length: int, left_out: np.ndarray) -> np.ndarray:
+        tag = left_out.astype(np.uint64) * np.uint64(_CLASS) + np.uint64(length * _LENGTH % (1 << 64))
+        return (hashes + tag).reshape(len(texts), -1)
+
+    here, back, ahead = sums(0), sums(-1), sums(1)
+    one, gap = np.arange(ONE)[:, None], np.arange(n + 1)
+    spoilt = np.stack([(codes * power[:n])[:, c::TWO].sum(axis=1) for c in range(TWO)], axis=1)
+    i, j = np.triu_indices(TWO, 1)
+    return np.concatenate([
+        tagged(spoilt.sum(axis=1, keepdims=True) - spoilt[:, i] - spoilt[:, j], n, ONE + i * TWO + j),
+        tagged(here[:, :, n:], n, one),
+        tagged(here[:, :, :n] + back[:, :, n:] - back[:, :, 1:], n - 1, one),
+        tagged((here + ahead[:, :, n:] - ahead)[:, gap % ONE, gap], n + 1, gap % ONE)], axis=1)
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        held, size = [], 0
+        by_length = defaultdict(list)
         for name, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-            for rest in _without_up_to_two(text):
-                rest = np.unique(rest)
-                held.append((np.full(len(rest), name, np.int64), rest.view(np.int64)))
-                size += len(rest)
-                if size > BLOCK:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], ["id", "rest"])
-                    held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], ["id", "rest"])
+            by_length[len(text)].append((name, text))
+        for length, rows in by_length.items():
+            step = max(1, BLOCK // (4 * length + 22))
+            for first in range(0, len(rows), step):
+                names, texts = zip(*rows[first:first + step])
+                keys = np.sort(edit_keys(texts), axis=1)
+                new = np.ones(keys.shape, bool)
+                np.not_equal(keys[:, 1:], keys[:, :-1], out=new[:, 1:])
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(names, np.int64), new.sum(axis=1))),
+                                                  pa.array(keys[new].view(np.int64))], ["id", "key"])
 
 
 def within_two_edits(texts: DataFrame) -> DataFrame:
     """``a, b, distance`` for every two different values of ``text`` that one or two edits turn into each other.
 
-    An edit inserts, deletes or replaces one character.  Two such texts become
-    equal when at most two characters are deleted from each.  Texts are
-    therefore joined on what is left after such deletions, which unlike texts
-    hardly ever share, whatever names or domains are common.  The number of
-    deletions grows with the square of a text's length.  Texts are told apart
-    by 64-bit hashes until the distance is computed.
+    An edit inserts, deletes or replaces one character.  Texts are joined on
+    the keys of :func:`edit_keys`.  Each key covers at least half of a text, spread over all of
+    it, so unlike texts hardly ever share one, whatever names or domains
+    are common.  The distance of those that do is then computed.  Texts are
+    told apart by 64-bit hashes until then.
     """
     named = texts.select("text").filter("text IS NOT NULL").distinct().select(F.xxhash64("text").alias("id"), "text")
     # Few texts make many rows here, so they are spread over all tasks first.
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = cut(named.repartition(n_tasks, "id").mapInArrow(_rests, "id bigint, rest bigint"))
-    pairs = (left.select("rest", F.col("id").alias("i")).join(left.select("rest", F.col("id").alias("j")), "rest")
+    keyed = cut(named.repartition(n_tasks, "id").mapInArrow(_keyed, "id bigint, key bigint"))
+    pairs = (keyed.select("key", F.col("id").alias("i")).join(keyed.select("key", F.col("id").alias("j")), "key")
              .filter("i < j").select("i", "j").distinct())
     for one, text in (("i", "x"), ("j", "y")):
         pairs = pairs.join(named.select(F.col("id").alias(one), F.col("text").alias(text)), one)
