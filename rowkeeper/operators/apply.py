@@ -23,6 +23,10 @@ Order of work (every step is a join or a grouped aggregation on keys):
 
 The batch is validated by its net result, so a violation that the same
 batch repairs is accepted.
+
+Whole row images are stored once, when the net changes are known.  What
+follows is decided on keys and the few columns that rules on other rows look at; the
+images of accepted changes join the tables at the end.
 """
 
 from __future__ import annotations
@@ -35,12 +39,12 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.time import ts_literal
 from rowkeeper.operators.feeds import one_per_change, well_formed
 from rowkeeper.operators.keys import key_set
-from rowkeeper.operators.lines import effective_changes, final_states, rows_after
+from rowkeeper.operators.lines import effective_changes, final_states
 from rowkeeper.operators.mutations import key_changed, referencing_counts
 from rowkeeper.operators.numbering import number_rows
 from rowkeeper.operators.totals import recompute_touched
 from rowkeeper.operators.validation import reasons_of, row_checks
-from rowkeeper.session import cut
+from rowkeeper.session import at_once, cut
 from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 
 FEED_OF = {"customers": "customer_changes", "products": "product_changes",
@@ -54,6 +58,16 @@ class Applied:
     log: DataFrame                 # table, key, action, change_id
 
 
+@dataclass
+class Net:
+    """What a feed comes to for one table."""
+
+    effective: DataFrame           # the changes that alter the table
+    finals: DataFrame              # _k, _init, _present, _last_change, reasons and the columns that other rows decide on
+    images: DataFrame              # _k and _image, the whole row afterwards
+    moves: DataFrame | None        # old and new key of each possible key change
+
+
 def _high_water(table: DataFrame, feed: DataFrame, key: str) -> int:
     parts = (table.select(F.max(key).alias("m"))
              .unionByName(feed.select(F.max(f"before.{key}").alias("m")))
@@ -91,33 +105,45 @@ def split_rekeys(feed: DataFrame, key: str, child: DataFrame, fk: str
     return feed.filter(~rekey).unionByName(split), refused, moves
 
 
-def _net(current: DataFrame, changes: DataFrame, spec: TableSpec, now: str, moves: DataFrame | None = None
-         ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """``(effective, finals, moves)``; finals are flattened with the row-rule ``reasons``
-    and updated rows stamped with ``now``.
+def _net(current: DataFrame, changes: DataFrame, spec: TableSpec, now: str, moves: DataFrame | None = None) -> Net:
+    """The net changes of one table, with the row rules that they break.
 
-    A key change whose new key is taken, or whose old one is absent, is refused
-    here; the ``moves`` returned are the others.
+    Updated rows are stamped with ``now``.  A key change whose new key is taken, or whose old one is absent, is
+    refused here; the ``moves`` returned are the others.
     """
     judged = effective_changes(current, changes, key=spec.key)
-    effective = cut(judged if moves is not None else judged.filter("_effective"))
-    idle = effective.filter("NOT _effective") if moves is not None else None
-    effective = effective.filter("_effective")
-    finals = final_states(effective)
+    judged = cut(judged.filter("_effective") if moves is None else judged.drop("before"))
+    effective = judged.filter("_effective")
     image = F.col("_image")
     if "updated_at" in spec.column_names:
         image = F.when(F.col("_init") & F.col("_present"),
                        image.withField("updated_at", ts_literal(now))).otherwise(image)
-    flat = finals.select("_k", "_init", "_present", "_last_change", image.alias("_image"),
-                         *[F.col(f"_image.{c}").alias(c) for c in spec.column_names])
+    carried = ["_k", "_init", "_present", "_last_change"]
+    flat = final_states(effective).select(*carried, image.alias("_image"), *[F.col(f"_image.{c}").alias(c) for c in spec.column_names])
     reasons = F.when(F.col("_present"), reasons_of(row_checks(spec))).otherwise(F.array().cast("array<string>"))
-    flat = flat.withColumn("reasons", reasons)
+    decisive = [fk.column for fk in spec.foreign_keys] + (["email"] if spec is CUSTOMERS else [])
+    flat = cut(flat.select(*carried, *decisive, reasons.alias("reasons"), "_image"))
+    finals, images = flat.drop("_image"), flat.select("_k", "_image")
     if moves is None:
-        return effective, flat, None
+        return Net(effective, finals, images, None)
+    idle = judged.filter("NOT _effective")
     halves = cut(moves.join(idle.groupBy("change_id").agg(F.max(F.col("op") == "I").alias("taken")), "change_id", "left"))
-    flat = _add_reason(flat, halves.filter("taken").select(F.col("old").alias("_k")), "duplicate_key")
-    flat = _add_reason(flat, halves.filter("NOT taken").select(F.col("new").alias("_k")), "missing_key")
-    return effective, flat, halves.filter("taken IS NULL").select("old", "new")
+    finals = _add_reason(finals, halves.filter("taken").select(F.col("old").alias("_k")), "duplicate_key")
+    finals = _add_reason(finals, halves.filter("NOT taken").select(F.col("new").alias("_k")), "missing_key")
+    return Net(effective, finals, images, halves.filter("taken IS NULL").select("old", "new"))
+
+
+def _keys_after(current: DataFrame, accepted: DataFrame, key: str, *columns: str) -> DataFrame:
+    """``key`` and some decisive ``columns`` of the table once the ``accepted`` changes are applied."""
+    kept = current.select(key, *columns).join(accepted.select(F.col("_k").alias(key)), key, "left_anti")
+    return kept.unionByName(accepted.filter("_present").select(F.col("_k").alias(key), *columns))
+
+
+def _rows_after(current: DataFrame, accepted: DataFrame, images: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table once the ``accepted`` changes are applied."""
+    kept = current.join(accepted.select(F.col("_k").alias(spec.key)), spec.key, "left_anti")
+    changed = images.join(accepted.filter("_present").select("_k"), "_k", "left_semi")
+    return kept.unionByName(changed.select([F.col(f"_image.{c}").alias(c) for c in spec.column_names]))
 
 
 def _halves_apart(finals: DataFrame, moves: DataFrame) -> DataFrame:
@@ -199,54 +225,56 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
     orders, items = tables["order_headers"], tables["order_items"]
     clean = {name: well_formed(one_per_change(feed)) for name, feed in feeds.items()}
 
-    c_feed = number_keyless_inserts(customers, clean["customer_changes"], "customer_id")
-    o_feed = number_keyless_inserts(orders, clean["order_changes"], "order_id")
-    p_feed = number_keyless_inserts(products, clean["product_changes"], "product_id")
-    i_feed = number_keyless_inserts(items, clean["item_changes"], "order_item_id")
-    c_feed, c_refused, c_moves = split_rekeys(c_feed, "customer_id", orders, "customer_id")
-    o_feed, o_refused, o_moves = split_rekeys(o_feed, "order_id", items, "order_id")
-
-    # Customers: row rules, then emails (the stored row wins, then the lowest change_id).
-    _, c_fin, c_moves = _net(customers, c_feed, CUSTOMERS, now, c_moves)
-    c_fin = _without_email_clashes(customers, c_fin, c_moves)
+    def net(spec: TableSpec, child: DataFrame | None = None) -> tuple[Net, DataFrame | None]:
+        """Net changes and, for a table whose keys may change, the key changes refused for ``child`` rows."""
+        current = tables[spec.stored_as]
+        feed = number_keyless_inserts(current, clean[FEED_OF[spec.stored_as]], spec.key)
+        if child is None:
+            return _net(current, feed, spec, now), None
+        feed, refused, moves = split_rekeys(feed, spec.key, child, spec.key)
+        return _net(current, feed, spec, now, moves), refused
+
+    (c, c_refused), (o, o_refused), (p, _), (i, _) = at_once(
+        customers.sparkSession,
+        lambda: net(CUSTOMERS, orders), lambda: net(ORDERS, items), lambda: net(PRODUCTS), lambda: net(ORDER_ITEMS))
+
+    # Customers: emails (the stored row wins, then the lowest change_id).
+    c_fin = _without_email_clashes(customers, c.finals, c.moves)
     c_ok = _accepted(c_fin)
-    customers_new = rows_after(customers, c_ok, "customer_id", CUSTOMERS.column_names)
     deleted_customers = c_ok.filter(F.col("_init") & ~F.col("_present")).select(F.col("_k").alias("customer_id"))
 
     # Orders: must reference an accepted customer; cascade from deleted customers.
-    _, o_fin, o_moves = _net(orders, o_feed, ORDERS, now, o_moves)
-    o_fin = _add_reason(o_fin, _missing_parent(o_fin, "customer_id", customers_new.select("customer_id")), "orphan")
-    o_fin = _with_whole_moves(o_fin, o_moves)
+    o_fin = _add_reason(o.finals, _missing_parent(o.finals, "customer_id", _keys_after(customers, c_ok, "customer_id")), "orphan")
+    o_fin = _with_whole_moves(o_fin, o.moves)
     o_ok = _accepted(o_fin)
-    orders_tmp = rows_after(orders, o_ok, "order_id", ORDERS.column_names)
-    cascaded_orders = orders_tmp.join(deleted_customers, "customer_id", "left_semi").select("order_id")
-    orders_kept = orders_tmp.join(deleted_customers, "customer_id", "left_anti")
+    order_keys = _keys_after(orders, o_ok, "order_id", "customer_id")
+    cascaded_orders = order_keys.join(deleted_customers, "customer_id", "left_semi").select("order_id")
+    kept_keys = order_keys.join(deleted_customers, "customer_id", "left_anti").select("order_id")
+    orders_kept = _rows_after(orders, o_ok, o.images, ORDERS).join(deleted_customers, "customer_id", "left_anti")
     removed_orders = cut(o_ok.filter(F.col("_init") & ~F.col("_present")).select(F.col("_k").alias("order_id"))
                          .unionByName(cascaded_orders).distinct())
 
-    # Lines: row rules, then orphans.  A product to be deleted still counts: a line left on it blocks the delete.
-    _, p_fin, _ = _net(products, p_feed, PRODUCTS, now)
+    # Lines: orphans.  A product to be deleted still counts: a line left on it blocks the delete.
     known = (products.select("product_id")
-             .unionByName(_accepted(p_fin).filter("_present").select(F.col("_k").alias("product_id"))))
-    i_eff, i_fin, _ = _net(items, i_feed, ORDER_ITEMS, now)
-    i_fin = _add_reason(i_fin, _missing_parent(i_fin, "order_id", orders_kept.select("order_id")), "orphan")
+             .unionByName(_accepted(p.finals).filter("_present").select(F.col("_k").alias("product_id"))))
+    i_fin = _add_reason(i.finals, _missing_parent(i.finals, "order_id", kept_keys), "orphan")
     i_fin = cut(_add_reason(i_fin, _missing_parent(i_fin, "product_id", known), "orphan"))
     i_ok = _accepted(i_fin)
-    lines_tmp = rows_after(items, i_ok, "order_item_id", ORDER_ITEMS.column_names)
-    cascaded_lines = lines_tmp.join(removed_orders, "order_id", "left_semi").select("order_item_id")
-    items_new = lines_tmp.join(removed_orders, "order_id", "left_anti")
+    line_keys = _keys_after(items, i_ok, "order_item_id", "order_id", "product_id")
+    cascaded_lines = line_keys.join(removed_orders, "order_id", "left_semi").select("order_item_id")
+    items_new = _rows_after(items, i_ok, i.images, ORDER_ITEMS).join(removed_orders, "order_id", "left_anti")
 
     # Products: a delete is refused while a line that is left references it.
-    deleting = _accepted(p_fin).filter(F.col("_init") & ~F.col("_present"))
-    blocked = deleting.join(key_set(items_new, "product_id", "_k"), "_k", "left_semi")
-    p_fin = cut(_add_reason(p_fin, blocked, "restrict_delete"))
-    products_new = rows_after(products, _accepted(p_fin), "product_id", PRODUCTS.column_names)
+    deleting = _accepted(p.finals).filter(F.col("_init") & ~F.col("_present"))
+    left = line_keys.join(removed_orders, "order_id", "left_anti")
+    blocked = deleting.join(key_set(left, "product_id", "_k"), "_k", "left_semi")
+    p_fin = cut(_add_reason(p.finals, blocked, "restrict_delete"))
 
     # Totals of orders whose lines changed, then the orders table.
-    applied_lines = i_eff.join(i_ok.select("_k"), "_k", "left_semi")
+    applied_lines = i.effective.join(i_ok.select("_k"), "_k", "left_semi")
     touched = (applied_lines.select(F.col("before.order_id").alias("order_id"))
                .unionByName(applied_lines.select(F.col("after.order_id").alias("order_id"))))
-    totals = cut(recompute_touched(items_new, touched, orders_kept, now))
+    totals = cut(recompute_touched(items_new, touched, kept_keys, now))
     fresh = totals.select("order_id", F.col("total_amount").alias("_total"), F.lit(True).alias("_hit"))
     total_type = orders.schema["total_amount"].dataType
     orders_new = (orders_kept.join(fresh, "order_id", "left")
@@ -273,7 +301,8 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
            .unionByName(totals.select(F.lit("order_headers").alias("table"), F.col("order_id").alias("key"),
                                       F.lit("refresh").alias("action"),
                                       F.lit(None).cast("bigint").alias("change_id"))))
-    return Applied({"customers": customers_new, "products": products_new,
+    return Applied({"customers": _rows_after(customers, c_ok, c.images, CUSTOMERS),
+                    "products": _rows_after(products, _accepted(p_fin), p.images, PRODUCTS),
                     "order_headers": orders_new, "order_items": items_new}, rejects, log)
 
 

@@ -15,6 +15,8 @@ back, so that only keys and flags -- never whole groups -- move to one task.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from rowkeeper.functions.money import does_not_fit
 from rowkeeper.functions.text import length_in
 from rowkeeper.operators.constraints import MONEY_RULES
 from rowkeeper.operators.keys import grouped_by_key, key_set, mark_keys
+from rowkeeper.session import at_once
 from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 
 RULES = ("not_null", "length", "range", "duplicate_key", "duplicate_email", "orphan")
@@ -90,12 +93,9 @@ def validate_tables(customers: DataFrame, products: DataFrame, orders: DataFrame
                     items: DataFrame) -> dict[str, DataFrame]:
     """Flag every row of the four tables; returns table name -> flagged rows."""
     parents = {"customers": customers, "orders": orders, "products": products}
-    return {
-        CUSTOMERS.stored_as: flag_rules(customers, CUSTOMERS, parents),
-        PRODUCTS.stored_as: flag_rules(products, PRODUCTS, parents),
-        ORDERS.stored_as: flag_rules(orders, ORDERS, parents),
-        ORDER_ITEMS.stored_as: flag_rules(items, ORDER_ITEMS, parents),
-    }
+    rows = [(customers, CUSTOMERS), (products, PRODUCTS), (orders, ORDERS), (items, ORDER_ITEMS)]
+    flagged = at_once(items.sparkSession, *(partial(flag_rules, df, spec, parents) for df, spec in rows))
+    return {spec.stored_as: df for (_, spec), df in zip(rows, flagged)}
 
 
 def violation_counts(table: str, flagged: DataFrame) -> DataFrame:

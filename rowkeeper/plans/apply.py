@@ -7,6 +7,7 @@ itself a valid input folder for the next run.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.time import ts_literal
 from rowkeeper.operators.apply import FEED_OF, apply_changes, summary
 from rowkeeper.plans.common import DEFAULT_NOW, Tables
-from rowkeeper.session import run_dir
+from rowkeeper.session import at_once, run_dir
 from rowkeeper.sources.extracts import read_table
 from rowkeeper.sources.sinks import table_exists
 
@@ -22,10 +23,8 @@ TABLE_NAMES = ("customers", "products", "order_headers", "order_items")
 
 
 def _write_applied(spark: SparkSession, applied, tables: dict[str, DataFrame], out: str) -> DataFrame:
-    for name, df in applied.tables.items():
-        df.write.parquet(f"{out}/{name}.parquet")
-    applied.rejects.write.parquet(f"{out}/rejects")
-    applied.log.write.parquet(f"{out}/log")
+    parts = {**{f"{name}.parquet": df for name, df in applied.tables.items()}, "rejects": applied.rejects, "log": applied.log}
+    at_once(spark, *(partial(df.write.parquet, f"{out}/{name}") for name, df in parts.items()))
     after = {n: spark.read.parquet(f"{out}/{n}.parquet") for n in TABLE_NAMES}
     return summary(tables, after, spark.read.parquet(f"{out}/log"), spark.read.parquet(f"{out}/rejects"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from rowkeeper.operators.consistency import judge_keys
 from rowkeeper.operators.feeds import of_op, one_per_change
 from rowkeeper.operators.validation import validate_tables, violation_counts
 from rowkeeper.plans.common import Tables
-from rowkeeper.session import cut, run_dir
+from rowkeeper.session import at_once, cut, run_dir
 from rowkeeper.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 
 FOUR = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
@@ -97,14 +99,15 @@ def validate_order_tables(spark: SparkSession, root: str, out: str | None = None
     t = Tables(spark, root)
     out = out or run_dir(spark, "validate_order_tables")
     flagged = validate_tables(t.customers, t.products, t.order_headers, t.order_items)
-    counts = []
-    for name, df in flagged.items():
+
+    def write(name: str) -> DataFrame:
         path = f"{out}/{name}"
-        (df.withColumn("outcome", F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined"))
+        (flagged[name].withColumn("outcome", F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined"))
          .write.partitionBy("outcome").parquet(path))
         quarantined = spark.read.parquet(path).filter(F.col("outcome") == "quarantined")
-        counts.append(violation_counts(name, quarantined))
-    return C.union_all(counts)
+        return violation_counts(name, quarantined)
+
+    return C.union_all(at_once(spark, *(partial(write, name) for name in flagged)))
 
 
 def consistent_order_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

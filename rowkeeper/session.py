@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 #: Settings the jobs are written for: AQE re-plans joins and shuffle reads
@@ -81,3 +84,12 @@ def cut(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def at_once(spark: SparkSession, *steps: Callable) -> list:
+    """Run steps that do not need each other's results at the same time; return their results in order.
+
+    Each step starts Spark jobs of its own.  While one waits for its last tasks, the others use the free executors.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
