@@ -87,9 +87,10 @@ def cut(df):
 
 
 def at_once(spark: SparkSession, *steps: Callable) -> list:
-    """Run steps that do not need each other's results at the same time; return their results in order.
+    """Run steps that do not need each other's results, two at a time; return their results in order.
 
-    Each step starts Spark jobs of its own.  While one waits for its last tasks, the others use the free executors.
+    Each step starts Spark jobs of its own.  While one is planned or waits for its last tasks, the other uses the
+    free executors.  More at a time would mostly add plans to the driver's memory.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(2) as pool:
         return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
