@@ -239,8 +239,10 @@ def _likely_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarra
 def _to_representatives(sketch: np.ndarray, sizes: np.ndarray, rows: np.ndarray, partner: np.ndarray, paired: np.ndarray) -> None:
     """Find partners in one long list, comparing each row with up to ``BLOCK`` unlike ones only.
 
-    A row without a likely partner becomes a representative.  If there are too
-    many, all rows that are still alone count as paired, for a later, full comparison.
+    A row without a likely partner becomes a representative.  Those that are still
+    alone in the end are compared with all rows, so that the same rows are paired as
+    in a full comparison.  If there are too many representatives, all rows count
+    as paired, for a later, full comparison.
     """
     chosen = rows[:0]
     for first in range(0, len(rows), BLOCK):
@@ -255,6 +257,13 @@ def _to_representatives(sketch: np.ndarray, sizes: np.ndarray, rows: np.ndarray,
         chosen = np.append(chosen, block[partner[block] == len(partner)])[:BLOCK]
     if len(chosen) == BLOCK:
         paired[rows] = True
+        return
+    alone = chosen[~paired[chosen]]
+    for first in range(0, len(rows), BLOCK):
+        i, j = (x.ravel() for x in np.meshgrid(rows[first:first + BLOCK], alone, indexing="ij"))
+        i, j = i[i != j], j[i != j]
+        fits = _likely(sketch, sizes, i, j)
+        paired[i[fits]] = paired[j[fits]] = True
 
 
 def _first_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

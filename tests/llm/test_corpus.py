@@ -349,3 +349,19 @@ def test_operators_on_empty_tables(spark, odd_docs):
                    chat.render_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
                    urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), spark.createDataFrame([], "page_id long, good int"))):
         assert result.isEmpty()
+
+
+def test_long_lists_pair_the_same_rows_as_short_ones(monkeypatch):
+    # Made-up sketches: the second is like the first and the last, which are unlike each other.
+    prints = np.ones((4, 64), np.uint64)
+    prints[1, :12] = 2
+    prints[3, :24] = 2
+    sketch = (prints.reshape(4, 4, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
+    batch = pa.RecordBatch.from_arrays([pa.array([7] * 4), pa.array(range(4)), pa.array([64] * 4), *(pa.array(sketch[:, i].copy()) for i in range(4))],
+                                       ["key", "id", "n_shingles", *neardup.SKETCH])
+
+    def paired(block):
+        monkeypatch.setattr(neardup, "BLOCK", block)
+        return [i for part in neardup._first_partners(iter([batch])) for i in part.column("id").to_pylist()]
+
+    assert paired(3) == paired(1024) == [0, 1, 2, 3]
