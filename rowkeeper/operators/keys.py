@@ -33,6 +33,14 @@ def grouped_by_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return (df.groupBy(key, F.hash(key).alias("_key_hash")).agg(*aggregates).drop("_key_hash"))
 
 
+def among(rows: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` of a large table whose ``column`` is among (``left_anti``: not among) the far fewer ``keys``.
+
+    The keys of each partition are hashed and the rows stream past them, so that a task sorts and holds no rows.
+    """
+    return rows.join(keys.select(column).hint("shuffle_hash"), column, how)
+
+
 def mark_keys(df: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
     """Add ``flag``: true where ``column`` is among ``keys``, else NULL.
 

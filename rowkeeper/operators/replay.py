@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rowkeeper.operators import lines as LN
+from rowkeeper.operators.keys import among
 from rowkeeper.operators.scan import running_sum
 from rowkeeper.session import cut
 
@@ -67,19 +68,19 @@ def replay_batches(spark: SparkSession, items: DataFrame, changes: DataFrame, le
     named = by_round.select(LN.image_key_column().alias(LN.KEY))
     if state_path is None:
         keys = cut(named.distinct())
-        state = items.join(keys, LN.KEY, "left_semi")
+        state = cut(among(items, keys, LN.KEY))
     else:
         finished = entries.filter(F.col("batch_id") <= done)
         settled = cut(changes.join(finished, "change_id", "left_semi")
                       .select(LN.image_key_column().alias(LN.KEY)).distinct())
         keys = cut(named.unionByName(settled).distinct())
-        state = (spark.read.parquet(state_path).join(settled, LN.KEY, "left_semi")
-                 .unionByName(items.join(keys.join(settled, LN.KEY, "left_anti"), LN.KEY, "left_semi")))
+        state = cut(among(spark.read.parquet(state_path), settled, LN.KEY)
+                    .unionByName(among(items, keys.join(settled, LN.KEY, "left_anti"), LN.KEY)))
     for (number,) in rounds.select("round").distinct().orderBy("round").collect():
-        new_state, _ = LN.apply_line_changes(state, by_round.filter(F.col("round") == number).drop("round"))
+        effective = cut(LN.effective_changes(state, by_round.filter(F.col("round") == number).drop("round")).filter("_effective"))
         path = f"{out}/state/round={number}-{uuid.uuid4().hex[:8]}"
-        new_state.write.parquet(path)
+        LN.lines_after(state, effective).write.parquet(path)
         (rounds.filter(F.col("round") == number).select("batch_id", F.lit(path).alias("state"))
          .write.mode("append").parquet(f"{out}/progress"))
         state = spark.read.parquet(path)
-    return items.join(keys, LN.KEY, "left_anti").unionByName(state)
+    return among(items, keys, LN.KEY, "left_anti").unionByName(state)
