@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.operators.feeds import image_key
-from rowkeeper.operators.keys import key_set
+from rowkeeper.operators.keys import among, key_set
 from rowkeeper.operators.scan import CHUNK_WIDTH, last_before
 from rowkeeper.spec import ORDER_ITEMS
 
@@ -38,10 +38,9 @@ def effective_changes(items: DataFrame, changes: DataFrame, width: int = CHUNK_W
     """Each change with ``_k`` (its key), ``_init`` (key present at the start)
     and ``_effective`` (whether it changes the table)."""
     keyed = changes.withColumn("_k", image_key(key)).filter(F.col("_k").isNotNull())
-    # Semi-join first: only keys named by the feed are de-duplicated, and AQE
-    # can broadcast the feed's key set instead of shuffling every stored key.
-    initial = key_set(items.select(F.col(key).alias("_k")).join(keyed.select("_k").distinct(), "_k", "left_semi"),
-                      "_k").withColumn("_init", F.lit(True))
+    # Semi-join first: only keys named by the feed are de-duplicated.
+    initial = (key_set(among(items.select(F.col(key).alias("_k")), keyed.select("_k").distinct(), "_k"), "_k")
+               .withColumn("_init", F.lit(True)))
     toggle = F.when(F.col("op").isin("I", "D"), F.col("op"))
     scanned = last_before(keyed, "_k", "change_id", toggle, "_prev", width)
     present = (F.when(F.col("_prev") == "I", True).when(F.col("_prev") == "D", False)
@@ -74,7 +73,7 @@ def final_states(effective: DataFrame) -> DataFrame:
 
 def rows_after(current: DataFrame, finals: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """``current`` with each key in ``finals`` replaced by its final image, or removed."""
-    kept = current.join(finals.select(F.col("_k").alias(key)), key, "left_anti")
+    kept = among(current, finals.select(F.col("_k").alias(key)), key, "left_anti")
     replaced = finals.filter("_present").select([F.col(f"_image.{c}").alias(c) for c in columns])
     return kept.unionByName(replaced)
 
