@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.operators import lines as LN
 from rowkeeper.operators.feeds import image_key, of_op, one_per_change, well_formed
-from rowkeeper.operators.keys import grouped_by_key
+from rowkeeper.operators.keys import among, grouped_by_key
 from rowkeeper.operators.snapshots import compare_snapshots, store_snapshot
 from rowkeeper.operators.totals import recompute_touched
 from rowkeeper.plans.common import DEFAULT_NOW, Tables, written
@@ -66,7 +66,8 @@ def _line_changes(t: Tables, op: str) -> DataFrame:
 
 def _of_stored_lines(t: Tables, op: str) -> DataFrame:
     """The updates or deletes that name a stored line, written down: they are read several times."""
-    return cut(_line_changes(t, op).join(t.order_items.select(KEY), KEY, "left_semi"))
+    changes = cut(_line_changes(t, op))
+    return cut(changes.join(among(t.order_items.select(KEY), changes.select(KEY).distinct(), KEY), KEY, "left_semi"))
 
 
 def totals_after_insert(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
@@ -87,7 +88,7 @@ def totals_after_update(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     t = Tables(spark, root)
     effective = _of_stored_lines(t, "U")
     final = grouped_by_key(effective, KEY, F.max_by("after", "change_id").alias("_image"))
-    lines = (t.order_items.join(final, KEY, "left_anti").select(AMOUNTS)
+    lines = (among(t.order_items, final, KEY, "left_anti").select(AMOUNTS)
              .unionByName(final.select("_image.*")))
     sides = ("before", "after") if refresh_old else ("after",)
     return recompute_touched(lines, LN.touched_orders(effective, sides), t.order_headers, now)
@@ -102,7 +103,7 @@ def totals_after_delete(spark: SparkSession, root: str, now: str = DEFAULT_NOW)
     """After a batch of deleted lines, recompute each order that lost a line."""
     t = Tables(spark, root)
     effective = _of_stored_lines(t, "D")
-    lines = t.order_items.join(effective, KEY, "left_anti").select(AMOUNTS)
+    lines = among(t.order_items, effective, KEY, "left_anti").select(AMOUNTS)
     return recompute_touched(lines, LN.touched_orders(effective, ("before",)), t.order_headers, now)
 
 

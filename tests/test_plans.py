@@ -157,3 +157,12 @@ def test_totals_read_the_lines_once_more(spark, small, job):
 def test_repeated_deliveries_are_found_on_few_columns(spark, small):
     text = plan_text(lookups.customers_by_email(spark, small))
     assert "after:struct<email:string>" in text
+
+
+def test_stored_rows_stream_past_changed_keys(spark, small):
+    for df in (lines.totals_after_update(spark, small), lines.replay_item_batches(spark, small)):
+        assert "ShuffledHashJoin LeftAnti" in plan_text(df)
+
+
+def test_sales_report_does_not_multiply_its_rows(spark, small):
+    assert "Expand" not in plan_text(totals.sales_report(spark, small))
