@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.money import WIDE, exact_sum, line_amount, narrow
 from rowkeeper.functions.time import ts_literal
-from rowkeeper.operators.keys import key_set
+from rowkeeper.operators.keys import among, key_set
+from rowkeeper.session import cut
+
 
 def zero():
     return F.lit(0).cast(WIDE)
@@ -39,12 +41,12 @@ def order_totals(order_ids: DataFrame, items: DataFrame, few: bool = False) -> D
     no lines (known or not), NULL when the exact sum does not fit.
 
     With ``few=True`` (a small set of touched orders) the lines are first
-    semi-joined to the wanted ids, so that AQE can broadcast the ids and
-    only their lines reach the aggregation.  Otherwise the lines are
+    semi-joined to the wanted ids, so that only their lines reach the
+    aggregation.  Otherwise the lines are
     aggregated first, so that map-side partial sums shrink the shuffle.
     """
     ids = key_set(order_ids, "order_id")
-    wanted = items.join(ids, "order_id", "left_semi") if few else items
+    wanted = among(items, ids, "order_id") if few else items
     return (ids.join(line_totals(wanted), "order_id", "left")
             .select("order_id",
                     narrow(F.coalesce("computed_total", zero()), 12).alias("total")))
@@ -112,7 +114,7 @@ def recompute_touched(lines: DataFrame, touched: DataFrame, orders: DataFrame,
     ``order_id, total_amount`` (decimal(12,2), NULL if it does not fit),
     ``updated_at``.
     """
-    ids = key_set(touched, "order_id").join(orders.select("order_id"), "order_id", "left_semi")
+    ids = cut(among(orders.select("order_id"), key_set(touched, "order_id"), "order_id"))
     return (order_totals(ids, lines, few=True)
             .select("order_id", F.col("total").alias("total_amount"),
                     ts_literal(now).alias("updated_at")))
