@@ -86,13 +86,22 @@ def sales_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     out = out or run_dir(spark, "sales_report")
     consistent_order_tables(spark, root, out)
     orders, items = (written(spark, f"{out}/kept/{name}") for name in ("order_headers", "order_items"))
-    # One row for each product of an order, so that a busy month or product is summed before it meets in one task.
-    sold = (items.groupBy("order_id", "product_id")
-            .agg(F.sum(F.col("quantity").cast("bigint")).alias("units"), exact_sum(line_amount()).alias("revenue"))
-            .join(orders.select("order_id", "customer_id", F.trunc("order_date", "month").alias("month")), "order_id"))
-    return sold.cube("month", "product_id").agg(
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
-        F.sum("units").alias("units"), exact_sum(F.col("revenue")).alias("revenue"))
+    # One row for each product of an order, and one for each order, so that orders are counted without being told apart again.
+    (items.groupBy("order_id", "product_id")
+     .agg(F.sum(F.col("quantity").cast("bigint")).alias("units"), exact_sum(line_amount()).alias("revenue"))
+     .join(orders.select("order_id", "customer_id", F.trunc("order_date", "month").alias("month")), "order_id")
+     .write.parquet(f"{out}/sold"))
+    by_product = written(spark, f"{out}/sold")
+    by_order = by_product.groupBy("order_id", "customer_id", "month").agg(F.sum("units").alias("units"), exact_sum(F.col("revenue")).alias("revenue"))
+
+    def summed(sold: DataFrame, *by: str) -> DataFrame:
+        sums = sold.groupBy(*by).agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
+                                     F.sum("units").alias("units"), exact_sum(F.col("revenue")).alias("revenue"))
+        keys = [F.col(c) if c in by else F.lit(None).cast(by_product.schema[c].dataType).alias(c) for c in ("month", "product_id")]
+        return sums.select(*keys, "orders", "customers", "units", "revenue")
+
+    return (summed(by_product, "month", "product_id").unionByName(summed(by_product, "product_id"))
+            .unionByName(summed(by_order, "month")).unionByName(summed(by_order).filter("orders > 0")))
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns, used by the tests.
