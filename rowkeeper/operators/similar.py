@@ -89,10 +89,11 @@ def within_two_edits(texts: DataFrame) -> DataFrame:
     # Few texts make many rows here, so they are spread over all tasks first.
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = cut(named.repartition(n_tasks, "id").mapInArrow(_keyed, "id bigint, key bigint"))
-    pairs = (keyed.select("key", F.col("id").alias("i")).join(keyed.select("key", F.col("id").alias("j")), "key")
+    # Never broadcast: there are a hundred keys for each text, but Spark expects no more data than the texts had.
+    pairs = (keyed.select("key", F.col("id").alias("i")).join(keyed.select("key", F.col("id").alias("j")).hint("merge"), "key")
              .filter("i < j").select("i", "j").distinct())
     for one, text in (("i", "x"), ("j", "y")):
-        pairs = pairs.join(named.select(F.col("id").alias(one), F.col("text").alias(text)), one)
+        pairs = pairs.join(named.select(F.col("id").alias(one), F.col("text").alias(text)).hint("shuffle_hash"), one)
     return (pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.levenshtein("x", "y", 2).alias("distance"))
             .filter("distance BETWEEN 1 AND 2"))
 

@@ -78,7 +78,7 @@ def near_equal_emails(spark: SparkSession, root: str) -> DataFrame:
     held = Tables(spark, root).customers.groupBy("email").agg(F.min("customer_id").alias("customer"))
     near = within_two_edits(held.select(F.col("email").alias("text")))
     for side in "ab":
-        near = near.join(held.select(F.col("email").alias(side), F.col("customer").alias(f"customer_{side}")), side)
+        near = near.join(held.select(F.col("email").alias(side), F.col("customer").alias(f"customer_{side}")).hint("shuffle_hash"), side)
     return near.select(F.col("a").alias("email_a"), F.col("b").alias("email_b"), "distance", "customer_a", "customer_b")
 
 
