@@ -34,7 +34,7 @@ def grouped_by_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 
 
 def among(rows: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
-    """The ``rows`` of a large table whose ``column`` is among (``left_anti``: not among) the far fewer ``keys``.
+    """The ``rows`` of a large table whose ``column`` is among (``left_anti``: not among) the ``keys``.
 
     The keys of each partition are hashed and the rows stream past them, so that a task sorts and holds no rows.
     """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.time import ts_literal
 from rowkeeper.operators.apply import FEED_OF, apply_changes, summary
+from rowkeeper.operators.keys import among
 from rowkeeper.plans.common import DEFAULT_NOW, Tables
 from rowkeeper.session import at_once, run_dir
 from rowkeeper.sources.extracts import read_table
@@ -43,6 +44,14 @@ def apply_row_changes(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     return _write_applied(spark, apply_changes(tables, feeds, now), tables, out)
 
 
+def pending_feeds(spark: SparkSession, root: str, ledger: DataFrame) -> dict[str, DataFrame]:
+    """The changes of each feed that the ``ledger`` does not hold.
+
+    The ledger holds every change ever applied, so it is never sent to the driver to be broadcast.
+    """
+    return {FEED_OF[n]: among(read_table(spark, root, FEED_OF[n]), ledger, "change_id", "left_anti") for n in TABLE_NAMES}
+
+
 def apply_changes_once(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None,
                        state_root: str | None = None) -> DataFrame:
     """Apply only the feed changes the ledger does not hold; write the next snapshot
@@ -61,9 +70,7 @@ def apply_changes_once(spark: SparkSession, root: str, now: str = DEFAULT_NOW, o
     state = Tables(spark, state_root or root)
     attempt = f"{out}/attempt-{uuid.uuid4().hex[:12]}"
     ledger = state.applied_changes
-    applied_ids = ledger.select("change_id")
-    pending = {FEED_OF[n]: read_table(spark, root, FEED_OF[n]).join(applied_ids, "change_id", "left_anti")
-               for n in TABLE_NAMES}
+    pending = pending_feeds(spark, root, ledger)
     tables = {n: getattr(state, n) for n in TABLE_NAMES}
     result = _write_applied(spark, apply_changes(tables, pending, now), tables, attempt)
     batch = (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1
