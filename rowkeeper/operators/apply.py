@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.time import ts_literal
 from rowkeeper.operators.feeds import one_per_change, well_formed
-from rowkeeper.operators.keys import key_set
+from rowkeeper.operators.keys import among, key_set
 from rowkeeper.operators.lines import effective_changes, final_states
 from rowkeeper.operators.mutations import key_changed, referencing_counts
 from rowkeeper.operators.numbering import number_rows
@@ -135,13 +135,13 @@ def _net(current: DataFrame, changes: DataFrame, spec: TableSpec, now: str, move
 
 def _keys_after(current: DataFrame, accepted: DataFrame, key: str, *columns: str) -> DataFrame:
     """``key`` and some decisive ``columns`` of the table once the ``accepted`` changes are applied."""
-    kept = current.select(key, *columns).join(accepted.select(F.col("_k").alias(key)), key, "left_anti")
+    kept = among(current.select(key, *columns), accepted.select(F.col("_k").alias(key)), key, "left_anti")
     return kept.unionByName(accepted.filter("_present").select(F.col("_k").alias(key), *columns))
 
 
 def _rows_after(current: DataFrame, accepted: DataFrame, images: DataFrame, spec: TableSpec) -> DataFrame:
     """The table once the ``accepted`` changes are applied."""
-    kept = current.join(accepted.select(F.col("_k").alias(spec.key)), spec.key, "left_anti")
+    kept = among(current, accepted.select(F.col("_k").alias(spec.key)), spec.key, "left_anti")
     changed = images.join(accepted.filter("_present").select("_k"), "_k", "left_semi")
     return kept.unionByName(changed.select([F.col(f"_image.{c}").alias(c) for c in spec.column_names]))
 
@@ -187,9 +187,9 @@ def _without_email_clashes(customers: DataFrame, finals: DataFrame, moves: DataF
     while True:
         finals = _with_whole_moves(finals, moves)
         accepted = _accepted(finals)
-        unchanged = customers.join(accepted.select(F.col("_k").alias("customer_id")), "customer_id", "left_anti")
+        unchanged = among(customers.select("customer_id", "email"), accepted.select(F.col("_k").alias("customer_id")), "customer_id", "left_anti")
         live = accepted.filter(F.col("_present") & F.col("email").isNotNull()).select("_k", "email", "_last_change")
-        taken = live.join(unchanged.select("email").distinct(), "email", "left_semi").select("_k")
+        taken = live.join(among(unchanged, live, "email").select("email"), "email", "left_semi").select("_k")
         first = live.groupBy("email").agg(F.min("_last_change").alias("_first"))
         later = live.join(first, "email").filter(F.col("_last_change") > F.col("_first")).select("_k")
         clashes = cut(taken.union(later))
@@ -206,8 +206,9 @@ def _rejected(table: str, finals: DataFrame) -> DataFrame:
 
 def _missing_parent(finals: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Present final images whose non-NULL ``column`` has no parent key."""
-    return (finals.filter(F.col("_present") & F.col(column).isNotNull())
-            .join(parent_keys.select(F.col(parent_keys.columns[0]).alias(column)), column, "left_anti"))
+    children = finals.filter(F.col("_present") & F.col(column).isNotNull())
+    named = among(parent_keys.select(F.col(parent_keys.columns[0]).alias(column)), children, column)
+    return children.join(named, column, "left_anti")
 
 
 def _net_actions(table: str, finals: DataFrame) -> DataFrame:
@@ -248,9 +249,9 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
     o_fin = _with_whole_moves(o_fin, o.moves)
     o_ok = _accepted(o_fin)
     order_keys = _keys_after(orders, o_ok, "order_id", "customer_id")
-    cascaded_orders = order_keys.join(deleted_customers, "customer_id", "left_semi").select("order_id")
-    kept_keys = order_keys.join(deleted_customers, "customer_id", "left_anti").select("order_id")
-    orders_kept = _rows_after(orders, o_ok, o.images, ORDERS).join(deleted_customers, "customer_id", "left_anti")
+    cascaded_orders = among(order_keys, deleted_customers, "customer_id").select("order_id")
+    kept_keys = among(order_keys, deleted_customers, "customer_id", "left_anti").select("order_id")
+    orders_kept = among(_rows_after(orders, o_ok, o.images, ORDERS), deleted_customers, "customer_id", "left_anti")
     removed_orders = cut(o_ok.filter(F.col("_init") & ~F.col("_present")).select(F.col("_k").alias("order_id"))
                          .unionByName(cascaded_orders).distinct())
 
@@ -261,13 +262,13 @@ def apply_changes(tables: dict[str, DataFrame], feeds: dict[str, DataFrame], now
     i_fin = cut(_add_reason(i_fin, _missing_parent(i_fin, "product_id", known), "orphan"))
     i_ok = _accepted(i_fin)
     line_keys = _keys_after(items, i_ok, "order_item_id", "order_id", "product_id")
-    cascaded_lines = line_keys.join(removed_orders, "order_id", "left_semi").select("order_item_id")
-    items_new = _rows_after(items, i_ok, i.images, ORDER_ITEMS).join(removed_orders, "order_id", "left_anti")
+    cascaded_lines = among(line_keys, removed_orders, "order_id").select("order_item_id")
+    items_new = among(_rows_after(items, i_ok, i.images, ORDER_ITEMS), removed_orders, "order_id", "left_anti")
 
     # Products: a delete is refused while a line that is left references it.
     deleting = _accepted(p.finals).filter(F.col("_init") & ~F.col("_present"))
-    left = line_keys.join(removed_orders, "order_id", "left_anti")
-    blocked = deleting.join(key_set(left, "product_id", "_k"), "_k", "left_semi")
+    left = among(line_keys, removed_orders, "order_id", "left_anti").select(F.col("product_id").alias("_k"))
+    blocked = deleting.join(key_set(among(left, deleting, "_k"), "_k"), "_k", "left_semi")
     p_fin = cut(_add_reason(p.finals, blocked, "restrict_delete"))
 
     # Totals of orders whose lines changed, then the orders table.

@@ -166,3 +166,19 @@ def test_stored_rows_stream_past_changed_keys(spark, small):
 
 def test_sales_report_does_not_multiply_its_rows(spark, small):
     assert "Expand" not in plan_text(totals.sales_report(spark, small))
+
+
+def test_the_ledger_is_not_broadcast(spark, small):
+    from rowkeeper.plans.apply import pending_feeds
+    for df in pending_feeds(spark, small, spark.range(9).withColumnRenamed("id", "change_id")).values():
+        assert "BroadcastHashJoin" not in plan_text(df)
+
+
+def test_accepted_changes_are_hashed_by_partition(spark):
+    from rowkeeper.operators.apply import _keys_after
+    accepted = spark.range(9).selectExpr("id _k", "id % 2 = 0 _present")
+    assert "ShuffledHashJoin LeftAnti" in plan_text(_keys_after(spark.range(99), accepted, "id"))
+
+
+def test_keys_of_emails_are_not_broadcast(spark, small):
+    assert "BroadcastHashJoin" not in plan_text(lookups.near_equal_emails(spark, small))
